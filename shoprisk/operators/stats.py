@@ -71,3 +71,27 @@ def mode_with_smallest_tie(df: DataFrame, key: Sequence[str], value: str, out: s
     """Per key, the most frequent non-null ``value``; ties go to the smallest value."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("_n"))
     return counts.groupBy(*key).agg(F.min_by(value, F.struct(-F.col("_n"), F.col(value))).alias(out))
+
+
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[Column], out: str = "rank"
+                       ) -> DataFrame:
+    """Add ``out`` = position 1, 2, ... of each row inside its group, ordered by
+    ``order_by`` (a total order inside the group).
+
+    Equivalent to ``row_number().over(Window.partitionBy(groups).orderBy(order_by))``
+    but balanced when one group holds a large share of the rows: the global rank is
+    range-partitioned, each group's first global rank is a partial aggregate, and the
+    per-group table joins back (adaptive execution broadcasts it or splits skew).
+    Rows whose group key contains a null are ranked like any other group.
+    """
+    keys = [F.col(g) for g in groups]
+    ranked = global_rank(df, [*[k.asc_nulls_last() for k in keys], *order_by], "_g")
+    renamed = {g: f"_grp{i}" for i, g in enumerate(groups)}
+    firsts = ranked.groupBy(*[F.col(g).alias(renamed[g]) for g in groups]).agg(F.min("_g").alias("_g0"))
+    cond = None
+    for g in groups:
+        c = F.col(g).eqNullSafe(F.col(renamed[g]))
+        cond = c if cond is None else cond & c
+    return (ranked.join(firsts, cond, "inner")
+            .withColumn(out, (F.col("_g") - F.col("_g0") + 1).cast("long"))
+            .drop("_g", "_g0", *renamed.values()))
