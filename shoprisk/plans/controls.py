@@ -90,9 +90,13 @@ def control_coupon_cap(spark: SparkSession, root: str) -> DataFrame:
 def failure_run_orders(payments: DataFrame, run: int = FAILURE_RUN) -> DataFrame:
     """Order ids with ``run`` failed attempts in a row (attempts ordered by time, then
     id; any other status breaks the run).  Expects clean payments."""
-    order = [F.col("order_id").asc(), F.col("attempt_ts").asc(), F.col("payment_id").asc()]
-    all_ranked = global_rank(payments.select("order_id", "attempt_ts", "payment_id", "payment_status"),
-                             order, "_g")
+    # Attempts sharing time and id (conflicting copies) are ordered by their remaining
+    # columns so that the order, and therefore the result, is total and repeatable.
+    order = [F.col("order_id").asc(), F.col("attempt_ts").asc_nulls_last(), F.col("payment_id").asc(),
+             F.col("payment_status").asc_nulls_last(), F.col("payment_method").asc_nulls_last(),
+             F.col("amount").asc_nulls_last()]
+    all_ranked = global_rank(payments.select("order_id", "attempt_ts", "payment_id", "payment_status",
+                                             "payment_method", "amount"), order, "_g")
     failed = all_ranked.where(F.col("payment_status") == "failed")
     both = global_rank(failed, order, "_f")
     islands = both.groupBy("order_id", (F.col("_g") - F.col("_f")).alias("_island")).agg(F.count("*").alias("_n"))

@@ -29,7 +29,7 @@ from ..functions.columns import (account_age_days, city_tier, decimal_text, disc
 from ..operators import cleaning, rollups
 from ..operators.scoring import MODEL_V1, MODEL_V2, band_by_quantile, band_by_rank, recommended_action
 from ..operators.stats import exact_percentiles, zscore_within_group
-from ..session import ensure_job_conf
+from ..session import ensure_job_conf, shared_dir
 from ..sources.readers import read_raw_tables
 
 # Signal thresholds (strictly greater than, except account age which is at most).
@@ -55,12 +55,23 @@ class RiskWorkspace:
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str) -> RiskWorkspace:
-        return cls(spark, read_raw_tables(spark, root, with_position=True))
+        return cls(spark, read_raw_tables(spark, root))
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(self.storage_level)
-        self._persisted.append(df)
-        return df
+        """Materialise a stage once and cut its lineage.
+
+        The stage is computed into the cache, written as a reliable checkpoint in the
+        session's shared checkpoint folder (so a lost executor re-reads it instead of
+        recomputing every join), and later plans start from that small leaf rather
+        than re-analysing the whole build.
+        """
+        shared_dir(self.spark)
+        computed = df.persist(self.storage_level)
+        cut = computed.checkpoint(eager=True)
+        computed.unpersist()
+        cut = cut.persist(self.storage_level)
+        self._persisted.append(cut)
+        return cut
 
     def release(self) -> None:
         for df in self._persisted:

@@ -94,6 +94,11 @@ def read_json_table(spark: SparkSession, path: str, spec: TableSpec, multi_line:
     return _conform(raw, spec)
 
 
-def read_raw_tables(spark: SparkSession, root: str, with_position: bool = True) -> dict[str, DataFrame]:
-    """All nine raw tables, keyed by name."""
-    return {name: read_table(spark, root, name, with_position=with_position) for name in RAW_TABLES}
+# Tables whose cleaning keeps the first row per key in file order.
+FIRST_IN_FILE_ORDER = ("users", "sessions", "shop_orders", "coupons", "products")
+
+
+def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All nine raw tables, keyed by name; the file position is attached only to the
+    tables whose cleaning needs it."""
+    return {name: read_table(spark, root, name, with_position=name in FIRST_IN_FILE_ORDER) for name in RAW_TABLES}
