@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 _PART_BITS = 33  # monotonically_increasing_id: partition index in the upper 31 bits
 
 
@@ -49,6 +51,11 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
     The rows are range-partitioned on the sort key (balanced by sampling, so one hot
     score value is spread over many tasks), sorted within each partition and numbered
     locally; a table with one row per partition supplies each partition's offset.
+
+    The numbered rows are checkpointed once (reliably, in the session's checkpoint
+    folder) before the offsets are counted: range bounds come from sampling, so two
+    separate evaluations, or a recomputation after a lost executor, could split the
+    rows differently.  Pass only the columns needed to sort and to join back.
     """
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
@@ -57,6 +64,8 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
         F.shiftright("_mid", _PART_BITS).alias("_part"),
         (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _PART_BITS), _PART_BITS)).alias("_local"),
     ).drop("_mid")
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, so the broadcast and the unpartitioned

@@ -98,7 +98,8 @@ def failure_run_orders(payments: DataFrame, run: int = FAILURE_RUN) -> DataFrame
     all_ranked = global_rank(payments.select("order_id", "attempt_ts", "payment_id", "payment_status",
                                              "payment_method", "amount"), order, "_g")
     failed = all_ranked.where(F.col("payment_status") == "failed")
-    both = global_rank(failed, order, "_f")
+    both = global_rank(failed.select("order_id", "attempt_ts", "payment_id", "payment_status", "payment_method",
+                                     "amount", "_g"), order, "_f")
     islands = both.groupBy("order_id", (F.col("_g") - F.col("_f")).alias("_island")).agg(F.count("*").alias("_n"))
     return islands.where(F.col("_n") >= run).select("order_id").distinct()
 
