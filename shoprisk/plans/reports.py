@@ -197,23 +197,29 @@ def high_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
 PREVENTION_SCENARIOS = (("worst", "0.20"), ("base", "0.40"), ("best", "0.60"))
 
 
-def loss_prevented_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    """Loss prevented if holds stopped 20, 40 or 60 percent of High-band value; the
-    product is exact in decimals and rounded half to even."""
-    e = high_risk_exposure_of(_fact(spark, root))
+def loss_prevented_of(exposure: DataFrame) -> DataFrame:
     rows = F.array(*[
         F.struct(F.lit(name).alias("scenario"), F.lit(float(rate)).alias("prevention_rate"),
                  F.bround(F.col("high_risk_exposure") * F.lit(Decimal(rate)), 2).cast("decimal(28,2)")
                  .alias("loss_prevented"))
         for name, rate in PREVENTION_SCENARIOS])
-    return e.select(F.inline(rows))
+    return exposure.select(F.inline(rows))
+
+
+def loss_prevented_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    """Loss prevented if holds stopped 20, 40 or 60 percent of High-band value; the
+    product is exact in decimals and rounded half to even."""
+    return loss_prevented_of(high_risk_exposure_of(_fact(spark, root)))
 
 
 REVIEW_UNIT_COST = 20  # rupees per manually reviewed order
 
 
+def review_cost_of(exposure: DataFrame) -> DataFrame:
+    return exposure.select("high_risk_orders", F.lit(REVIEW_UNIT_COST).cast("long").alias("unit_cost"),
+                           (F.col("high_risk_orders") * REVIEW_UNIT_COST).cast("long").alias("review_cost"))
+
+
 def review_cost(spark: SparkSession, root: str) -> DataFrame:
     """Manual review workload and cost for High-band orders."""
-    e = high_risk_exposure_of(_fact(spark, root))
-    return e.select("high_risk_orders", F.lit(REVIEW_UNIT_COST).cast("long").alias("unit_cost"),
-                    (F.col("high_risk_orders") * REVIEW_UNIT_COST).cast("long").alias("review_cost"))
+    return review_cost_of(high_risk_exposure_of(_fact(spark, root)))

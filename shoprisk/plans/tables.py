@@ -167,11 +167,15 @@ def order_grain_check(spark: SparkSession, root: str) -> DataFrame:
         ((F.col("n_rows") == F.col("n_keys")) & (F.col("n_keys") == raw_keys)).alias("ok"))
 
 
-def flag_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    """Order counts per city tier, high-discount flag value and final band."""
-    fact = workspace_for(spark, root).fact
+def flag_frequencies_of(fact: DataFrame) -> DataFrame:
+    """Order counts per value of city tier, high-discount flag and final band."""
     cols = ["shipping_city_tier", "high_discount_flag", "risk_band"]
     long = fact.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("kv")).select("kv.*")
     return long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+
+
+def flag_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Order counts per city tier, high-discount flag value and final band."""
+    return flag_frequencies_of(workspace_for(spark, root).fact)
