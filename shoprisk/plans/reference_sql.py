@@ -12,15 +12,25 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+# Folders holding query SQL: the batch queries here, the streaming results beside them.
+_FOLDERS = (_HERE, _HERE.parent / "streaming")
 PRELUDE = "order_facts"
 
 
+def _file(name: str) -> Path:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise FileNotFoundError(name)
+
+
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != PRELUDE)
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql") if p.stem != PRELUDE)
 
 
 def reference_sql(name: str) -> str:
-    body = (_HERE / f"{name}.sql").read_text()
+    body = _file(name).read_text()
     if body.lstrip().startswith("-- standalone"):
         return body
     return (_HERE / f"{PRELUDE}.sql").read_text() + "\n" + body

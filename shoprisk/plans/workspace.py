@@ -153,10 +153,22 @@ class RiskWorkspace:
 
     # ------------------------------------------------------------------ signals
     @cached_property
-    def enriched(self) -> DataFrame:
-        """Clean orders with every looked-up attribute, before signals (one row per order)."""
-        o = self.orders
-        by_order = (o.join(self.item_rollup, "order_id", "left")
+    def category_stats(self) -> DataFrame:
+        """Per top category: mean and sample deviation of net amount over clean orders."""
+        base = self.orders.select("order_id", "net_amount").join(
+            self.item_rollup.select("order_id", "top_category"), "order_id", "inner")
+        return (base.where(F.col("top_category").isNotNull()).groupBy("top_category")
+                .agg(F.avg(F.col("net_amount").cast("double")).alias("_mean"),
+                     F.stddev_samp(F.col("net_amount").cast("double")).alias("_sd")))
+
+    def enrich(self, orders: DataFrame) -> DataFrame:
+        """Clean orders with every looked-up attribute, before signals (one row per order).
+
+        ``orders`` may be any subset of clean orders (for example a streamed batch);
+        the lookups (reuse counts, coupon variety, category statistics) always come
+        from the whole clean tables, so a subset gets the same values as the full build.
+        """
+        by_order = (orders.join(self.item_rollup, "order_id", "left")
                     .join(self.payment_rollup, "order_id", "left")
                     .join(rollups.refund_totals(self.refunds), "order_id", "left")
                     .join(rollups.shipment_totals(self.shipments), "order_id", "left"))
@@ -173,8 +185,14 @@ class RiskWorkspace:
                   .join(sessions, "session_id", "left")
                   .join(self.device_reuse, "device_id", "left")
                   .join(self.pincode_reuse, "shipping_pincode", "left")
-                  .join(F.broadcast(coupons), "coupon_id", "left"))
-        return zscore_within_group(joined, "net_amount", "top_category", "order_value_zscore_by_category")
+                  .join(F.broadcast(coupons), "coupon_id", "left")
+                  .join(self.category_stats, "top_category", "left"))
+        z = F.when(F.col("_sd") > 0, (F.col("net_amount").cast("double") - F.col("_mean")) / F.col("_sd"))
+        return joined.withColumn("order_value_zscore_by_category", F.coalesce(z, F.lit(0.0))).drop("_mean", "_sd")
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return self.enrich(self.orders)
 
     @cached_property
     def qty_p95(self):
@@ -182,10 +200,9 @@ class RiskWorkspace:
         return exact_percentiles(self.item_rollup, [("qty_p95", "total_qty", QTY_OUTLIER_PERCENTILE)]) \
             .select("qty_p95").scalar()
 
-    @cached_property
-    def signals(self) -> DataFrame:
-        """One row per clean order with its attributes and the ten zero-or-one signals."""
-        e = self.enriched
+    def signals_of(self, enriched: DataFrame) -> DataFrame:
+        """The ten zero-or-one signals (and derived measures) for enriched orders."""
+        e = enriched
         age = account_age_days("order_ts", "user_created_ts")
         out = e.select(
             "*",
@@ -209,11 +226,15 @@ class RiskWorkspace:
             flag(F.abs("order_value_zscore_by_category") > VALUE_ANOMALY_Z).alias("value_anomaly_flag"),
             flag(F.col("pincode_reuse_count") > PINCODE_REUSE_MIN).alias("pincode_reuse_flag"),
         )
-        out = (out.drop("refund_count", "refund_amount", "shipment_count", "rto_flag")
-               .withColumnsRenamed({"_refund_count": "refund_count", "_refund_amount": "refund_amount",
-                                    "_shipment_count": "shipment_count", "_rto_flag": "rto_flag"})
-               .withColumn("refund_flag", flag(F.col("refund_count") > 0)))
-        return self._keep(out)
+        return (out.drop("refund_count", "refund_amount", "shipment_count", "rto_flag")
+                .withColumnsRenamed({"_refund_count": "refund_count", "_refund_amount": "refund_amount",
+                                     "_shipment_count": "shipment_count", "_rto_flag": "rto_flag"})
+                .withColumn("refund_flag", flag(F.col("refund_count") > 0)))
+
+    @cached_property
+    def signals(self) -> DataFrame:
+        """One row per clean order with its attributes and the ten zero-or-one signals."""
+        return self._keep(self.signals_of(self.enriched))
 
     # ------------------------------------------------------------------- models
     @cached_property

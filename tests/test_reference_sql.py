@@ -8,15 +8,14 @@ import pytest
 from compare import assert_same_rows, duck_connection
 from shoprisk.plans.reference_sql import available, reference_sql
 
-MODULES = ["tables", "reports", "kpis", "controls", "quality", "rings", "approx", "learned"]
+MODULES = ["shoprisk.plans.tables", "shoprisk.plans.reports", "shoprisk.plans.kpis", "shoprisk.plans.controls",
+           "shoprisk.plans.quality", "shoprisk.plans.rings", "shoprisk.plans.approx", "shoprisk.plans.learned",
+           "shoprisk.streaming.jobs"]
 
 
 def _query(name):
     for m in MODULES:
-        try:
-            mod = importlib.import_module(f"shoprisk.plans.{m}")
-        except ModuleNotFoundError:
-            continue
+        mod = importlib.import_module(m)
         fn = getattr(mod, name, None)
         if fn is not None:
             return fn
