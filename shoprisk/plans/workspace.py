@@ -66,13 +66,16 @@ class RiskWorkspace:
         than re-analysing the whole build.
         """
         shared_dir(self.spark)
-        computed = df.persist(self.storage_level)
-        cut = computed.checkpoint(eager=True)
-        computed.unpersist()
-        cut = cut.persist(self.storage_level)
+        cut = df.checkpoint(eager=True).persist(self.storage_level)
         self._persisted.append(cut)
         return cut
 
+    def _reuse(self, df: DataFrame) -> DataFrame:
+        """Cache a stage that several branches of the build read (computed on first use)."""
+        df = df.persist(self.storage_level)
+        self._persisted.append(df)
+        return df
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()
@@ -85,11 +88,11 @@ class RiskWorkspace:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return cleaning.clean_sessions(self.raw["sessions"])
+        return self._reuse(cleaning.clean_sessions(self.raw["sessions"]))
 
     @cached_property
     def orders(self) -> DataFrame:
-        return cleaning.clean_orders(self.raw["shop_orders"])
+        return self._reuse(cleaning.clean_orders(self.raw["shop_orders"]))
 
     @cached_property
     def order_items(self) -> DataFrame:
@@ -118,7 +121,7 @@ class RiskWorkspace:
     # ------------------------------------------------------------------ rollups
     @cached_property
     def item_rollup(self) -> DataFrame:
-        return rollups.order_item_rollup(self.order_items, self.products)
+        return self._reuse(rollups.order_item_rollup(self.order_items, self.products))
 
     @cached_property
     def payment_rollup(self) -> DataFrame:
