@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.cleaning import unparsed_shipment_times
 from ..session import shared_dir
-from ..sources.sinks import latest_run, publish_tables, read_published
+from ..sources.sinks import publish_tables, read_published
 from . import reports
 from .tables import flag_frequencies_of, investigation_queue_of, user_risk_weekly_of
 from .workspace import workspace_for
@@ -30,11 +30,13 @@ from .workspace import workspace_for
 log = logging.getLogger(__name__)
 
 OUTPUT_TABLES = ("fact_orders_enriched", "investigation_queue", "fact_user_risk_weekly")
+# Bumped whenever the published tables change shape, so readers never mix layouts.
+OUTPUT_LAYOUT = "1"
 
 
 def default_output_root(spark: SparkSession, root: str) -> str:
     """Outputs for a given input folder, under the cluster's shared folder."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{OUTPUT_LAYOUT}".encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/order_risk_etl/{tag}"
 
 
@@ -99,9 +101,8 @@ def run_notebook_reports(spark: SparkSession, fact: DataFrame) -> DataFrame:
 
 
 def notebook_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The analysis job: reload the published fact table (building and publishing it
-    first when no run was committed yet) and produce every report."""
+    """The whole analysis job: publish the batch build for ``root``, reload the
+    published fact table and produce every report from it."""
     out_root = default_output_root(spark, root)
-    if latest_run(spark, out_root) is None:
-        run_order_risk_etl(spark, root, out_root)
+    run_order_risk_etl(spark, root, out_root)
     return run_notebook_reports(spark, read_published(spark, out_root, "fact_orders_enriched"))

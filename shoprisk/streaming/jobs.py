@@ -29,10 +29,13 @@ from .changelog import ARRIVAL, changelog_writer, latest_per_key, run_available,
 
 PAYMENT_ALERT_FAILURES = 3
 RING_ALERT_USERS = 4
+# Bumped whenever the layout of a job's state or changelog changes, so that state
+# written by another layout is never resumed.
+STATE_LAYOUT = "1"
 
 
 def work_dir_for(spark: SparkSession, job: str, root: str) -> str:
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
+    tag = hashlib.sha1(f"{root.rstrip('/')}|{STATE_LAYOUT}".encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/streams/{job}/{tag}"
 
 
