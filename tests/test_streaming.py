@@ -72,3 +72,23 @@ def test_streamed_scores_equal_batch_scores(spark, data_dir, scratch):
              for r in fact.select("order_id", "risk_score_v1", "risk_score", "risk_band", "top_3_drivers").collect()}
     streamed = {r.order_id: (r.risk_score_v1, r.risk_score, r.risk_band, r.top_3_drivers) for r in got.collect()}
     assert streamed == batch
+
+
+@pytest.mark.parametrize("run,key", [(S.run_stream_payment_failure_alerts, "order_id"),
+                                     (S.run_stream_device_ring_alerts, "device_id")])
+def test_each_alert_is_emitted_once(spark, data_dir, scratch, run, key):
+    root = f"{data_dir}/odd"
+    table = "payments" if key == "order_id" else "sessions"
+    src = f"{scratch}/in"
+    work = f"{scratch}/work"
+    split_table(root, table, src, parts=5, stop=2)
+    run(spark, root, work, source=src, max_files_per_trigger=1)
+    split_table(root, table, src, parts=5, start=2)
+    commits = sorted(int(f) for f in os.listdir(f"{work}/checkpoint/commits") if f.isdigit())
+    for leftover in (f"{commits[-1]}", f".{commits[-1]}.crc"):
+        os.remove(f"{work}/checkpoint/commits/{leftover}")
+    final = run(spark, root, work, source=src, max_files_per_trigger=1)
+    alerts = spark.read.parquet(f"{work}/alerts")
+    keys = [r[key] for r in alerts.select(key).collect()]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == {r[key] for r in final.select(key).collect()}
