@@ -23,6 +23,17 @@ from ..session import shared_dir
 _PART_BITS = 33  # monotonically_increasing_id: partition index in the upper 31 bits
 
 
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = 1_000_000
+               ) -> DataFrame:
+    """Join ``small`` to ``big``, broadcasting it only after counting it: a lookup keyed
+    by a low-cardinality column (a category, a band) would otherwise shuffle each key's
+    rows into one task.  Beyond ``max_rows`` it is a normal join, left to adaptive
+    execution (which splits skewed partitions)."""
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
+
+
 def zscore_within_group(df: DataFrame, value: str, group: str, out: str) -> DataFrame:
     """Add ``out`` = (value - group mean) / group sample deviation; 0 when the group is
     null, has one row, or has zero deviation."""
@@ -30,7 +41,7 @@ def zscore_within_group(df: DataFrame, value: str, group: str, out: str) -> Data
              .groupBy(group)
              .agg(F.avg(F.col(value).cast("double")).alias("_mean"),
                   F.stddev_samp(F.col(value).cast("double")).alias("_sd")))
-    joined = df.join(stats, group, "left")
+    joined = join_small(df, stats, group, "left")
     z = F.when(F.col("_sd") > 0, (F.col(value).cast("double") - F.col("_mean")) / F.col("_sd"))
     return joined.withColumn(out, F.coalesce(z, F.lit(0.0))).drop("_mean", "_sd")
 
@@ -43,8 +54,14 @@ def exact_percentiles(df: DataFrame, specs: Sequence[tuple[str, str, float]]) ->
     return df.agg(*[F.percentile(F.col(c).cast("double"), F.lit(p)).alias(name) for name, c, p in specs])
 
 
+def _rank_partitions(df: DataFrame) -> int:
+    """As many ranges as the session's shuffle partitions (sized for the data) or cores."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, stable_input: bool = False) -> DataFrame:
     """Add ``out`` = position 1..n of each row when the whole table is sorted by
     ``order_by``, which must be a total order (end it with a unique key).
 
@@ -55,17 +72,20 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
     The numbered rows are checkpointed once (reliably, in the session's checkpoint
     folder) before the offsets are counted: range bounds come from sampling, so two
     separate evaluations, or a recomputation after a lost executor, could split the
-    rows differently.  Pass only the columns needed to sort and to join back.
+    rows differently.  ``stable_input=True`` skips that checkpoint when ``df`` is itself
+    read from a checkpoint or files (its partitions and row order never change, so
+    the sampling is repeatable).  Pass only the columns needed to sort and to join back.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = num_partitions or _rank_partitions(df)
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright("_mid", _PART_BITS).alias("_part"),
         (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _PART_BITS), _PART_BITS)).alias("_local"),
     ).drop("_mid")
-    shared_dir(df.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
+    if not stable_input:
+        shared_dir(df.sparkSession)
+        tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, so the broadcast and the unpartitioned

@@ -28,7 +28,7 @@ from ..functions.columns import (account_age_days, city_tier, decimal_text, disc
                                  high_discount, int_text_or_nan, late_night, week_start)
 from ..operators import cleaning, rollups
 from ..operators.scoring import MODEL_V1, MODEL_V2, band_by_quantile, band_by_rank, recommended_action
-from ..operators.stats import exact_percentiles, zscore_within_group
+from ..operators.stats import exact_percentiles, join_small, zscore_within_group
 from ..session import ensure_job_conf, shared_dir
 from ..sources.readers import read_raw_tables
 
@@ -157,12 +157,13 @@ class RiskWorkspace:
     # ------------------------------------------------------------------ signals
     @cached_property
     def category_stats(self) -> DataFrame:
-        """Per top category: mean and sample deviation of net amount over clean orders."""
+        """Per top category: mean and sample deviation of net amount over clean orders
+        (one row per category, cached: it is small and joined to every order)."""
         base = self.orders.select("order_id", "net_amount").join(
             self.item_rollup.select("order_id", "top_category"), "order_id", "inner")
-        return (base.where(F.col("top_category").isNotNull()).groupBy("top_category")
-                .agg(F.avg(F.col("net_amount").cast("double")).alias("_mean"),
-                     F.stddev_samp(F.col("net_amount").cast("double")).alias("_sd")))
+        return self._reuse(base.where(F.col("top_category").isNotNull()).groupBy("top_category")
+                           .agg(F.avg(F.col("net_amount").cast("double")).alias("_mean"),
+                                F.stddev_samp(F.col("net_amount").cast("double")).alias("_sd")))
 
     def enrich(self, orders: DataFrame) -> DataFrame:
         """Clean orders with every looked-up attribute, before signals (one row per order).
@@ -188,8 +189,8 @@ class RiskWorkspace:
                   .join(sessions, "session_id", "left")
                   .join(self.device_reuse, "device_id", "left")
                   .join(self.pincode_reuse, "shipping_pincode", "left")
-                  .join(F.broadcast(coupons), "coupon_id", "left")
-                  .join(self.category_stats, "top_category", "left"))
+                  .join(F.broadcast(coupons), "coupon_id", "left"))
+        joined = join_small(joined, self.category_stats, "top_category", "left")
         z = F.when(F.col("_sd") > 0, (F.col("net_amount").cast("double") - F.col("_mean")) / F.col("_sd"))
         return joined.withColumn("order_value_zscore_by_category", F.coalesce(z, F.lit(0.0))).drop("_mean", "_sd")
 
@@ -259,7 +260,10 @@ class RiskWorkspace:
     def fact(self) -> DataFrame:
         """The order-level fact table: attributes, signals, both models and explanations."""
         v2 = self.risk_v2.withColumn("risk_score_v1", MODEL_V1.score())
-        ranked = band_by_rank(v2, "risk_score_v1", rank_col="risk_rank", band_col="risk_band_v1")
+        # The signals are read back from their checkpoint, so the rank's sampling is
+        # repeatable and needs no second checkpoint.
+        ranked = band_by_rank(v2, "risk_score_v1", rank_col="risk_rank", band_col="risk_band_v1",
+                              stable_input=True)
         evidence = F.concat(
             F.lit("discount_pct="), decimal_text("coupon_discount_pct"),
             F.lit("; payment_failures="),
