@@ -40,8 +40,10 @@ def default_output_root(spark: SparkSession, root: str) -> str:
     return f"{shared_dir(spark)}/order_risk_etl/{tag}"
 
 
-def run_order_risk_etl(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Build and publish the three output tables; returns (output_table, n_rows)."""
+def run_order_risk_etl(spark: SparkSession, root: str, out_root: str | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """Build and publish the three output tables (Parquet, or headed CSV for desktop
+    dashboards); returns (output_table, n_rows)."""
     out_root = out_root or default_output_root(spark, root)
     ws = workspace_for(spark, root)
     inputs = {name: df.count() for name, df in ws.raw.items()}
@@ -53,7 +55,7 @@ def run_order_risk_etl(spark: SparkSession, root: str, out_root: str | None = No
         "investigation_queue": investigation_queue_of(fact),
         "fact_user_risk_weekly": user_risk_weekly_of(fact),
     }
-    commit = publish_tables(spark, outputs, out_root)
+    commit = publish_tables(spark, outputs, out_root, fmt=fmt)
     log.info("order_risk_etl outputs %s", {r.output_table: r.n_rows for r in commit.collect()})
     return commit.select("output_table", "n_rows")
 

@@ -27,9 +27,25 @@ def run_path(out_root: str, run_id: str, table: str) -> str:
     return f"{out_root.rstrip('/')}/runs/{run_id}/{table}"
 
 
+def _writer(df: DataFrame, fmt: str):
+    w = df.write.mode("errorifexists")
+    if fmt == "csv":
+        # Headed CSV for spreadsheet and dashboard tools, quotes doubled.  As in any CSV,
+        # empty text and null both read back as null.
+        return w.format("csv").option("header", True).option("escape", '"')
+    return w.format(fmt)
+
+
+def _reader(spark: SparkSession, fmt: str, schema=None):
+    r = spark.read.format(fmt)
+    if fmt == "csv":
+        r = r.option("header", True).option("escape", '"')
+    return r.schema(schema) if schema is not None else r
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
-                   run_id: str | None = None) -> DataFrame:
-    """Write all ``tables`` for one run, then commit them together.
+                   run_id: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Write all ``tables`` for one run (``fmt`` parquet or csv), then commit them together.
 
     Returns the commit records: (run_id, output_table, n_rows, committed_at).
     """
@@ -37,8 +53,8 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root:
     counts = []
     for name, df in tables.items():
         path = run_path(out_root, run_id, name)
-        df.write.mode("errorifexists").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        _writer(df, fmt).save(path)
+        counts.append((name, _reader(spark, fmt, df.schema).load(path).count()))
     commit = spark.createDataFrame(
         [(run_id, name, n) for name, n in counts], "run_id string, output_table string, n_rows bigint"
     ).withColumn("committed_at", F.current_timestamp())
@@ -58,9 +74,10 @@ def latest_run(spark: SparkSession, out_root: str) -> str | None:
     return row.r if row else None
 
 
-def read_published(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    """The table as of the newest committed run."""
+def read_published(spark: SparkSession, out_root: str, table: str, fmt: str = "parquet",
+                   schema=None) -> DataFrame:
+    """The table as of the newest committed run (CSV needs the table's ``schema``)."""
     run_id = latest_run(spark, out_root)
     if run_id is None:
         raise FileNotFoundError(f"no committed run under {out_root}")
-    return spark.read.parquet(run_path(out_root, run_id, table))
+    return _reader(spark, fmt, schema).load(run_path(out_root, run_id, table))

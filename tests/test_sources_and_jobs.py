@@ -114,3 +114,15 @@ def test_raw_scan_prunes_and_pushes_filters(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_id), GreaterThan(order_id,5)]" in plan
     assert "ReadSchema: struct<order_id:bigint>" in plan
+
+
+def test_csv_publishing_round_trips(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    out = f"{scratch}/csv_out"
+    jobs.run_order_risk_etl(spark, root, out, fmt="csv")
+    queue = tables.investigation_queue(spark, root)
+    back = read_published(spark, out, "investigation_queue", fmt="csv", schema=queue.schema)
+
+    def rows(df):  # CSV keeps no difference between empty text and null
+        return sorted(tuple(None if v == "" else v for v in r) for r in df.collect())
+    assert rows(back) == rows(queue)
