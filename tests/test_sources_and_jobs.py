@@ -3,7 +3,6 @@ properties of the main queries."""
 
 import os
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
