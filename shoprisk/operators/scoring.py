@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .stats import exact_percentiles, global_rank
+from .stats import global_rank
 
 SIGNALS = (
     "high_discount_flag", "new_user_flag", "cod_flag", "late_night_order_flag", "qty_outlier_flag",
@@ -109,23 +109,27 @@ def band_by_rank(signals: DataFrame, score: str, ts: str = "order_ts", key: str
     ``key`` must be unique; only (key, score, time) go through the global sort."""
     narrow = signals.select(key, score, ts)
     ranked = global_rank(narrow, [F.col(score).asc(), F.col(ts).asc_nulls_last(), F.col(key).asc()], rank_col,
-                         stable_input=stable_input)
-    n = narrow.select(F.count("*").alias("n")).scalar()
-    r = F.col(rank_col)
+                         stable_input=stable_input, total_col="_n")
+    r, n = F.col(rank_col), F.col("_n")
     band = (F.when(r * RANK_HIGH[1] >= n * RANK_HIGH[0], F.lit("High"))
             .when(r * RANK_MEDIUM[1] >= n * RANK_MEDIUM[0], F.lit("Medium"))
             .otherwise(F.lit("Low")))
     return signals.join(ranked.select(key, rank_col, band.alias(band_col)), key, "left")
 
 
+def quantile_cutoffs(scored: DataFrame, score: str) -> DataFrame:
+    """One row (score_p70, score_p90): both percentiles from a single aggregate pass."""
+    q = scored.agg(F.percentile(F.col(score).cast("double"), [QUANTILE_MEDIUM, QUANTILE_HIGH]).alias("q"))
+    return q.select(F.col("q")[0].alias("score_p70"), F.col("q")[1].alias("score_p90"))
+
+
 def band_by_quantile(scored: DataFrame, score: str, band_col: str = "risk_band",
                      cutoffs: DataFrame | None = None) -> DataFrame:
     """Band by the score's own 90th/70th percentiles over all rows (equal scores share a
     band; if every score is equal all rows are High)."""
-    q = cutoffs if cutoffs is not None else exact_percentiles(
-        scored, [("score_p70", score, QUANTILE_MEDIUM), ("score_p90", score, QUANTILE_HIGH)])
-    p90 = q.select("score_p90").scalar()
-    p70 = q.select("score_p70").scalar()
+    q = cutoffs if cutoffs is not None else quantile_cutoffs(scored, score)
+    cut = q.select(F.struct("score_p70", "score_p90")).scalar()
     s = F.col(score)
-    band = F.when(s >= p90, F.lit("High")).when(s >= p70, F.lit("Medium")).otherwise(F.lit("Low"))
+    band = (F.when(s >= cut["score_p90"], F.lit("High"))
+            .when(s >= cut["score_p70"], F.lit("Medium")).otherwise(F.lit("Low")))
     return scored.withColumn(band_col, band)

@@ -61,7 +61,8 @@ def _rank_partitions(df: DataFrame) -> int:
 
 
 def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
-                num_partitions: int | None = None, stable_input: bool = False) -> DataFrame:
+                num_partitions: int | None = None, stable_input: bool = False,
+                total_col: str | None = None) -> DataFrame:
     """Add ``out`` = position 1..n of each row when the whole table is sorted by
     ``order_by``, which must be a total order (end it with a unique key).
 
@@ -75,6 +76,8 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
     rows differently.  ``stable_input=True`` skips that checkpoint when ``df`` is itself
     read from a checkpoint or files (its partitions and row order never change, so
     the sampling is repeatable).  Pass only the columns needed to sort and to join back.
+    ``total_col`` adds the total row count, taken from the same per-partition table
+    (no extra pass over the data).
     """
     n = num_partitions or _rank_partitions(df)
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
@@ -90,10 +93,13 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, so the broadcast and the unpartitioned
     # window over it are safe at any data size.
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("long"))
-            .drop("_part", "_local", "_offset"))
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+                           F.sum("_n").over(Window.partitionBy()).alias("_total"))
+    ranked = (tagged.join(F.broadcast(offsets), "_part")
+              .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("long")))
+    if total_col:
+        ranked = ranked.withColumn(total_col, F.col("_total").cast("long"))
+    return ranked.drop("_part", "_local", "_offset", "_total")
 
 
 def mode_with_smallest_tie(df: DataFrame, key: Sequence[str], value: str, out: str) -> DataFrame:

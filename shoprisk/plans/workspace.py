@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import (account_age_days, city_tier, decimal_text, discount_fraction, flag,
                                  high_discount, int_text_or_nan, late_night, week_start)
 from ..operators import cleaning, rollups
-from ..operators.scoring import MODEL_V1, MODEL_V2, band_by_quantile, band_by_rank, recommended_action
+from ..operators.scoring import (MODEL_V1, MODEL_V2, band_by_quantile, band_by_rank, quantile_cutoffs,
+                                 recommended_action)
 from ..operators.stats import exact_percentiles, join_small, zscore_within_group
 from ..session import ensure_job_conf, shared_dir
 from ..sources.readers import read_raw_tables
@@ -245,10 +246,9 @@ class RiskWorkspace:
     def score_quantiles(self) -> DataFrame:
         """One row: the percentile cut-offs used by scoring (exact, interpolated)."""
         scored = self.signals.select(MODEL_V2.score().alias("risk_score"))
-        q = exact_percentiles(scored, [("score_p70", "risk_score", 0.7), ("score_p90", "risk_score", 0.9)])
+        cut = quantile_cutoffs(scored, "risk_score").select(F.struct("score_p70", "score_p90")).scalar()
         p95 = exact_percentiles(self.item_rollup, [("qty_p95", "total_qty", QTY_OUTLIER_PERCENTILE)])
-        return p95.select("qty_p95", q.select("score_p70").scalar().alias("score_p70"),
-                          q.select("score_p90").scalar().alias("score_p90"))
+        return p95.select("qty_p95", cut["score_p70"].alias("score_p70"), cut["score_p90"].alias("score_p90"))
 
     @cached_property
     def risk_v2(self) -> DataFrame:
