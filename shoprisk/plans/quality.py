@@ -53,22 +53,24 @@ DUPLICATE_KEYS["order_items"] = ("order_id", "line_no")
 
 def duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per raw table: rows, distinct rows, exact copies, keys and keys whose rows
-    disagree."""
+    disagree.  One pass per table: rows are counted per distinct row, then per key."""
     parts = []
     for name in RAW_TABLES:
         df = _raw(spark, root, name)
         keys = list(DUPLICATE_KEYS[name])
-        n_rows = df.select(F.count("*")).scalar()
-        per_key = df.distinct().groupBy(*keys).agg(F.count("*").alias("_versions"))
+        per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+        per_key = per_row.groupBy(*keys).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_versions"))
         key_present = F.lit(True)
         for k in keys:
             key_present = key_present & F.col(k).isNotNull()
-        parts.append(per_key.agg(
+        one = per_key.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_rows"),
             F.coalesce(F.sum("_versions"), F.lit(0)).cast("long").alias("n_distinct_rows"),
             F.count_if(key_present).alias("n_keys"),
-            F.count_if(key_present & (F.col("_versions") >= 2)).alias("n_conflicting_keys"),
-        ).select(F.lit(name).alias("table_name"), n_rows.alias("n_rows"), "n_distinct_rows",
-                 (n_rows - F.col("n_distinct_rows")).alias("n_exact_copies"), "n_keys", "n_conflicting_keys"))
+            F.count_if(key_present & (F.col("_versions") >= 2)).alias("n_conflicting_keys"))
+        parts.append(one.select(F.lit(name).alias("table_name"), "n_rows", "n_distinct_rows",
+                                (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_exact_copies"),
+                                "n_keys", "n_conflicting_keys"))
     return _union(parts)
 
 
@@ -87,14 +89,16 @@ REFERENCE_CHECKS = (
 
 def dangling_reference_check(spark: SparkSession, root: str) -> DataFrame:
     """Per reference: stored rows whose non-null reference matches no target row, and
-    rows with a null reference."""
+    rows with a null reference (one pass over each source table)."""
     parts = []
     for check, src, col, dst, key in REFERENCE_CHECKS:
         s = _raw(spark, root, src).select(F.col(col).alias("_ref"))
-        t = _raw(spark, root, dst).select(F.col(key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        dangling = s.where(F.col("_ref").isNotNull()).join(t, "_ref", "left_anti").select(F.count("*")).scalar()
-        nulls = s.agg(F.count_if(F.col("_ref").isNull()).alias("n_null"))
-        parts.append(nulls.select(F.lit(check).alias("check_name"), dangling.alias("n_rows"), "n_null"))
+        t = (_raw(spark, root, dst).select(F.col(key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+             .withColumn("_found", F.lit(True)))
+        j = s.join(t, "_ref", "left")
+        parts.append(j.agg(F.count_if(F.col("_ref").isNotNull() & F.col("_found").isNull()).alias("n_rows"),
+                           F.count_if(F.col("_ref").isNull()).alias("n_null"))
+                     .select(F.lit(check).alias("check_name"), "n_rows", "n_null"))
     return _union(parts)
 
 
@@ -149,3 +153,13 @@ def validate_orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Orders set aside because a stored row breaks a basic rule."""
     return orders_quarantine_of(_raw(spark, root, "shop_orders"), _raw(spark, root, "users"),
                                 _raw(spark, root, "coupons"))
+
+
+def run_order_validation(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Check raw orders and publish, together, the rows that pass (unchanged) and the
+    quarantine report; returns the commit records (output_table, n_rows)."""
+    from ..sources.sinks import publish_tables
+    orders = _raw(spark, root, "shop_orders")
+    passed, quarantine = split_orders(orders, _raw(spark, root, "users"), _raw(spark, root, "coupons"))
+    commit = publish_tables(spark, {"orders_passed": passed, "orders_quarantine": quarantine}, out_root)
+    return commit.select("output_table", "n_rows")

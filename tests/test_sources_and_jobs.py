@@ -125,3 +125,14 @@ def test_csv_publishing_round_trips(spark, data_dir, scratch):
     def rows(df):  # CSV keeps no difference between empty text and null
         return sorted(tuple(None if v == "" else v for v in r) for r in df.collect())
     assert rows(back) == rows(queue)
+
+
+def test_order_validation_splits_every_raw_row(spark, data_dir, scratch):
+    from shoprisk.plans import quality
+    root = f"{data_dir}/odd"
+    counts = {r.output_table: r.n_rows for r in quality.run_order_validation(spark, root, f"{scratch}/v").collect()}
+    quarantine = read_published(spark, f"{scratch}/v", "orders_quarantine")
+    raw_rows = read_table(spark, root, "shop_orders").count()
+    held_rows = quarantine.agg(F.sum("n_rows")).first()[0] or 0
+    assert counts["orders_passed"] + held_rows == raw_rows
+    assert counts["orders_quarantine"] == quarantine.count() > 0
