@@ -91,13 +91,11 @@ def notebook_report_frames(fact: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_notebook_reports(spark: SparkSession, fact: DataFrame) -> DataFrame:
-    """All reports as one table: (report, n_rows, rows_json), each report's rows as a
-    JSON array.  Every report is small (weeks, tiers, bands, patterns)."""
+    """All reports as one long table: (report, row_json), one row per report row,
+    each row's columns as a JSON object."""
     out = None
     for name, df in notebook_report_frames(fact).items():
-        one = df.agg(F.count("*").alias("n_rows"),
-                     F.to_json(F.collect_list(F.struct(*df.columns))).alias("rows_json"))
-        one = one.select(F.lit(name).alias("report"), "n_rows", "rows_json")
+        one = df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row_json"))
         out = one if out is None else out.unionByName(one)
     return out
 

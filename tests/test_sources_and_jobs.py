@@ -98,7 +98,8 @@ def test_notebook_reports_cover_every_report(spark, data_dir):
     names = {r.report for r in out}
     assert {"weekly_trends", "pattern_cod", "investigation_table", "loss_prevented_scenarios",
             "flag_frequencies"} <= names
-    assert all(r.rows_json.startswith("[") for r in out)
+    assert all(r.row_json.startswith("{") for r in out)
+    assert sum(1 for r in out if r.report == "investigation_table") == 2
 
 
 @pytest.mark.parametrize("build", [tables.investigation_queue, tables.fact_user_risk_weekly])
