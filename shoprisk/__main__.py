@@ -35,8 +35,12 @@ def list_queries() -> list[str]:
     for module in QUERY_MODULES:
         mod = importlib.import_module(module)
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module and params == ["spark", "root"] and not name.startswith("_"):
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            optional_rest = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            returns_frame = "DataFrame" in str(sig.return_annotation)
+            if (fn.__module__ == module and [p.name for p in params[:2]] == ["spark", "root"] and optional_rest
+                    and returns_frame and not name.startswith("_")):
                 names.add(name)
     return sorted(names)
 
