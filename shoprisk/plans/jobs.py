@@ -46,9 +46,7 @@ def run_order_risk_etl(spark: SparkSession, root: str, out_root: str | None = No
     dashboards); returns (output_table, n_rows)."""
     out_root = out_root or default_output_root(spark, root)
     ws = workspace_for(spark, root)
-    inputs = {name: df.count() for name, df in ws.raw.items()}
-    unparsed = unparsed_shipment_times(ws.raw["shipments"]).first()
-    log.info("order_risk_etl inputs %s; shipment times not parsed: %s", inputs, unparsed.n_unparsed)
+    log.info("order_risk_etl inputs %s", {r.item: r.n for r in input_report(ws.raw).collect()})
     fact = ws.fact
     outputs = {
         "fact_orders_enriched": fact,
@@ -60,6 +58,18 @@ def run_order_risk_etl(spark: SparkSession, root: str, out_root: str | None = No
     return commit.select("output_table", "n_rows")
 
 
+def input_report(raw: dict[str, DataFrame]) -> DataFrame:
+    """(item, n): stored rows per raw table, and shipments whose carrier time did not
+    parse, computed in one job."""
+    parts = [df.agg(F.count("*").alias("n")).select(F.lit(name).alias("item"), "n") for name, df in raw.items()]
+    parts.append(unparsed_shipment_times(raw["shipments"])
+                 .select(F.lit("shipments.unparsed_shipment_ts").alias("item"), F.col("n_unparsed").alias("n")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def order_risk_etl(spark: SparkSession, root: str) -> DataFrame:
     """The whole batch job over a folder of raw tables, published under the shared folder."""
     return run_order_risk_etl(spark, root)
@@ -81,8 +91,7 @@ def notebook_report_frames(fact: DataFrame) -> dict[str, DataFrame]:
         "risk_by_user_type": reports.risk_by(fact, new),
         "risk_by_category": reports.risk_by(fact.where(F.col("top_category").isNotNull()), "top_category", top=3),
         "investigation_table": reports.investigation_table_of(fact),
-        "refunded_loss": fact.agg(reports.money_sum(F.when(F.col("refund_flag") == 1, F.col("net_amount")))
-                                  .alias("refunded_loss")),
+        "refunded_loss": reports.refunded_loss_of(fact),
         "high_risk_exposure": reports.high_risk_exposure_of(fact),
         "loss_prevented_scenarios": reports.loss_prevented_of(reports.high_risk_exposure_of(fact)),
         "review_cost": reports.review_cost_of(reports.high_risk_exposure_of(fact)),

@@ -176,10 +176,13 @@ def investigation_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ impact
+def refunded_loss_of(fact: DataFrame) -> DataFrame:
+    return fact.agg(money_sum(F.when(F.col("refund_flag") == 1, F.col("net_amount"))).alias("refunded_loss"))
+
+
 def refunded_loss(spark: SparkSession, root: str) -> DataFrame:
     """Net amount of refunded orders (any refund status) over the whole period."""
-    return _fact(spark, root).agg(
-        money_sum(F.when(F.col("refund_flag") == 1, F.col("net_amount"))).alias("refunded_loss"))
+    return refunded_loss_of(_fact(spark, root))
 
 
 def high_risk_exposure_of(fact: DataFrame) -> DataFrame:
