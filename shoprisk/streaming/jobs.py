@@ -7,9 +7,10 @@ work folder (checkpoint, changelog, alert log) and an optional source folder; th
 ``(spark, root)`` functions use a stable work folder per job and input under the
 session's shared folder, so calling them again resumes instead of starting over.
 
-Alerts are emitted once: after a micro-batch is written, keys touched by it that now
-meet the alert rule and have no earlier alert are appended to the alert log under
-the same ``batch_id`` (a retried micro-batch rewrites its own alerts only).
+Alerts are emitted once: a counting query keeps the running count per key in the state
+store; after each of its micro-batches, keys it reports at or above the threshold that
+have no earlier alert are appended to the alert log under the same ``batch_id`` (a
+retried micro-batch rewrites its own alerts only).  No micro-batch re-reads history.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ PAYMENT_ALERT_FAILURES = 3
 RING_ALERT_USERS = 4
 # Bumped whenever the layout of a job's state or changelog changes, so that state
 # written by another layout is never resumed.
-STATE_LAYOUT = "1"
+STATE_LAYOUT = "2"
 
 
 def work_dir_for(spark: SparkSession, job: str, root: str) -> str:
@@ -138,36 +139,53 @@ def _alert_once(spark: SparkSession, alerts_dir: str, candidates: DataFrame, key
 
 FAILED_SCHEMA = ("payment_id bigint, order_id bigint, attempt_ts timestamp_ntz, payment_method string, "
                  "payment_status string, amount decimal(18,2)")
+FAILED_COUNT_SCHEMA = "order_id bigint, failed_attempts bigint"
 PAYMENT_ALERT_SCHEMA = "order_id bigint, failed_attempts bigint"
 
 
+def _alert_when(spark: SparkSession, alerts_dir: str, key: str, count_col: str, threshold: int,
+                schema: str):
+    """``after`` hook: alert keys whose running count (emitted by the state store for
+    keys touched in this micro-batch) reaches ``threshold`` for the first time."""
+    def after(batch: DataFrame, batch_id: int) -> None:
+        reached = batch.where(F.col(count_col) >= threshold).select(key, count_col)
+        _alert_once(spark, alerts_dir, reached, key, batch_id, schema)
+    return after
+
+
 def run_stream_payment_failure_alerts(spark: SparkSession, root: str, work: str, source: str | None = None,
                                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert once per order when it reaches three failed attempts; the result holds the
-    final failure count and the time of the third failure (by time, then id)."""
-    p = table_stream(spark, root, "payments", max_files_per_trigger, source=source)
-    failed = (p.dropDuplicates(["payment_id", "order_id", "attempt_ts", "payment_method", "payment_status",
-                                "amount"])
-              .where(F.lower("payment_status") == "failed"))
-    changes = f"{work}/changes"
-
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("order_id").distinct()
-        so_far = _read_or_empty(spark, changes, FAILED_SCHEMA).where(F.col("batch_id") <= batch_id)
-        counts = (so_far.join(touched, "order_id", "left_semi").groupBy("order_id")
-                  .agg(F.count("*").alias("failed_attempts"))
-                  .where(F.col("failed_attempts") >= PAYMENT_ALERT_FAILURES))
-        _alert_once(spark, f"{work}/alerts", counts, "order_id", batch_id, PAYMENT_ALERT_SCHEMA)
-
-    run_available(failed, "append", f"{work}/checkpoint", changelog_writer(changes, alert))
-    all_failed = _read_or_empty(spark, changes, FAILED_SCHEMA).drop("batch_id")
+    final failure count and the time of the third failure (by time, then id).
+
+    Two streaming queries share the source.  One keeps the failure count per order in
+    the state store; its update output (touched orders with their current count)
+    drives the alerts, so a micro-batch never re-reads history.  The other appends the
+    distinct failed attempts, from which the third failure's time is ranked when the
+    result is read.
+    """
+    def failed_attempts() -> DataFrame:
+        p = table_stream(spark, root, "payments", max_files_per_trigger, source=source)
+        return (p.dropDuplicates(["payment_id", "order_id", "attempt_ts", "payment_method", "payment_status",
+                                  "amount"])
+                .where(F.lower("payment_status") == "failed"))
+
+    counts = failed_attempts().groupBy("order_id").agg(F.count("*").alias("failed_attempts"))
+    run_available(counts, "update", f"{work}/count_checkpoint",
+                  changelog_writer(f"{work}/counts", _alert_when(spark, f"{work}/alerts", "order_id",
+                                                                 "failed_attempts", PAYMENT_ALERT_FAILURES,
+                                                                 PAYMENT_ALERT_SCHEMA)))
+    run_available(failed_attempts(), "append", f"{work}/checkpoint", changelog_writer(f"{work}/changes"))
+
+    current = latest_per_key(_read_or_empty(spark, f"{work}/counts", FAILED_COUNT_SCHEMA), ["order_id"])
+    alerted = current.where(F.col("failed_attempts") >= PAYMENT_ALERT_FAILURES)
+    attempts = (_read_or_empty(spark, f"{work}/changes", FAILED_SCHEMA).drop("batch_id")
+                .join(alerted.select("order_id"), "order_id", "left_semi"))
     order = [F.col("attempt_ts").asc_nulls_last(), F.col("payment_id").asc(), F.col("payment_status").asc(),
              F.col("payment_method").asc_nulls_last(), F.col("amount").asc_nulls_last()]
-    ranked = rank_within_groups(all_failed, ["order_id"], order, "_n")
-    return (ranked.groupBy("order_id")
-            .agg(F.count("*").alias("failed_attempts"),
-                 F.max(F.when(F.col("_n") == PAYMENT_ALERT_FAILURES, F.col("attempt_ts"))).alias("alert_ts"))
-            .where(F.col("failed_attempts") >= PAYMENT_ALERT_FAILURES))
+    third = (rank_within_groups(attempts, ["order_id"], order, "_n")
+             .where(F.col("_n") == PAYMENT_ALERT_FAILURES).select("order_id", F.col("attempt_ts").alias("alert_ts")))
+    return alerted.join(third, "order_id", "left").select("order_id", "failed_attempts", "alert_ts")
 
 
 def stream_payment_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -176,39 +194,45 @@ def stream_payment_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 FIRST_VISIT_SCHEMA = "device_id string, user_id bigint, first struct<session_ts:timestamp_ntz, session_id:bigint>"
+DEVICE_USERS_SCHEMA = "device_id string, distinct_users bigint"
 RING_ALERT_SCHEMA = "device_id string, distinct_users bigint"
 
 
 def run_stream_device_ring_alerts(spark: SparkSession, root: str, work: str, source: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert once per device when a fourth distinct account appears on it; the result
-    holds the final account count and the time of the visit that brought the fourth."""
-    s = table_stream(spark, root, "sessions", max_files_per_trigger, source=source)
-    firsts = (s.where(F.col("device_id").isNotNull() & F.col("user_id").isNotNull()
-                      & F.col("session_ts").isNotNull())
-              .groupBy("device_id", "user_id")
+    holds the final account count and the time of the visit that brought the fourth.
+
+    As for payment alerts: one streaming query counts distinct accounts per device in
+    the state store and drives the alerts; the other keeps each account's first visit
+    per device, from which the fourth account's visit time is ranked when read.
+    """
+    def visits() -> DataFrame:
+        s = table_stream(spark, root, "sessions", max_files_per_trigger, source=source)
+        return s.where(F.col("device_id").isNotNull() & F.col("user_id").isNotNull()
+                       & F.col("session_ts").isNotNull())
+
+    users = (visits().dropDuplicates(["device_id", "user_id"])
+             .groupBy("device_id").agg(F.count("*").alias("distinct_users")))
+    run_available(users, "update", f"{work}/count_checkpoint",
+                  changelog_writer(f"{work}/counts", _alert_when(spark, f"{work}/alerts", "device_id",
+                                                                 "distinct_users", RING_ALERT_USERS,
+                                                                 RING_ALERT_SCHEMA)))
+    firsts = (visits().groupBy("device_id", "user_id")
               .agg(F.min(F.struct("session_ts", "session_id")).alias("first")))
-    changes = f"{work}/changes"
-
-    def alert(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("device_id").distinct()
-        so_far = _read_or_empty(spark, changes, FIRST_VISIT_SCHEMA).where(F.col("batch_id") <= batch_id)
-        counts = (so_far.join(touched, "device_id", "left_semi").select("device_id", "user_id").distinct()
-                  .groupBy("device_id").agg(F.count("*").alias("distinct_users"))
-                  .where(F.col("distinct_users") >= RING_ALERT_USERS))
-        _alert_once(spark, f"{work}/alerts", counts, "device_id", batch_id, RING_ALERT_SCHEMA)
-
-    run_available(firsts, "update", f"{work}/checkpoint", changelog_writer(changes, alert))
-    current = latest_per_key(_read_or_empty(spark, changes, FIRST_VISIT_SCHEMA), ["device_id", "user_id"],
-                             order=F.col("batch_id"))
-    flat = current.select("device_id", "user_id", F.col("first.session_ts").alias("ts"),
-                          F.col("first.session_id").alias("sid"))
-    ranked = rank_within_groups(flat, ["device_id"], [F.col("ts").asc(), F.col("sid").asc(),
-                                                      F.col("user_id").asc()], "_n")
-    return (ranked.groupBy("device_id")
-            .agg(F.count("*").alias("distinct_users"),
-                 F.max(F.when(F.col("_n") == RING_ALERT_USERS, F.col("ts"))).alias("alert_ts"))
-            .where(F.col("distinct_users") >= RING_ALERT_USERS))
+    run_available(firsts, "update", f"{work}/checkpoint", changelog_writer(f"{work}/changes"))
+
+    current = latest_per_key(_read_or_empty(spark, f"{work}/counts", DEVICE_USERS_SCHEMA), ["device_id"])
+    alerted = current.where(F.col("distinct_users") >= RING_ALERT_USERS)
+    first_visits = latest_per_key(_read_or_empty(spark, f"{work}/changes", FIRST_VISIT_SCHEMA),
+                                  ["device_id", "user_id"]).join(alerted.select("device_id"), "device_id",
+                                                                 "left_semi")
+    flat = first_visits.select("device_id", "user_id", F.col("first.session_ts").alias("ts"),
+                               F.col("first.session_id").alias("sid"))
+    fourth = (rank_within_groups(flat, ["device_id"], [F.col("ts").asc(), F.col("sid").asc(),
+                                                       F.col("user_id").asc()], "_n")
+              .where(F.col("_n") == RING_ALERT_USERS).select("device_id", F.col("ts").alias("alert_ts")))
+    return alerted.join(fourth, "device_id", "left").select("device_id", "distinct_users", "alert_ts")
 
 
 def stream_device_ring_alerts(spark: SparkSession, root: str) -> DataFrame:

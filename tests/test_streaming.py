@@ -54,10 +54,13 @@ def test_stream_stop_restart_and_replay(spark, data_dir, scratch, name, table, r
     split_table(root, table, src, parts=6, start=3)
     run(spark, root, work, source=src, max_files_per_trigger=2)
     # Forget that the last micro-batch was committed: a restart re-reads it.
-    commits = sorted(int(f) for f in os.listdir(f"{work}/checkpoint/commits") if f.isdigit())
-    for leftover in (f"{commits[-1]}", f".{commits[-1]}.crc"):
-        if os.path.exists(f"{work}/checkpoint/commits/{leftover}"):
-            os.remove(f"{work}/checkpoint/commits/{leftover}")
+    for ckpt in ("checkpoint", "count_checkpoint"):
+        if not os.path.isdir(f"{work}/{ckpt}/commits"):
+            continue
+        commits = sorted(int(f) for f in os.listdir(f"{work}/{ckpt}/commits") if f.isdigit())
+        for leftover in (f"{commits[-1]}", f".{commits[-1]}.crc"):
+            if os.path.exists(f"{work}/{ckpt}/commits/{leftover}"):
+                os.remove(f"{work}/{ckpt}/commits/{leftover}")
     got = run(spark, root, work, source=src, max_files_per_trigger=2)
     assert_same_rows(got, duck_connection(root), reference_sql(name))
 
@@ -84,9 +87,10 @@ def test_each_alert_is_emitted_once(spark, data_dir, scratch, run, key):
     split_table(root, table, src, parts=5, stop=2)
     run(spark, root, work, source=src, max_files_per_trigger=1)
     split_table(root, table, src, parts=5, start=2)
-    commits = sorted(int(f) for f in os.listdir(f"{work}/checkpoint/commits") if f.isdigit())
+    # Forget the last committed micro-batch of the counting query: it runs again.
+    commits = sorted(int(f) for f in os.listdir(f"{work}/count_checkpoint/commits") if f.isdigit())
     for leftover in (f"{commits[-1]}", f".{commits[-1]}.crc"):
-        os.remove(f"{work}/checkpoint/commits/{leftover}")
+        os.remove(f"{work}/count_checkpoint/commits/{leftover}")
     final = run(spark, root, work, source=src, max_files_per_trigger=1)
     alerts = spark.read.parquet(f"{work}/alerts")
     keys = [r[key] for r in alerts.select(key).collect()]
