@@ -29,7 +29,7 @@ from ..functions.columns import (account_age_days, city_tier, decimal_text, disc
 from ..operators import cleaning, rollups
 from ..operators.scoring import (MODEL_V1, MODEL_V2, band_by_quantile, band_by_rank, quantile_cutoffs,
                                  recommended_action)
-from ..operators.stats import exact_percentiles, join_small, zscore_within_group
+from ..operators.stats import exact_percentiles, join_small
 from ..session import ensure_job_conf, shared_dir
 from ..sources.readers import read_raw_tables
 
@@ -152,8 +152,7 @@ class RiskWorkspace:
     def category_zscore(self) -> DataFrame:
         base = self.orders.select("order_id", "net_amount").join(
             self.item_rollup.select("order_id", "top_category"), "order_id", "left")
-        return zscore_within_group(base, "net_amount", "top_category", "order_value_zscore_by_category") \
-            .select("order_id", "top_category", "order_value_zscore_by_category")
+        return self.with_category_zscore(base).select("order_id", "top_category", "order_value_zscore_by_category")
 
     # ------------------------------------------------------------------ signals
     @cached_property
@@ -191,7 +190,13 @@ class RiskWorkspace:
                   .join(self.device_reuse, "device_id", "left")
                   .join(self.pincode_reuse, "shipping_pincode", "left")
                   .join(F.broadcast(coupons), "coupon_id", "left"))
-        joined = join_small(joined, self.category_stats, "top_category", "left")
+        return self.with_category_zscore(joined)
+
+    def with_category_zscore(self, orders: DataFrame) -> DataFrame:
+        """Add ``order_value_zscore_by_category``: net amount standardised by its top
+        category's statistics over all clean orders; 0 without a category, for a
+        category of one order, or when the deviation is 0."""
+        joined = join_small(orders, self.category_stats, "top_category", "left")
         z = F.when(F.col("_sd") > 0, (F.col("net_amount").cast("double") - F.col("_mean")) / F.col("_sd"))
         return joined.withColumn("order_value_zscore_by_category", F.coalesce(z, F.lit(0.0))).drop("_mean", "_sd")
 
