@@ -327,3 +327,25 @@ def user_risk_profile(spark: SparkSession, root: str) -> DataFrame:
                  F.count_distinct("coupon_id").alias("coupon_variety"),
                  F.max("risk_score").alias("max_risk_score"),
                  F.count_if(F.col("risk_band") == "High").alias("high_band_orders")))
+
+
+def refund_timing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per refund status: how many whole days after the order refunds are requested
+    (mean, median, 90th percentile, range), and how many were requested before the order
+    was delivered or for orders never delivered.  Days are whole days, so the exact
+    percentiles keep one counter per day value."""
+    ws = workspace_for(spark, root)
+    delivered = (ws.shipments.where((F.col("shipment_status") == "delivered") & F.col("shipment_ts").isNotNull())
+                 .groupBy("order_id").agg(F.min("shipment_ts").alias("delivered_ts")))
+    r = (ws.refunds.join(ws.orders.select("order_id", "order_ts"), "order_id", "inner")
+         .join(delivered, "order_id", "left"))
+    days = F.floor(F.timestamp_diff("SECOND", F.col("order_ts"), F.col("refund_ts")) / 86400).cast("int")
+    r = r.withColumn("days", days)
+    return (r.groupBy(normalised_text("refund_status").alias("refund_status"))
+            .agg(F.count("*").alias("requests"),
+                 F.avg("days").alias("avg_days"),
+                 F.percentile(F.col("days").cast("double"), F.lit(0.5)).alias("p50_days"),
+                 F.percentile(F.col("days").cast("double"), F.lit(0.9)).alias("p90_days"),
+                 F.min("days").alias("min_days"), F.max("days").alias("max_days"),
+                 F.count_if(F.col("refund_ts") < F.col("delivered_ts")).alias("before_delivery"),
+                 F.count_if(F.col("delivered_ts").isNull()).alias("never_delivered")))
