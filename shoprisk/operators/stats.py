@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import default_parallelism, shared_dir
 
 _PART_BITS = 33  # monotonically_increasing_id: partition index in the upper 31 bits
 
@@ -57,7 +57,7 @@ def exact_percentiles(df: DataFrame, specs: Sequence[tuple[str, str, float]]) ->
 def _rank_partitions(df: DataFrame) -> int:
     """As many ranges as the session's shuffle partitions (sized for the data) or cores."""
     spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), default_parallelism(spark))
 
 
 def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",

@@ -30,7 +30,7 @@ from ..operators import cleaning, rollups
 from ..operators.scoring import (MODEL_V1, MODEL_V2, band_by_quantile, band_by_rank, quantile_cutoffs,
                                  recommended_action)
 from ..operators.stats import exact_percentiles, join_small
-from ..session import ensure_job_conf, shared_dir
+from ..session import ensure_job_conf, session_key, shared_dir
 from ..sources.readers import read_raw_tables
 
 # Signal thresholds (strictly greater than, except account age which is at most).
@@ -322,7 +322,7 @@ def workspace_for(spark: SparkSession, root: str) -> RiskWorkspace:
     Reports over the same folder then reuse one persisted fact table instead of
     rebuilding it per report.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    key = (session_key(spark), root.rstrip("/"))
     with _LOCK:
         ws = _WORKSPACES.get(key)
         if ws is None or ws.spark is not spark:
