@@ -5,9 +5,10 @@ required column raises ``MissingColumnError`` before any data is read, a missing
 optional column is added as a typed null, and unknown extra columns are dropped.
 
 Some cleaning rules keep "the first row in file order".  Spark has no row order, so a
-reader can attach an explicit file position (``_pos``): the file path plus the row's
-index inside the file.  It is captured at the scan, before any shuffle, so it survives
-every later repartitioning and is recomputed identically after a lost task.
+reader can attach an explicit file position (``_pos``): the file's modification time
+and path (the order files arrived in, as a file stream takes them) and the row's index
+inside the file.  It is captured at the scan, before any shuffle, so it survives every
+later repartitioning and is recomputed identically after a lost task.
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ def read_table(spark: SparkSession, root: str, name: str, with_position: bool =
     _check_columns(spec, stored.columns, path)
     extra = []
     if with_position:
-        extra.append(F.struct(F.col("_metadata.file_path").alias("file"),
+        extra.append(F.struct(F.col("_metadata.file_modification_time").alias("mtime"),
+                              F.col("_metadata.file_path").alias("file"),
                               F.col("_metadata.row_index").alias("row")).alias(POSITION))
     return _conform(stored, spec, extra)
 
@@ -78,7 +80,8 @@ def read_csv_table(spark: SparkSession, path: str, spec: TableSpec, null_tokens:
     normalised = raw.select(*[
         F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
         for c in raw.columns
-    ], *([F.struct(F.col("_metadata.file_path").alias("file"),
+    ], *([F.struct(F.col("_metadata.file_modification_time").alias("mtime"),
+                   F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("row")).alias(POSITION)]
          if with_position else []))

@@ -96,3 +96,14 @@ def test_each_alert_is_emitted_once(spark, data_dir, scratch, run, key):
     keys = [r[key] for r in alerts.select(key).collect()]
     assert len(keys) == len(set(keys))
     assert set(keys) == {r[key] for r in final.select(key).collect()}
+
+
+def test_batch_and_stream_keep_the_same_first_rows(spark, data_dir, scratch):
+    # Raw orders split into files whose arrival order is their modification order.
+    root = f"{data_dir}/odd"
+    src = split_table(root, "shop_orders", f"{scratch}/shop_orders.parquet", parts=5)
+    from shoprisk.operators.cleaning import clean_orders
+    from shoprisk.sources import read_table
+    batch = clean_orders(read_table(spark, scratch, "shop_orders", with_position=True))
+    streamed = S.run_incremental_order_upsert(spark, root, f"{scratch}/work", source=src, max_files_per_trigger=2)
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, streamed.collect()))
