@@ -9,10 +9,12 @@ every report) are persisted once, so each is computed a single time per workspac
 Join plan for the fact table.  The clean order table comes out of a ``groupBy`` on
 ``order_id``, so the four rollups keyed by ``order_id`` join without re-shuffling the
 orders; the two ``user_id`` lookups and the session lookup follow; the coupon list is
-a fixed, small table and is always broadcast.  The remaining lookups (devices,
-pincodes, category statistics) are left to adaptive execution: it broadcasts a side
-whose measured size is under the threshold and otherwise keeps a sort-merge join,
-splitting skewed partitions (the placeholder device, forwarding pincodes).
+a fixed, small table and is always broadcast; the per-category statistics (one row
+per category, each category holding a large share of orders) are broadcast after
+counting them.  The remaining lookups (devices, pincodes) are left to adaptive
+execution: it broadcasts a side whose measured size is under the threshold and
+otherwise keeps a sort-merge join, splitting skewed partitions (the placeholder
+device, forwarding pincodes).
 """
 
 from __future__ import annotations
@@ -61,10 +63,10 @@ class RiskWorkspace:
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise a stage once and cut its lineage.
 
-        The stage is computed into the cache, written as a reliable checkpoint in the
-        session's shared checkpoint folder (so a lost executor re-reads it instead of
-        recomputing every join), and later plans start from that small leaf rather
-        than re-analysing the whole build.
+        The stage is written as a reliable checkpoint in the session's shared
+        checkpoint folder (so a lost executor re-reads it instead of recomputing every
+        join) and then cached; later plans start from that small leaf rather than
+        re-analysing the whole build.
         """
         shared_dir(self.spark)
         cut = df.checkpoint(eager=True).persist(self.storage_level)
