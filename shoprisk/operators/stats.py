@@ -102,12 +102,6 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
     return ranked.drop("_part", "_local", "_offset", "_total")
 
 
-def mode_with_smallest_tie(df: DataFrame, key: Sequence[str], value: str, out: str) -> DataFrame:
-    """Per key, the most frequent non-null ``value``; ties go to the smallest value."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("_n"))
-    return counts.groupBy(*key).agg(F.min_by(value, F.struct(-F.col("_n"), F.col(value))).alias(out))
-
-
 def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[Column], out: str = "rank"
                        ) -> DataFrame:
     """Add ``out`` = position 1, 2, ... of each row inside its group, ordered by

@@ -6,8 +6,6 @@ scripts and tests; on a cluster the session normally comes from ``spark-submit``
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC so that date arithmetic on shop-local timestamps is
@@ -77,8 +75,3 @@ def default_parallelism(spark: SparkSession) -> int:
         return spark.sparkContext.defaultParallelism
     except Exception:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared folder, unique to this run."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -65,13 +65,6 @@ def run_available(df: DataFrame, output_mode: str, checkpoint: str,
     return q
 
 
-def read_changelog(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(out_dir)
-
-
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Column | None = None) -> DataFrame:
     """The newest row per key (by ``batch_id`` unless ``order`` is given)."""
     order = order if order is not None else F.col("batch_id")
