@@ -167,30 +167,39 @@ class RiskWorkspace:
                            .agg(F.avg(F.col("net_amount").cast("double")).alias("_mean"),
                                 F.stddev_samp(F.col("net_amount").cast("double")).alias("_sd")))
 
-    def enrich(self, orders: DataFrame) -> DataFrame:
+    def enrich(self, orders: DataFrame, few_orders: bool = False) -> DataFrame:
         """Clean orders with every looked-up attribute, before signals (one row per order).
 
         ``orders`` may be any subset of clean orders (for example a streamed batch);
         the lookups (reuse counts, coupon variety, category statistics) always come
         from the whole clean tables, so a subset gets the same values as the full build.
+        With ``few_orders`` each lookup is first cut down to the keys of ``orders`` by a
+        broadcast semi-join (one scan, no shuffle of the lookup), so enriching a small
+        batch never shuffles the large lookup tables.
         """
-        by_order = (orders.join(self.item_rollup, "order_id", "left")
-                    .join(self.payment_rollup, "order_id", "left")
-                    .join(rollups.refund_totals(self.refunds), "order_id", "left")
-                    .join(rollups.shipment_totals(self.shipments), "order_id", "left"))
+        def lookup(table: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
+            if not few_orders:
+                return table
+            keys = (keys_from if keys_from is not None else orders).select(key).where(F.col(key).isNotNull())
+            return table.join(F.broadcast(keys.distinct()), key, "left_semi")
+
+        by_order = (orders.join(lookup(self.item_rollup, "order_id"), "order_id", "left")
+                    .join(lookup(self.payment_rollup, "order_id"), "order_id", "left")
+                    .join(lookup(rollups.refund_totals(self.refunds), "order_id"), "order_id", "left")
+                    .join(lookup(rollups.shipment_totals(self.shipments), "order_id"), "order_id", "left"))
         users = self.users.select("user_id", "user_created_ts", "home_pincode", "signup_channel")
-        sessions = self.sessions.select("session_id", F.col("device_id"),
-                                        F.col("device").alias("session_device"),
-                                        F.col("channel").alias("session_channel"))
+        sessions = lookup(self.sessions, "session_id").select(
+            "session_id", F.col("device_id"), F.col("device").alias("session_device"),
+            F.col("channel").alias("session_channel"))
         coupons = self.coupons.select(
             "coupon_id", "coupon_type", "discount_value", "max_discount", "min_cart_value",
             "new_user_only", "allowed_category", "start_date", "end_date")
         joined = (by_order
-                  .join(users, "user_id", "left")
-                  .join(self.coupon_variety, "user_id", "left")
+                  .join(lookup(users, "user_id"), "user_id", "left")
+                  .join(lookup(self.coupon_variety, "user_id"), "user_id", "left")
                   .join(sessions, "session_id", "left")
-                  .join(self.device_reuse, "device_id", "left")
-                  .join(self.pincode_reuse, "shipping_pincode", "left")
+                  .join(lookup(self.device_reuse, "device_id", sessions), "device_id", "left")
+                  .join(lookup(self.pincode_reuse, "shipping_pincode"), "shipping_pincode", "left")
                   .join(F.broadcast(coupons), "coupon_id", "left"))
         return self.with_category_zscore(joined)
 

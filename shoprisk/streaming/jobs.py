@@ -252,6 +252,8 @@ def run_stream_order_risk_scoring(spark: SparkSession, root: str, work: str, sou
     Each micro-batch's new first rows are enriched against the lookups of the latest
     batch build over ``root`` (reuse counts, rollups, category statistics, percentile
     cut-offs), so a streamed order gets the score it has in the batch fact table.  The
+    lookups are first narrowed to the micro-batch's keys by broadcast semi-joins, so a
+    micro-batch scans them once and never shuffles them.  The
     second model's band uses the batch percentile cut-offs; the first model's band is
     rank-based over all orders and stays with the batch job.
     """
@@ -260,7 +262,7 @@ def run_stream_order_risk_scoring(spark: SparkSession, root: str, work: str, sou
     o = table_stream(spark, root, "shop_orders", max_files_per_trigger, with_arrival=True, source=source)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        signals = ws.signals_of(ws.enrich(cleaned_first_rows(batch)))
+        signals = ws.signals_of(ws.enrich(cleaned_first_rows(batch), few_orders=True))
         scored = band_by_quantile(signals.withColumn("risk_score", MODEL_V2.score()), "risk_score", "risk_band",
                                   cutoffs=cutoffs)
         out = scored.select("order_id", "order_ts", MODEL_V1.score().alias("risk_score_v1"), "risk_score",
