@@ -4,6 +4,7 @@ Examples::
 
     spark-submit -m shoprisk etl --input /data/shop/raw --output /data/shop/curated
     python -m shoprisk query investigation_queue --input /data/shop/raw --output /tmp/queue
+    python -m shoprisk query pincode_rto_hotspots --input /data/shop/raw --explain
     python -m shoprisk list
 """
 
@@ -56,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     q.add_argument("--input", required=True)
     q.add_argument("--output", help="folder to write the result to (Parquet); prints it when omitted")
+    q.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     sub.add_parser("list", help="list the available queries")
     args = parser.parse_args(argv)
 
@@ -73,7 +75,9 @@ def main(argv: list[str] | None = None) -> int:
         run_order_risk_etl(spark, args.input, args.output, fmt=args.format).show(truncate=False)
     else:
         df = find_query(args.name)(spark, args.input)
-        if args.output:
+        if args.explain:
+            df.explain("formatted")
+        elif args.output:
             df.write.mode("errorifexists").parquet(args.output)
         else:
             df.show(50, truncate=False)
