@@ -87,7 +87,7 @@ class RiskWorkspace:
     # ----------------------------------------------------------------- cleaning
     @cached_property
     def users(self) -> DataFrame:
-        return cleaning.clean_users(self.raw["users"])
+        return self._reuse(cleaning.clean_users(self.raw["users"]))
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -128,19 +128,19 @@ class RiskWorkspace:
 
     @cached_property
     def payment_rollup(self) -> DataFrame:
-        return rollups.payment_rollup(self.payments)
+        return self._reuse(rollups.payment_rollup(self.payments))
 
     @cached_property
     def device_reuse(self) -> DataFrame:
-        return rollups.device_reuse_counts(self.sessions)
+        return self._reuse(rollups.device_reuse_counts(self.sessions))
 
     @cached_property
     def pincode_reuse(self) -> DataFrame:
-        return rollups.pincode_reuse_counts(self.orders)
+        return self._reuse(rollups.pincode_reuse_counts(self.orders))
 
     @cached_property
     def coupon_variety(self) -> DataFrame:
-        return rollups.user_coupon_variety(self.orders)
+        return self._reuse(rollups.user_coupon_variety(self.orders))
 
     @cached_property
     def refund_flags(self) -> DataFrame:
