@@ -102,8 +102,8 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
     return ranked.drop("_part", "_local", "_offset", "_total")
 
 
-def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[Column], out: str = "rank"
-                       ) -> DataFrame:
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[Column], out: str = "rank",
+                       stable_input: bool = False) -> DataFrame:
     """Add ``out`` = position 1, 2, ... of each row inside its group, ordered by
     ``order_by`` (a total order inside the group).
 
@@ -112,9 +112,10 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[
     range-partitioned, each group's first global rank is a partial aggregate, and the
     per-group table joins back (adaptive execution broadcasts it or splits skew).
     Rows whose group key contains a null are ranked like any other group.
+    ``stable_input`` is passed to ``global_rank``.
     """
     keys = [F.col(g) for g in groups]
-    ranked = global_rank(df, [*[k.asc_nulls_last() for k in keys], *order_by], "_g")
+    ranked = global_rank(df, [*[k.asc_nulls_last() for k in keys], *order_by], "_g", stable_input=stable_input)
     renamed = {g: f"_grp{i}" for i, g in enumerate(groups)}
     firsts = ranked.groupBy(*[F.col(g).alias(renamed[g]) for g in groups]).agg(F.min("_g").alias("_g0"))
     cond = None

@@ -67,14 +67,16 @@ def control_device_verification(spark: SparkSession, root: str) -> DataFrame:
 
 def coupon_cap_touched(fact: DataFrame, cap: int = COUPON_CAP) -> DataFrame:
     """Order ids past the ``cap``-th redemption of their coupon on the same device or to
-    the same pincode (null device or pincode forms no group)."""
+    the same pincode (null device or pincode forms no group).  ``fact`` is the
+    checkpointed fact table, read through narrow steps only, so its rows come back in
+    the same partitions and order every time and the ranking needs no checkpoint."""
     coupon_orders = fact.where(F.col("coupon_id") != "NO_COUPON").select(
         "order_id", "coupon_id", "device_id", "shipping_pincode", "order_ts")
     order = [F.col("order_ts").asc_nulls_last(), F.col("order_id").asc()]
     touched = None
     for key in ("device_id", "shipping_pincode"):
         grouped = coupon_orders.where(F.col(key).isNotNull())
-        ranked = rank_within_groups(grouped, ["coupon_id", key], order, "_n")
+        ranked = rank_within_groups(grouped, ["coupon_id", key], order, "_n", stable_input=True)
         hit = ranked.where(F.col("_n") > cap).select("order_id")
         touched = hit if touched is None else touched.unionByName(hit)
     return touched.distinct()
