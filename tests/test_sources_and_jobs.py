@@ -137,3 +137,11 @@ def test_order_validation_splits_every_raw_row(spark, data_dir, scratch):
     held_rows = quarantine.agg(F.sum("n_rows")).first()[0] or 0
     assert counts["orders_passed"] + held_rows == raw_rows
     assert counts["orders_quarantine"] == quarantine.count() > 0
+
+
+def test_command_line_lists_and_runs_queries(spark, data_dir, scratch, capsys):
+    from shoprisk.__main__ import list_queries, main
+    names = list_queries()
+    assert {"investigation_queue", "segment_deep_dive", "stream_weekly_orders", "order_risk_etl"} <= set(names)
+    assert main(["query", "review_cost", "--input", f"{data_dir}/sf0.001", "--output", f"{scratch}/cost"]) == 0
+    assert spark.read.parquet(f"{scratch}/cost").count() == 1
