@@ -44,10 +44,11 @@ def _reader(spark: SparkSession, fmt: str, schema=None):
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: str,
-                   run_id: str | None = None, fmt: str = "parquet") -> DataFrame:
+                   run_id: str | None = None, fmt: str = "parquet", input_signature: str = "") -> DataFrame:
     """Write all ``tables`` for one run (``fmt`` parquet or csv), then commit them together.
+    ``input_signature`` identifies the inputs the run was built from.
 
-    Returns the commit records: (run_id, output_table, n_rows, committed_at).
+    Returns the commit records: (run_id, output_table, n_rows, input_signature, committed_at).
     """
     run_id = run_id or new_run_id()
     counts = []
@@ -56,24 +57,38 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root:
         _writer(df, fmt).save(path)
         counts.append((name, _reader(spark, fmt, df.schema).load(path).count()))
     commit = spark.createDataFrame(
-        [(run_id, name, n) for name, n in counts], "run_id string, output_table string, n_rows bigint"
+        [(run_id, name, n, input_signature) for name, n in counts],
+        "run_id string, output_table string, n_rows bigint, input_signature string",
     ).withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/{COMMITS}")
     return commit.drop("committed_at")
 
 
-def latest_run(spark: SparkSession, out_root: str) -> str | None:
-    """The newest committed run id, or None when nothing was committed yet."""
+def _commits(spark: SparkSession, out_root: str) -> DataFrame | None:
     try:
-        commits = spark.read.parquet(f"{out_root.rstrip('/')}/{COMMITS}")
+        return spark.read.parquet(f"{out_root.rstrip('/')}/{COMMITS}")
     except Exception as err:  # the commit log does not exist before the first run
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
-    row = commits.agg(F.max("run_id").alias("r")).first()
+
+
+def latest_run(spark: SparkSession, out_root: str) -> str | None:
+    """The newest committed run id, or None when nothing was committed yet."""
+    commits = _commits(spark, out_root)
+    row = commits.agg(F.max("run_id").alias("r")).first() if commits is not None else None
     return row.r if row else None
 
 
+def latest_input_signature(spark: SparkSession, out_root: str) -> str | None:
+    """The input signature recorded by the newest committed run."""
+    commits = _commits(spark, out_root)
+    if commits is None:
+        return None
+    row = commits.agg(F.max_by("input_signature", "run_id").alias("s")).first()
+    return row.s if row else None
+
+
 def read_published(spark: SparkSession, out_root: str, table: str, fmt: str = "parquet",
                    schema=None) -> DataFrame:
     """The table as of the newest committed run (CSV needs the table's ``schema``)."""

@@ -145,3 +145,12 @@ def test_command_line_lists_and_runs_queries(spark, data_dir, scratch, capsys):
     assert {"investigation_queue", "segment_deep_dive", "stream_weekly_orders", "order_risk_etl"} <= set(names)
     assert main(["query", "review_cost", "--input", f"{data_dir}/sf0.001", "--output", f"{scratch}/cost"]) == 0
     assert spark.read.parquet(f"{scratch}/cost").count() == 1
+
+
+def test_reports_job_reuses_a_build_of_the_same_inputs(spark, data_dir):
+    from shoprisk.sources.sinks import latest_run
+    root = f"{data_dir}/sf0.001"
+    jobs.notebook_reports(spark, root).collect()
+    first = latest_run(spark, jobs.default_output_root(spark, root))
+    jobs.notebook_reports(spark, root).collect()
+    assert latest_run(spark, jobs.default_output_root(spark, root)) == first
