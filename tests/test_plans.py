@@ -61,7 +61,8 @@ def test_reports_have_no_python_and_no_unpartitioned_window(spark, data_dir, bui
 def test_dedup_combines_before_the_shuffle(spark, data_dir):
     from shoprisk.operators.rollups import payment_rollup
     ws = RiskWorkspace.from_path(spark, f"{data_dir}/sf0.01")
-    plan = _executed(payment_rollup(ws.payments))
+    # An extra column keeps the plan from matching a cached copy of the same rollup.
+    plan = _executed(payment_rollup(ws.payments.withColumn("_probe", F.lit(1))))
     # Partial aggregation below each exchange: exact copies and per-order counts are
     # reduced map-side, so no key sends all its rows through the shuffle.
     assert plan.count("partial_") >= 1
