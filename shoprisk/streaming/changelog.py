@@ -10,7 +10,10 @@ in the checkpoint and can use the RocksDB state store on a cluster) emits new or
 changed rows per micro-batch.  ``foreachBatch`` writes them to a changelog folder
 partitioned by ``batch_id``, overwriting only that partition, so a micro-batch that
 is retried after a failure replaces its own earlier attempt instead of adding to it.
-The current result is the latest row per key over the changelog.
+The current result is the latest row per key over the changelog.  Every so many
+micro-batches that result is written once as a snapshot (partition ``upto`` = the
+last micro-batch it covers); later reads start from the newest snapshot and only the
+micro-batches after it, which partition pruning reads alone.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql.utils import AnalysisException
+
 from ..sources.schemas import RAW_TABLES
 
 ARRIVAL = "_arrival"
@@ -71,3 +76,36 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Column | None
     others = [c for c in changes.columns if c not in keys and c != "batch_id"]
     picked = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_r"))
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet folder at ``path`` with ``schema``, or no rows if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+SNAPSHOT_EVERY = 50  # micro-batches between snapshots of a changelog's current rows
+
+
+def current_rows(spark: SparkSession, work: str, name: str, keys: Sequence[str], schema: str,
+                 snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """The latest row per key of changelog ``<work>/<name>``, read from its newest
+    snapshot plus the micro-batches after it; writes a new snapshot when more than
+    ``snapshot_every`` micro-batches came after the last one."""
+    snapshots = read_or_empty(spark, f"{work}/{name}_snapshots", schema + ", upto bigint")
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    changes = read_or_empty(spark, f"{work}/{name}", schema + ", batch_id bigint")
+    if upto is not None:
+        base = snapshots.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+        changes = base.unionByName(changes.where(F.col("batch_id") > upto))
+    current = latest_per_key(changes, keys)
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if last is not None and last - (upto if upto is not None else -1) > snapshot_every:
+        (current.withColumn("upto", F.lit(last).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto")
+         .parquet(f"{work}/{name}_snapshots"))
+    return current

@@ -19,20 +19,20 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.columns import NO_COUPON, week_start
 from ..operators.scoring import MODEL_V1, MODEL_V2, band_by_quantile
 from ..operators.stats import rank_within_groups
 from ..plans.workspace import workspace_for
 from ..session import shared_dir
-from .changelog import ARRIVAL, changelog_writer, latest_per_key, run_available, table_stream
+from .changelog import (ARRIVAL, changelog_writer, current_rows, read_or_empty, run_available,
+                        table_stream)
 
 PAYMENT_ALERT_FAILURES = 3
 RING_ALERT_USERS = 4
 # Bumped whenever the layout of a job's state or changelog changes, so that state
 # written by another layout is never resumed.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 
 
 def work_dir_for(spark: SparkSession, job: str, root: str) -> str:
@@ -41,12 +41,7 @@ def work_dir_for(spark: SparkSession, job: str, root: str) -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema + ", batch_id bigint")
-        raise
+    return read_or_empty(spark, path, schema + ", batch_id bigint")
 
 
 # ------------------------------------------------------------ device reuse
@@ -61,7 +56,7 @@ def run_stream_device_reuse(spark: SparkSession, root: str, work: str, source: s
               .dropDuplicates(["device_id", "user_id"])
               .groupBy("device_id").agg(F.count("user_id").alias("device_reuse_count")))
     run_available(counts, "update", f"{work}/checkpoint", changelog_writer(f"{work}/changes"))
-    return latest_per_key(_read_or_empty(spark, f"{work}/changes", DEVICE_REUSE_SCHEMA), ["device_id"])
+    return current_rows(spark, work, "changes", ["device_id"], DEVICE_REUSE_SCHEMA)
 
 
 def stream_device_reuse(spark: SparkSession, root: str) -> DataFrame:
@@ -100,8 +95,7 @@ def run_incremental_order_upsert(spark: SparkSession, root: str, work: str, sour
     first row seen for an id is kept, later copies and corrections never replace it."""
     o = table_stream(spark, root, "shop_orders", max_files_per_trigger, with_arrival=True, source=source)
     run_available(first_order_rows(o), "update", f"{work}/checkpoint", changelog_writer(f"{work}/changes"))
-    current = latest_per_key(_read_or_empty(spark, f"{work}/changes", FIRST_ORDER_SCHEMA), ["order_id"])
-    return cleaned_first_rows(current)
+    return cleaned_first_rows(current_rows(spark, work, "changes", ["order_id"], FIRST_ORDER_SCHEMA))
 
 
 def incremental_order_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +171,7 @@ def run_stream_payment_failure_alerts(spark: SparkSession, root: str, work: str,
                                                                  PAYMENT_ALERT_SCHEMA)))
     run_available(failed_attempts(), "append", f"{work}/checkpoint", changelog_writer(f"{work}/changes"))
 
-    current = latest_per_key(_read_or_empty(spark, f"{work}/counts", FAILED_COUNT_SCHEMA), ["order_id"])
+    current = current_rows(spark, work, "counts", ["order_id"], FAILED_COUNT_SCHEMA)
     alerted = current.where(F.col("failed_attempts") >= PAYMENT_ALERT_FAILURES)
     attempts = (_read_or_empty(spark, f"{work}/changes", FAILED_SCHEMA).drop("batch_id")
                 .join(alerted.select("order_id"), "order_id", "left_semi"))
@@ -222,11 +216,10 @@ def run_stream_device_ring_alerts(spark: SparkSession, root: str, work: str, sou
               .agg(F.min(F.struct("session_ts", "session_id")).alias("first")))
     run_available(firsts, "update", f"{work}/checkpoint", changelog_writer(f"{work}/changes"))
 
-    current = latest_per_key(_read_or_empty(spark, f"{work}/counts", DEVICE_USERS_SCHEMA), ["device_id"])
+    current = current_rows(spark, work, "counts", ["device_id"], DEVICE_USERS_SCHEMA)
     alerted = current.where(F.col("distinct_users") >= RING_ALERT_USERS)
-    first_visits = latest_per_key(_read_or_empty(spark, f"{work}/changes", FIRST_VISIT_SCHEMA),
-                                  ["device_id", "user_id"]).join(alerted.select("device_id"), "device_id",
-                                                                 "left_semi")
+    first_visits = current_rows(spark, work, "changes", ["device_id", "user_id"], FIRST_VISIT_SCHEMA) \
+        .join(alerted.select("device_id"), "device_id", "left_semi")
     flat = first_visits.select("device_id", "user_id", F.col("first.session_ts").alias("ts"),
                                F.col("first.session_id").alias("sid"))
     fourth = (rank_within_groups(flat, ["device_id"], [F.col("ts").asc(), F.col("sid").asc(),
@@ -271,7 +264,7 @@ def run_stream_order_risk_scoring(spark: SparkSession, root: str, work: str, sou
         changelog_writer(f"{work}/changes")(out, batch_id)
 
     run_available(first_order_rows(o), "update", f"{work}/checkpoint", score)
-    return latest_per_key(_read_or_empty(spark, f"{work}/changes", SCORED_SCHEMA), ["order_id"])
+    return current_rows(spark, work, "changes", ["order_id"], SCORED_SCHEMA)
 
 
 def stream_order_risk_scoring(spark: SparkSession, root: str) -> DataFrame:

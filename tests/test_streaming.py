@@ -107,3 +107,18 @@ def test_batch_and_stream_keep_the_same_first_rows(spark, data_dir, scratch):
     batch = clean_orders(read_table(spark, scratch, "shop_orders", with_position=True))
     streamed = S.run_incremental_order_upsert(spark, root, f"{scratch}/work", source=src, max_files_per_trigger=2)
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, streamed.collect()))
+
+
+def test_results_read_through_snapshots(spark, data_dir, scratch):
+    from shoprisk.streaming.changelog import current_rows
+    root = f"{data_dir}/sf0.01"
+    src, work = f"{scratch}/in", f"{scratch}/work"
+    split_table(root, "sessions", src, parts=8, stop=5)
+    S.run_stream_device_reuse(spark, root, work, source=src, max_files_per_trigger=1)
+    first = current_rows(spark, work, "changes", ["device_id"], S.DEVICE_REUSE_SCHEMA, snapshot_every=2)
+    first.collect()
+    assert os.path.isdir(f"{work}/changes_snapshots/upto=4")
+    split_table(root, "sessions", src, parts=8, start=5)
+    S.run_stream_device_reuse(spark, root, work, source=src, max_files_per_trigger=1)
+    got = current_rows(spark, work, "changes", ["device_id"], S.DEVICE_REUSE_SCHEMA, snapshot_every=100)
+    assert_same_rows(got, duck_connection(root), reference_sql("stream_device_reuse"))
