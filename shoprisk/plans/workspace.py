@@ -43,6 +43,8 @@ DEVICE_REUSE_MIN = 3
 VALUE_ANOMALY_Z = 2
 PINCODE_REUSE_MIN = 5
 QTY_OUTLIER_PERCENTILE = 0.95
+# Largest number of orders whose keys are broadcast to narrow the lookups.
+BROADCAST_KEYS_MAX = 1_000_000
 
 
 class RiskWorkspace:
@@ -175,8 +177,12 @@ class RiskWorkspace:
         from the whole clean tables, so a subset gets the same values as the full build.
         With ``few_orders`` each lookup is first cut down to the keys of ``orders`` by a
         broadcast semi-join (one scan, no shuffle of the lookup), so enriching a small
-        batch never shuffles the large lookup tables.
+        batch never shuffles the large lookup tables.  The orders are counted first;
+        beyond ``BROADCAST_KEYS_MAX`` they are joined like the full build.
         """
+        if few_orders and orders.count() > BROADCAST_KEYS_MAX:
+            few_orders = False
+
         def lookup(table: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
             if not few_orders:
                 return table
