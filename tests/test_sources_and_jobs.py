@@ -154,3 +154,19 @@ def test_reports_job_reuses_a_build_of_the_same_inputs(spark, data_dir):
     first = latest_run(spark, jobs.default_output_root(spark, root))
     jobs.notebook_reports(spark, root).collect()
     assert latest_run(spark, jobs.default_output_root(spark, root)) == first
+
+
+def test_csv_first_row_in_file_order(spark, scratch):
+    from shoprisk.operators.cleaning import clean_users
+    from shoprisk.sources.schemas import USERS
+    # Made-up accounts; account 2 appears three times, the first row must win.
+    path = f"{scratch}/users.csv"
+    with open(path, "w") as fh:
+        fh.write("user_id,user_created_ts,home_pincode,device_id,signup_channel\n")
+        fh.write("2,2025-01-01 10:00:00,400001,dev-a,organic\n")
+        fh.write("1,2025-01-02 10:00:00,110001,dev-b,paid\n")
+        fh.write("2,2025-03-01 10:00:00,999999,dev-z,email\n")
+        fh.write("2,2025-04-01 10:00:00,888888,dev-y,social\n")
+    users = clean_users(read_csv_table(spark, path, USERS, with_position=True))
+    rows = {r.user_id: (r.home_pincode, r.device_id) for r in users.collect()}
+    assert rows == {1: ("110001", "dev-b"), 2: ("400001", "dev-a")}
