@@ -77,3 +77,17 @@ def test_carrier_time_parsing(spark):
 def test_safe_ratio_null_on_zero(spark):
     got = _one(spark, [(1, 0), (1, 4), (None, 2)], "a bigint, b bigint", C.safe_ratio(F.col("a"), F.col("b")))
     assert got == [None, 0.25, None]
+
+
+def test_decimal_text_agrees_with_shortest_repr(spark):
+    import random
+
+    import numpy as np
+    rnd = random.Random(11)
+    values = [rnd.uniform(0, 5) for _ in range(3000)] + [k / 1000 for k in range(0, 2000)] + \
+        [rnd.uniform(-3, 0) for _ in range(500)]
+    got = _one(spark, [(v,) for v in values], "x double", C.decimal_text("x"))
+    want = [repr(float(np.rint(v * 100) / 100)) for v in values]
+    want = ["0.0" if w == "-0.0" else w for w in want]
+    mismatches = [(v, g, w) for v, g, w in zip(values, got, want) if g != w]
+    assert not mismatches, mismatches[:5]
