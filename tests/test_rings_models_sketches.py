@@ -101,8 +101,9 @@ def test_learned_model_matches_newton(spark, data_dir):
     assert all(0.0 < r.p_bad < 1.0 and r.learned_band in ("High", "Other") for r in scores)
 
 
-def test_approx_device_reuse_within_error(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_device_reuse_within_error(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
     con = duck_connection(root)
     exact = dict(con.execute(reference_sql("device_reuse_counts")).fetchall())
     got = {r.device_id: r.approx_reuse_count for r in approx.approx_device_reuse(spark, root).collect()}
