@@ -18,31 +18,35 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 256
+BLOCK = 512
 MAGIC = int.from_bytes(b"s8b-ids1", "little")
 
 # Ids in a word and bits of each, by selector.
 COUNTS = np.array([1, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([64, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 _MOST = int(COUNTS.max())
+_BITS = np.frexp(np.arange(1 << 16, dtype=np.float64))[1].astype(np.uint8)
 
 
 def _selectors(blocks: np.ndarray) -> np.ndarray:
     """For each place in each block, the selector that packs most ids from there on."""
     bits = np.zeros((len(blocks), blocks.shape[1] + _MOST), np.uint8)
     # The exponent of a float64 is exact below 2**53; above it may round up, never down.
-    bits[:, :blocks.shape[1]] = np.frexp(blocks.astype(np.float64))[1]
+    small = len(blocks) and blocks.max() < len(_BITS)
+    bits[:, :blocks.shape[1]] = _BITS[blocks] if small else np.frexp(blocks.astype(np.float64))[1]
     spans = {1: bits}
     for size in (2, 4, 8, 16, 32, 64):
         half = spans[size // 2]
         spans[size] = np.maximum(half, np.pad(half[:, size // 2:], ((0, 0), (0, size // 2))))
-    best = np.zeros(blocks.shape, np.uint8)
-    for selector in range(len(COUNTS) - 1, 0, -1):
+    # Where a selector fits, so do all after it, which hold fewer and wider ids: counting those
+    # that fit gives the first.  None fits an id that needs the escape.
+    fitting = np.zeros(blocks.shape, np.uint8)
+    for selector in range(1, len(COUNTS)):
         count = int(COUNTS[selector])
         size = 1 << (count.bit_length() - 1)
         widest = np.maximum(spans[size][:, :blocks.shape[1]], spans[size][:, count - size:][:, :blocks.shape[1]])
-        best[widest <= WIDTHS[selector]] = selector
-    return best
+        fitting += widest <= np.uint8(WIDTHS[selector])
+    return (len(COUNTS) - fitting) % np.uint8(len(COUNTS))
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,13 +61,15 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = at + COUNTS[selectors[row, at]]
         row, at = row[at < BLOCK], at[at < BLOCK]
     place = np.flatnonzero(first)
-    chosen, padded = selectors.reshape(-1)[place], np.pad(blocks, ((0, 0), (0, _MOST)))
+    chosen, padded = selectors.reshape(-1)[place], np.pad(blocks, ((0, 0), (0, _MOST))).reshape(-1)
     from_row = place // BLOCK * (BLOCK + _MOST) + place % BLOCK
     words = chosen.astype(np.uint64)
     for selector in range(2, len(COUNTS)):
         own = np.flatnonzero(chosen == selector)
+        begin, held = from_row[own], np.full(len(own), selector, np.uint64)
         for k in range(COUNTS[selector] if len(own) else 0):
-            words[own] |= padded.reshape(-1)[from_row[own] + k] << np.uint64(4 + k * WIDTHS[selector])
+            held |= padded[begin + k] << np.uint64(4 + k * WIDTHS[selector])
+        words[own] = held
     escaped = np.flatnonzero(chosen == 0)
     words = np.insert(words, escaped + 1, blocks.reshape(-1)[place[escaped]])
     sizes = np.bincount(place // BLOCK, minlength=n) + np.bincount(place[escaped] // BLOCK, minlength=n)
@@ -86,9 +92,11 @@ def unpack(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     ids = np.zeros(len(sizes) * (BLOCK + _MOST), np.uint64)
     for selector in range(2, len(COUNTS)):
         own = np.flatnonzero((selectors == selector) & ~raw)
-        mask = np.uint64((1 << int(WIDTHS[selector])) - 1)
+        begin, held = at[own], words[own] >> np.uint64(4)
+        mask, width = np.uint64((1 << int(WIDTHS[selector])) - 1), np.uint64(WIDTHS[selector])
         for k in range(COUNTS[selector] if len(own) else 0):
-            ids[at[own] + k] = (words[own] >> np.uint64(4 + k * WIDTHS[selector])) & mask
+            ids[begin + k] = held & mask
+            held >>= width
     escaped = np.flatnonzero((selectors == 0) & ~raw)
     ids[at[escaped]] = words[escaped + 1]
     return ids.reshape(len(sizes), BLOCK + _MOST)[:, :BLOCK].reshape(-1)

@@ -28,23 +28,42 @@ from .storage import new_file, new_folder, open_file
 _WHITE = " \t\n\r\x0b\x0c\x85\xa0  -     　"
 _UNEVEN = re.compile(f" (?:[{_WHITE}]|\\Z)")
 _PIECES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-_CACHED_CHARS = 1 << 24
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_TWO_LINES = re.compile(f"(.*[^{_WHITE}])(\n)([^{_WHITE}].*)", re.DOTALL)
+_MOST_PIECES = 1_000_000
+_SHORT = 5  # letters of a word that is common enough to keep with its punctuation
+
+# The character that a byte-level tokenizer's vocabulary has for each byte: printable Latin-1
+# characters stand for themselves, the other bytes for the characters from 256 on, in order.
+_PLAIN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {b: b for b in _PLAIN} | {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PLAIN}))}
 
 
 class _Pieces(dict):
-    """Ids of pieces of text, as bytes, encoded when first asked for."""
+    """Ids of pieces of text that stand behind ``prefix``, as bytes, encoded when first met."""
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str):
+    def __init__(self, tokenizer: Tokenizer, prefix: str, plain: dict | None = None):
         super().__init__()
-        self.tokenizer, self.prefix, self.chars = tokenizer, prefix, 0
+        self.tokenizer, self.model, self.prefix = tokenizer, tokenizer.model, prefix
+        self.plain = self if plain is None else plain
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if self.chars > _CACHED_CHARS:
+        if len(self) >= _MOST_PIECES:
             self.clear()
-            self.chars = 0
-        self.chars += len(piece) + 8
-        self[piece] = ids
+        if found := _WORD.fullmatch(piece):
+            word, marks = found.groups()
+            if marks:  # a word and what follows it never share a token
+                ids = self[word] + self.plain[marks]
+                if len(word) <= _SHORT:
+                    self[piece] = ids
+                return ids
+            # Of one word, the merges alone decide.
+            ids = [t.id for t in self.model.tokenize((self.prefix + word).encode().decode("latin-1").translate(_BYTE_CHARS))]
+        elif "\n" in piece and (found := _TWO_LINES.fullmatch(piece)):  # nor do lines
+            return self[found[1]] + self.plain[found[2]] + self.plain[found[3]]
+        else:
+            ids = self.tokenizer.encode(self.prefix + piece, add_special_tokens=False).ids
+        self[piece] = ids = np.array(ids, "<u4").tobytes()
         return ids
 
 
@@ -52,8 +71,9 @@ class Encoder:
     """Encodes whole texts with a tokenizer file of the ``tokenizers`` library.
 
     A byte-level tokenizer never joins what stands before white space with what comes after,
-    so its texts are encoded in pieces cut there, and each distinct piece only once.  Other
-    tokenizers get whole texts.  Strings of special tokens in a text are ordinary text.
+    nor a word with its punctuation, so its texts are encoded in pieces cut there, and each
+    distinct piece only once.  Other tokenizers get whole texts.  Strings of special tokens
+    in a text are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -62,7 +82,8 @@ class Encoder:
         before = self.tokenizer.pre_tokenizer
         self.in_pieces = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(before) \
             and "use_regex=True" in repr(before) and "Sequence" not in repr(before)
-        self.words, self.pieces = _Pieces(self.tokenizer, " "), _Pieces(self.tokenizer, "")
+        self.pieces = _Pieces(self.tokenizer, "")
+        self.words = _Pieces(self.tokenizer, " ", self.pieces)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -101,9 +122,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 writer = PackedWriter(system.open_output_stream(path))
             encode, end = _encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
             texts = [encode(t) + end for t in rows["text"].fillna("")]
-            for at in range(0, len(texts), 256):
-                part = texts[at:at + 256]
-                writer.add(rows["doc_id"].to_numpy()[at:at + 256], [len(t) // 4 for t in part],
+            for at in range(0, len(texts), 1024):
+                part = texts[at:at + 1024]
+                writer.add(rows["doc_id"].to_numpy()[at:at + 1024], [len(t) // 4 for t in part],
                            np.frombuffer(b"".join(part), "<u4"))
         if writer:
             n_docs, n_ids = writer.close()
