@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..sources.readers import table_path
 from .batches import limit_batches
+from .selection import without_documents
 
 WINDOW = 5
 MIN_WORDS = 3  # words in a window that are not placeholders; a row of numbers is no template
@@ -179,8 +180,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = M
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item.  Rows without ``doc_id`` stay."""
-    leaks = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without_documents(docs, benchmark_leaks(docs, benchmark))
 
 
 def document_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,7 @@ from ..operators.graph import link_components
 from ..session import shared_dir
 from ..sources.readers import table_path
 from .batches import limit_batches
+from .selection import without_documents
 
 HASH_SEED = 42
 CROWDED = 32  # fingerprints under one key from which on they are linked without pairs
@@ -143,8 +144,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, max_bits: int = 3) ->
     """``docs`` with one document of each near-duplicate group: the one with the smallest
     ``doc_id``.  Rows that share a ``doc_id`` are one document; rows without one stay."""
     groups = near_duplicate_groups(docs, words=words, max_bits=max_bits)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def document_fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
