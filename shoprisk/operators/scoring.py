@@ -103,13 +103,13 @@ def recommended_action(band: str | Column) -> Column:
 
 
 def band_by_rank(signals: DataFrame, score: str, ts: str = "order_ts", key: str = "order_id",
-                 rank_col: str = "risk_rank", band_col: str = "risk_band", stable_input: bool = False) -> DataFrame:
+                 rank_col: str = "risk_rank", band_col: str = "risk_band") -> DataFrame:
     """Rank all rows ascending by (score, time with nulls last, key) and band by the
     rank's share of the row count: exact integer comparisons, no float cut-offs.
     ``key`` must be unique; only (key, score, time) go through the global sort."""
     narrow = signals.select(key, score, ts)
     ranked = global_rank(narrow, [F.col(score).asc(), F.col(ts).asc_nulls_last(), F.col(key).asc()], rank_col,
-                         stable_input=stable_input, total_col="_n")
+                         total_col="_n")
     r, n = F.col(rank_col), F.col("_n")
     band = (F.when(r * RANK_HIGH[1] >= n * RANK_HIGH[0], F.lit("High"))
             .when(r * RANK_MEDIUM[1] >= n * RANK_MEDIUM[0], F.lit("Medium"))

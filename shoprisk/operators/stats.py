@@ -1,10 +1,7 @@
-"""Statistics over whole tables: group z-scores, exact percentiles and a global rank.
+"""Statistics over whole tables: exact percentiles and global ranks.
 
 None of these funnels the table through one task:
 
-* ``zscore_within_group`` aggregates per group (partial aggregation) and joins the
-  small per-group statistics back; adaptive execution broadcasts them when the runtime
-  size check allows and falls back to a sort-merge join with skew splitting otherwise.
 * ``exact_percentiles`` is one global aggregate; ``percentile`` keeps a count per
   distinct value, so use it for scores and quantities, not for free-form money.
 * ``global_rank`` numbers all rows 1..n in a total order without the single-partition
@@ -34,18 +31,6 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows
     return big.join(small, on, how)
 
 
-def zscore_within_group(df: DataFrame, value: str, group: str, out: str) -> DataFrame:
-    """Add ``out`` = (value - group mean) / group sample deviation; 0 when the group is
-    null, has one row, or has zero deviation."""
-    stats = (df.where(F.col(group).isNotNull())
-             .groupBy(group)
-             .agg(F.avg(F.col(value).cast("double")).alias("_mean"),
-                  F.stddev_samp(F.col(value).cast("double")).alias("_sd")))
-    joined = join_small(df, stats, group, "left")
-    z = F.when(F.col("_sd") > 0, (F.col(value).cast("double") - F.col("_mean")) / F.col("_sd"))
-    return joined.withColumn(out, F.coalesce(z, F.lit(0.0))).drop("_mean", "_sd")
-
-
 def exact_percentiles(df: DataFrame, specs: Sequence[tuple[str, str, float]]) -> DataFrame:
     """One row of linearly interpolated percentiles (nulls skipped).
 
@@ -61,8 +46,7 @@ def _rank_partitions(df: DataFrame) -> int:
 
 
 def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
-                num_partitions: int | None = None, stable_input: bool = False,
-                total_col: str | None = None) -> DataFrame:
+                num_partitions: int | None = None, total_col: str | None = None) -> DataFrame:
     """Add ``out`` = position 1..n of each row when the whole table is sorted by
     ``order_by``, which must be a total order (end it with a unique key).
 
@@ -71,11 +55,9 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
     locally; a table with one row per partition supplies each partition's offset.
 
     The numbered rows are checkpointed once (reliably, in the session's checkpoint
-    folder) before the offsets are counted: range bounds come from sampling, so two
-    separate evaluations, or a recomputation after a lost executor, could split the
-    rows differently.  ``stable_input=True`` skips that checkpoint when ``df`` is itself
-    read from a checkpoint or files (its partitions and row order never change, so
-    the sampling is repeatable).  Pass only the columns needed to sort and to join back.
+    folder) before the offsets are counted: range bounds come from sampling, so every
+    evaluation may split the rows differently, also of the same stored input.  Pass only
+    the columns needed to sort and to join back.
     ``total_col`` adds the total row count, taken from the same per-partition table
     (no extra pass over the data).
     """
@@ -86,9 +68,8 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
         F.shiftright("_mid", _PART_BITS).alias("_part"),
         (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _PART_BITS), _PART_BITS)).alias("_local"),
     ).drop("_mid")
-    if not stable_input:
-        shared_dir(df.sparkSession)
-        tagged = tagged.checkpoint(eager=True)
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, so the broadcast and the unpartitioned
@@ -102,8 +83,8 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
     return ranked.drop("_part", "_local", "_offset", "_total")
 
 
-def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[Column], out: str = "rank",
-                       stable_input: bool = False) -> DataFrame:
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[Column], out: str = "rank"
+                       ) -> DataFrame:
     """Add ``out`` = position 1, 2, ... of each row inside its group, ordered by
     ``order_by`` (a total order inside the group).
 
@@ -112,10 +93,9 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[
     range-partitioned, each group's first global rank is a partial aggregate, and the
     per-group table joins back (adaptive execution broadcasts it or splits skew).
     Rows whose group key contains a null are ranked like any other group.
-    ``stable_input`` is passed to ``global_rank``.
     """
     keys = [F.col(g) for g in groups]
-    ranked = global_rank(df, [*[k.asc_nulls_last() for k in keys], *order_by], "_g", stable_input=stable_input)
+    ranked = global_rank(df, [*[k.asc_nulls_last() for k in keys], *order_by], "_g")
     renamed = {g: f"_grp{i}" for i, g in enumerate(groups)}
     firsts = ranked.groupBy(*[F.col(g).alias(renamed[g]) for g in groups]).agg(F.min("_g").alias("_g0"))
     cond = None

@@ -67,16 +67,16 @@ def control_device_verification(spark: SparkSession, root: str) -> DataFrame:
 
 def coupon_cap_touched(fact: DataFrame, cap: int = COUPON_CAP) -> DataFrame:
     """Order ids past the ``cap``-th redemption of their coupon on the same device or to
-    the same pincode (null device or pincode forms no group).  ``fact`` is the
-    checkpointed fact table, read through narrow steps only, so its rows come back in
-    the same partitions and order every time and the ranking needs no checkpoint."""
+    the same pincode (null device or pincode forms no group).  Only groups with more than
+    ``cap`` redemptions are ranked."""
     coupon_orders = fact.where(F.col("coupon_id") != "NO_COUPON").select(
         "order_id", "coupon_id", "device_id", "shipping_pincode", "order_ts")
     order = [F.col("order_ts").asc_nulls_last(), F.col("order_id").asc()]
     touched = None
     for key in ("device_id", "shipping_pincode"):
         grouped = coupon_orders.where(F.col(key).isNotNull())
-        ranked = rank_within_groups(grouped, ["coupon_id", key], order, "_n", stable_input=True)
+        above = grouped.groupBy("coupon_id", key).agg(F.count("*").alias("n")).where(F.col("n") > cap)
+        ranked = rank_within_groups(grouped.join(above, ["coupon_id", key], "left_semi"), ["coupon_id", key], order, "_n")
         hit = ranked.where(F.col("_n") > cap).select("order_id")
         touched = hit if touched is None else touched.unionByName(hit)
     return touched.distinct()
@@ -91,12 +91,16 @@ def control_coupon_cap(spark: SparkSession, root: str) -> DataFrame:
 
 def failure_run_orders(payments: DataFrame, run: int = FAILURE_RUN) -> DataFrame:
     """Order ids with ``run`` failed attempts in a row (attempts ordered by time, then
-    id; any other status breaks the run).  Expects clean payments."""
+    id; any other status breaks the run).  Expects clean payments; only orders with that
+    many failures at all are ranked."""
     # Attempts sharing time and id (conflicting copies) are ordered by their remaining
     # columns so that the order, and therefore the result, is total and repeatable.
     order = [F.col("order_id").asc(), F.col("attempt_ts").asc_nulls_last(), F.col("payment_id").asc(),
              F.col("payment_status").asc_nulls_last(), F.col("payment_method").asc_nulls_last(),
              F.col("amount").asc_nulls_last()]
+    enough = (payments.where(F.col("payment_status") == "failed").groupBy("order_id")
+              .agg(F.count("*").alias("n")).where(F.col("n") >= run))
+    payments = payments.join(enough, "order_id", "left_semi")
     all_ranked = global_rank(payments.select("order_id", "attempt_ts", "payment_id", "payment_status",
                                              "payment_method", "amount"), order, "_g")
     failed = all_ranked.where(F.col("payment_status") == "failed")

@@ -3,13 +3,15 @@ hot key holding a large share of the rows, null keys and repeated rows)."""
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoprisk.operators.dedup import distinct_rows, first_per_key
 from shoprisk.operators.rollups import order_item_rollup, payment_rollup
-from shoprisk.operators.stats import global_rank, rank_within_groups, zscore_within_group
+from shoprisk.operators.stats import global_rank, rank_within_groups
 from shoprisk.plans.controls import failure_run_orders
+from shoprisk.plans.workspace import RiskWorkspace
 
 
 def _skewed_rows(n=3000, seed=7):
@@ -76,10 +78,29 @@ def test_payment_rollup_counts_every_failure_and_takes_last_method(spark):
 
 
 def test_zscore_example(spark):
-    df = spark.createDataFrame([(i, float(v), "c") for i, v in enumerate([10, 10, 10, 10, 10, 70])] +
-                               [(9, 5.0, "solo"), (10, 3.0, None)], "id bigint, v double, g string")
-    z = {r.id: r.z for r in zscore_within_group(df, "v", "g", "z").collect()}
+    values = [10, 10, 10, 10, 10, 70]
+    ws = RiskWorkspace(spark, {})
+    ws.orders = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)] + [(9, 5.0), (10, 3.0)],
+                                      "order_id bigint, net_amount double")
+    ws.item_rollup = spark.createDataFrame([(i, "c") for i in range(len(values))] + [(9, "solo")],
+                                           "order_id bigint, top_category string")
+    z = {r.order_id: r.order_value_zscore_by_category for r in ws.category_zscore.collect()}
     assert abs(z[5] - 2.0412414523193148) < 1e-9 and z[9] == 0.0 and z[10] == 0.0
+    ws.release()
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_are_complete_on_many_rows_with_few_scores(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        n = 1_000_000
+        rows = spark.range(n).select("id", F.pmod(F.xxhash64("id"), F.lit(7)).alias("score"))
+        ranked = global_rank(rows, [F.col("score").asc(), F.col("id").asc()], "rank")
+        want = Window.orderBy("score", "id")
+        wrong = ranked.withColumn("want", F.row_number().over(want)).where("rank != want").count()
+        assert ranked.count() == n and wrong == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_failure_runs_against_brute_force(spark):

@@ -4,11 +4,13 @@ without a partition key runs over the one-row-per-range offsets table only."""
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoprisk.operators.scoring import MODEL_V1, band_by_rank
 from shoprisk.plans import controls, kpis, reports, tables
-from shoprisk.plans.workspace import RiskWorkspace
+from shoprisk.plans.controls import coupon_cap_touched
+from shoprisk.plans.workspace import RiskWorkspace, workspace_for
 
 
 def _executed(df) -> str:
@@ -79,3 +81,15 @@ def test_raw_reads_only_needed_columns(spark, data_dir):
     plan = _executed(ws.pincode_reuse.where(F.col("pincode_reuse_count") > 1))
     assert "ReadSchema: struct<order_id:bigint,user_id:bigint" in plan
     ws.release()
+
+
+def test_ranks_and_coupon_cap_equal_plain_windows(spark, data_dir):
+    fact = workspace_for(spark, f"{data_dir}/sf0.1").fact
+    rank = F.row_number().over(Window.orderBy("risk_score_v1", F.col("order_ts").asc_nulls_last(), "order_id"))
+    assert fact.select("risk_rank", rank.alias("want")).where("risk_rank != want").count() == 0
+    by_time = [F.col("order_ts").asc_nulls_last(), F.col("order_id").asc()]
+    past = [F.col(k).isNotNull() & (F.row_number().over(Window.partitionBy("coupon_id", k).orderBy(*by_time)) > 2)
+            for k in ("device_id", "shipping_pincode")]
+    want = fact.where("coupon_id != 'NO_COUPON'").select("order_id", (past[0] | past[1]).alias("hit")).where("hit")
+    got = coupon_cap_touched(fact)
+    assert got.count() == want.count() == got.join(want, "order_id").count()
