@@ -29,6 +29,9 @@ from pyspark.sql.utils import AnalysisException
 from ..sources.schemas import RAW_TABLES
 
 ARRIVAL = "_arrival"
+# A file source ignores files this much older than the newest one seen.  Backfilled files
+# keep their old times, so the limit is a century.
+MAX_FILE_AGE = "36500d"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
@@ -36,7 +39,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     """Stream the raw table ``name`` from ``source`` (default: the files named
     ``<root>/<name>.parquet*``, which covers one file or a folder of that name)."""
     spec = RAW_TABLES[name]
-    reader = spark.readStream.schema(spec.schema)
+    reader = spark.readStream.schema(spec.schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(source or f"{root.rstrip('/')}/{name}.parquet*")

@@ -122,3 +122,15 @@ def test_results_read_through_snapshots(spark, data_dir, scratch):
     S.run_stream_device_reuse(spark, root, work, source=src, max_files_per_trigger=1)
     got = current_rows(spark, work, "changes", ["device_id"], S.DEVICE_REUSE_SCHEMA, snapshot_every=100)
     assert_same_rows(got, duck_connection(root), reference_sql("stream_device_reuse"))
+
+
+@pytest.mark.parametrize("name,table,run", CASES)
+def test_a_backfilled_old_file_is_not_skipped(spark, data_dir, scratch, name, table, run):
+    root = f"{data_dir}/odd"
+    src = split_table(root, table, f"{scratch}/in", parts=2, start=1)
+    run(spark, root, f"{scratch}/work", source=src)
+    split_table(root, table, src, parts=2, stop=1)
+    old = time.time() - 10 * 86_400
+    os.utime(f"{src}/part-00000.parquet", (old, old))
+    got = run(spark, root, f"{scratch}/work", source=src)
+    assert_same_rows(got, duck_connection(root), reference_sql(name))
