@@ -71,10 +71,10 @@ def late_night(ts: str | Column) -> Column:
 
 def normalised_text(c: str | Column) -> Column:
     """Lower case with surrounding white space removed."""
-    return F.trim(F.lower(col(c)))
+    return F.regexp_replace(F.lower(col(c)), r"\A\s+|\s+\z", "")
 
 
-CARRIER_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+CARRIER_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_carrier_ts(text: str | Column) -> Column:

@@ -124,7 +124,7 @@ def order_rule_flags(orders: DataFrame, users: DataFrame, coupons: DataFrame) ->
         "net_mismatch": F.coalesce(F.col("net_amount") != F.col("gross_amount") - discount, F.lit(True)),
         "discount_above_gross": F.coalesce(F.col("discount_amount") > F.col("gross_amount"), F.lit(False)),
         "unknown_user": F.col("_known_user").isNull(),
-        "bad_pincode": ~F.coalesce(F.col("shipping_pincode").rlike("^[0-9]{6}$"), F.lit(False)),
+        "bad_pincode": ~F.coalesce(F.col("shipping_pincode").rlike(r"\A[0-9]{6}\z"), F.lit(False)),
         "unknown_coupon": F.col("coupon_id").isNotNull() & F.col("_known_coupon").isNull(),
         "conflicting_versions": F.col("_versions") > 1,
     }
