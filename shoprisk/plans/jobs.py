@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.cleaning import unparsed_shipment_times
 from ..session import shared_dir
+from ..sources.readers import input_signature
 from ..sources.sinks import latest_input_signature, publish_tables, read_published
 from . import reports
 from .tables import flag_frequencies_of, investigation_queue_of, user_risk_weekly_of
@@ -45,6 +46,7 @@ def run_order_risk_etl(spark: SparkSession, root: str, out_root: str | None = No
     """Build and publish the three output tables (Parquet, or headed CSV for desktop
     dashboards); returns (output_table, n_rows)."""
     out_root = out_root or default_output_root(spark, root)
+    signature = input_signature(spark, root)  # before reading: a change meanwhile makes the run outdated
     ws = workspace_for(spark, root)
     inputs = {r.item: r.n for r in input_report(ws.raw).collect()}
     log.info("order_risk_etl inputs %s", inputs)
@@ -54,7 +56,7 @@ def run_order_risk_etl(spark: SparkSession, root: str, out_root: str | None = No
         "investigation_queue": investigation_queue_of(fact),
         "fact_user_risk_weekly": user_risk_weekly_of(fact),
     }
-    commit = publish_tables(spark, outputs, out_root, fmt=fmt, input_signature=input_signature(ws.raw, inputs))
+    commit = publish_tables(spark, outputs, out_root, fmt=fmt, input_signature=signature)
     log.info("order_risk_etl outputs %s", {r.output_table: r.n_rows for r in commit.collect()})
     return commit.select("output_table", "n_rows")
 
@@ -71,14 +73,6 @@ def input_report(raw: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def input_signature(raw: dict[str, DataFrame], counts: dict[str, int] | None = None) -> str:
-    """Identifies a set of raw inputs: every input file's path plus each table's row
-    count (both cheap: a file listing and Parquet footers)."""
-    counts = counts if counts is not None else {r.item: r.n for r in input_report(raw).collect()}
-    parts = [f"{name}:{counts.get(name)}:{','.join(sorted(df.inputFiles()))}" for name, df in sorted(raw.items())]
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()
-
-
 def order_risk_etl(spark: SparkSession, root: str) -> DataFrame:
     """The whole batch job over a folder of raw tables, published under the shared folder."""
     return run_order_risk_etl(spark, root)
@@ -121,9 +115,8 @@ def run_notebook_reports(spark: SparkSession, fact: DataFrame) -> DataFrame:
 def notebook_reports(spark: SparkSession, root: str) -> DataFrame:
     """The whole analysis job: reload the published fact table and produce every report
     from it.  The batch build is published first unless the newest published run was
-    built from exactly these inputs (same files, same row counts)."""
+    built from exactly these inputs (files of the same path, size and time)."""
     out_root = default_output_root(spark, root)
-    ws = workspace_for(spark, root)
-    if latest_input_signature(spark, out_root) != input_signature(ws.raw):
+    if latest_input_signature(spark, out_root) != input_signature(spark, root):
         run_order_risk_etl(spark, root, out_root)
     return run_notebook_reports(spark, read_published(spark, out_root, "fact_orders_enriched"))

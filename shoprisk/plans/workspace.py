@@ -33,7 +33,7 @@ from ..operators.scoring import (MODEL_V1, MODEL_V2, band_by_quantile, band_by_r
                                  recommended_action)
 from ..operators.stats import exact_percentiles, join_small
 from ..session import ensure_job_conf, session_key, shared_dir
-from ..sources.readers import read_raw_tables
+from ..sources.readers import input_signature, read_raw_tables
 
 # Signal thresholds (strictly greater than, except account age which is at most).
 NEW_USER_MAX_AGE_DAYS = 7
@@ -282,10 +282,7 @@ class RiskWorkspace:
     def fact(self) -> DataFrame:
         """The order-level fact table: attributes, signals, both models and explanations."""
         v2 = self.risk_v2.withColumn("risk_score_v1", MODEL_V1.score())
-        # The signals are read back from their checkpoint, so the rank's sampling is
-        # repeatable and needs no second checkpoint.
-        ranked = band_by_rank(v2, "risk_score_v1", rank_col="risk_rank", band_col="risk_band_v1",
-                              stable_input=True)
+        ranked = band_by_rank(v2, "risk_score_v1", rank_col="risk_rank", band_col="risk_band_v1")
         evidence = F.concat(
             F.lit("discount_pct="), decimal_text("coupon_discount_pct"),
             F.lit("; payment_failures="),
@@ -330,27 +327,29 @@ FACT_COLUMNS = [
 ]
 
 _LOCK = threading.Lock()
-_WORKSPACES: dict[tuple[str, str], RiskWorkspace] = {}
+_WORKSPACES: dict[tuple[str, str], tuple[str, RiskWorkspace]] = {}
 
 
 def workspace_for(spark: SparkSession, root: str) -> RiskWorkspace:
     """The shared workspace for a folder of raw tables in this session.
 
     Reports over the same folder then reuse one persisted fact table instead of
-    rebuilding it per report.
+    rebuilding it per report, until a file of the raw tables changes.
     """
-    key = (session_key(spark), root.rstrip("/"))
+    key, state = (session_key(spark), root.rstrip("/")), input_signature(spark, root)
     with _LOCK:
-        ws = _WORKSPACES.get(key)
-        if ws is None or ws.spark is not spark:
+        known, ws = _WORKSPACES.get(key, (None, None))
+        if known != state or ws.spark is not spark:
+            if ws is not None:
+                ws.release()
             ws = RiskWorkspace.from_path(spark, root)
-            _WORKSPACES[key] = ws
+            _WORKSPACES[key] = state, ws
         return ws
 
 
 def forget_workspaces() -> None:
-    """Unpersist and drop every shared workspace (for example after the raw data changed)."""
+    """Unpersist and drop every shared workspace."""
     with _LOCK:
-        for ws in _WORKSPACES.values():
+        for _, ws in _WORKSPACES.values():
             ws.release()
         _WORKSPACES.clear()

@@ -97,6 +97,25 @@ def read_json_table(spark: SparkSession, path: str, spec: TableSpec, multi_line:
     return _conform(raw, spec)
 
 
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """(path, length, modificationTime) of every file that a table is stored in; only the
+    listing is read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            .select("path", "length", "modificationTime"))
+
+
+def input_signature(spark: SparkSession, root: str, formats: dict[str, str] | None = None) -> str:
+    """Identifies the state of the raw tables in a folder: path, size and time of all their
+    files, combined in Spark.  Rewriting a table in place changes it."""
+    parts = None
+    for name in RAW_TABLES:
+        files = stored_files(spark, table_path(root, name, (formats or {}).get(name, "parquet")))
+        parts = files if parts is None else parts.union(files)
+    found = parts.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")),
+                      F.sum(F.xxhash64("length", "modificationTime", "path").cast("decimal(38,0)"))).first()
+    return "-".join(map(str, found))
+
+
 # Tables whose cleaning keeps the first row per key in file order.
 FIRST_IN_FILE_ORDER = ("users", "sessions", "shop_orders", "coupons", "products")
 

@@ -3,6 +3,7 @@ properties of the main queries."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +157,26 @@ def test_reports_job_reuses_a_build_of_the_same_inputs(spark, data_dir):
     assert latest_run(spark, jobs.default_output_root(spark, root)) == first
 
 
+def test_jobs_see_a_table_rewritten_in_place(spark, data_dir, scratch):
+    import shutil
+    root = shutil.copytree(f"{data_dir}/sf0.001", f"{scratch}/raw")
+    path = f"{root}/shop_orders.parquet"
+
+    def pincodes():
+        reports = jobs.notebook_reports(spark, root).where("report = 'loss_by_city_tier'").collect()
+        fact = jobs.read_published(spark, jobs.default_output_root(spark, root), "fact_orders_enriched")
+        return {r[0] for r in fact.select("shipping_pincode").distinct().collect()}, reports
+
+    before, tiers = pincodes()
+    table = pq.read_table(path)
+    changed = pa.array(["999999"] * table.num_rows)
+    pq.write_table(table.set_column(table.column_names.index("shipping_pincode"), "shipping_pincode", changed), path)
+    after, new_tiers = pincodes()
+    assert len(before) > 1 and after == {"999999"} and tiers != new_tiers
+    jobs.order_risk_etl(spark, root).collect()
+    assert pincodes()[0] == {"999999"}
+
+
 def test_csv_first_row_in_file_order(spark, scratch):
     from shoprisk.operators.cleaning import clean_users
     from shoprisk.sources.schemas import USERS
