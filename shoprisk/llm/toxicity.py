@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from .batches import limit_batches
 
 TERMS = 1 << 18
 FACTORS = 4
-MAX_TRAINING_DOCS = 20_000
+MAX_TRAINING_DOCS = 8_000
 # A term gets a weight if this many documents of the sample hold it, and if the number of
 # toxic ones among them is this many standard deviations off what chance would give.
 MIN_DOCS = 5
@@ -152,9 +153,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCS) ->
 
     # The chosen ids are at most ``most`` up to the hash's noise, so they fit a broadcast.
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .mapInPandas(hashed, "doc_id long, toxic double, terms array<int>").toPandas()
-            .sort_values("doc_id", kind="stable"))  # the same model whatever the partitions
-    return fit([np.asarray(t, np.int32) for t in rows["terms"]], rows["toxic"].to_numpy(float))
+            .mapInPandas(hashed, "doc_id long, toxic double, terms array<int>").toArrow()
+            .sort_by("doc_id"))  # the same model whatever the partitions
+    ends = np.cumsum(pc.list_value_length(rows["terms"]).to_numpy())
+    texts = np.split(pc.list_flatten(rows["terms"]).to_numpy(), ends[:-1]) if len(ends) else []
+    return fit(texts, rows["toxic"].to_numpy())
 
 
 def toxicity_score(model: FactorizationMachine, text: str = "text") -> Column:
