@@ -25,7 +25,7 @@ WEIGHTS = (3, 1, 2)  # of the sources in code-point order, over and over
 SHARE = 1.5  # words of the mix as a multiple of the corpus
 MOST = 2.0  # times that a source's words are taken at most
 BLOCK = 512
-_GROUP_DOCS = 50_000
+_GROUP_DOCS = 20_000
 _SLOT_CHUNK = 65_536
 _ROUNDS = 20
 
@@ -130,7 +130,8 @@ def mix_plan(sizes: DataFrame, shards: int = 64, seed: int = 1) -> tuple[DataFra
         F.explode(F.sequence((F.col("begin") / BLOCK).cast("long"), ((end - 1) / BLOCK).cast("long"))).alias("block"))
     head = F.col("block") * BLOCK
     first = F.greatest(F.col("begin"), head)
-    taken = (pieces.join(_slots(targets, shards, seed), ["source_no", "block"])
+    # The slots come from a handful of rows, which hides from the planner how many they are.
+    taken = (pieces.join(_slots(targets, shards, seed).hint("merge"), ["source_no", "block"])
              .select("doc_id", "pass", "shard", (first - F.col("begin")).alias("first"),
                      (F.least(F.col("end"), head + F.col("length")) - first).alias("words")).where("words > 0"))
     return taken, placed.join(targets, "source_no").select("doc_id", "size", "source_size", "target")
