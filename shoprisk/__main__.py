@@ -18,7 +18,7 @@ import sys
 QUERY_MODULES = (
     "shoprisk.plans.tables", "shoprisk.plans.reports", "shoprisk.plans.kpis", "shoprisk.plans.controls",
     "shoprisk.plans.quality", "shoprisk.plans.coupons", "shoprisk.plans.rings", "shoprisk.plans.approx",
-    "shoprisk.plans.learned", "shoprisk.plans.jobs", "shoprisk.streaming.jobs",
+    "shoprisk.plans.learned", "shoprisk.plans.monitoring", "shoprisk.plans.jobs", "shoprisk.streaming.jobs",
 )
 
 
@@ -53,6 +53,8 @@ def main(argv: list[str] | None = None) -> int:
     etl.add_argument("--input", required=True, help="folder with <table>.parquet raw tables")
     etl.add_argument("--output", required=True, help="folder for the published tables")
     etl.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    etl.add_argument("--input-format", action="append", default=[], metavar="TABLE=FORMAT",
+                     help="a raw table stored as <table>.csv, .json or .jsonl, such as products=json; repeatable")
     q = sub.add_parser("query", help="run one query and write its result")
     q.add_argument("name")
     q.add_argument("--input", required=True)
@@ -72,7 +74,8 @@ def main(argv: list[str] | None = None) -> int:
     ensure_job_conf(spark)
     if args.command == "etl":
         from .plans.jobs import run_order_risk_etl
-        run_order_risk_etl(spark, args.input, args.output, fmt=args.format).show(truncate=False)
+        formats = dict(item.split("=", 1) for item in args.input_format)
+        run_order_risk_etl(spark, args.input, args.output, fmt=args.format, formats=formats).show(truncate=False)
     else:
         df = find_query(args.name)(spark, args.input)
         if args.explain:

@@ -14,16 +14,14 @@ pattern, segment and impact report from it.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import unparsed_shipment_times
-from ..session import shared_dir
 from ..sources.readers import input_signature
-from ..sources.sinks import latest_input_signature, publish_tables, read_published
+from ..sources.sinks import job_output_root, latest_input_signature, publish_tables, read_published
 from . import reports
 from .tables import flag_frequencies_of, investigation_queue_of, user_risk_weekly_of
 from .workspace import workspace_for
@@ -36,18 +34,18 @@ OUTPUT_LAYOUT = "2"
 
 
 def default_output_root(spark: SparkSession, root: str) -> str:
-    """Outputs for a given input folder, under the cluster's shared folder."""
-    tag = hashlib.sha1(f"{root.rstrip('/')}|{OUTPUT_LAYOUT}".encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/order_risk_etl/{tag}"
+    """Where the batch job publishes for a given input folder, under the cluster's shared folder."""
+    return job_output_root(spark, "order_risk_etl", f"{root.rstrip('/')}|{OUTPUT_LAYOUT}")
 
 
 def run_order_risk_etl(spark: SparkSession, root: str, out_root: str | None = None,
-                       fmt: str = "parquet") -> DataFrame:
+                       fmt: str = "parquet", formats: dict[str, str] | None = None) -> DataFrame:
     """Build and publish the three output tables (Parquet, or headed CSV for desktop
-    dashboards); returns (output_table, n_rows)."""
+    dashboards); returns (output_table, n_rows).  ``formats`` names the inputs that are
+    delivered as ``csv``, ``json`` or ``jsonl``."""
     out_root = out_root or default_output_root(spark, root)
-    signature = input_signature(spark, root)  # before reading: a change meanwhile makes the run outdated
-    ws = workspace_for(spark, root)
+    signature = input_signature(spark, root, formats)  # before reading: a change meanwhile makes the run outdated
+    ws = workspace_for(spark, root, formats)
     inputs = {r.item: r.n for r in input_report(ws.raw).collect()}
     log.info("order_risk_etl inputs %s", inputs)
     fact = ws.fact

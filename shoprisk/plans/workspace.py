@@ -59,8 +59,8 @@ class RiskWorkspace:
         ensure_job_conf(spark)
 
     @classmethod
-    def from_path(cls, spark: SparkSession, root: str) -> RiskWorkspace:
-        return cls(spark, read_raw_tables(spark, root))
+    def from_path(cls, spark: SparkSession, root: str, formats: dict[str, str] | None = None) -> RiskWorkspace:
+        return cls(spark, read_raw_tables(spark, root, formats))
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise a stage once and cut its lineage.
@@ -330,19 +330,19 @@ _LOCK = threading.Lock()
 _WORKSPACES: dict[tuple[str, str], tuple[str, RiskWorkspace]] = {}
 
 
-def workspace_for(spark: SparkSession, root: str) -> RiskWorkspace:
+def workspace_for(spark: SparkSession, root: str, formats: dict[str, str] | None = None) -> RiskWorkspace:
     """The shared workspace for a folder of raw tables in this session.
 
     Reports over the same folder then reuse one persisted fact table instead of
     rebuilding it per report, until a file of the raw tables changes.
     """
-    key, state = (session_key(spark), root.rstrip("/")), input_signature(spark, root)
+    key, state = (session_key(spark), root.rstrip("/")), input_signature(spark, root, formats)
     with _LOCK:
         known, ws = _WORKSPACES.get(key, (None, None))
         if known != state or ws.spark is not spark:
             if ws is not None:
                 ws.release()
-            ws = RiskWorkspace.from_path(spark, root)
+            ws = RiskWorkspace.from_path(spark, root, formats)
             _WORKSPACES[key] = state, ws
         return ws
 

@@ -5,14 +5,16 @@ required column raises ``MissingColumnError`` before any data is read, a missing
 optional column is added as a typed null, and unknown extra columns are dropped.
 
 Some cleaning rules keep "the first row in file order".  Spark has no row order, so a
-reader can attach an explicit file position (``_pos``): the file's modification time
-and path (the order files arrived in, as a file stream takes them) and the row's index
-inside the file.  It is captured at the scan, before any shuffle, so it survives every
+reader can attach an explicit file position (``_pos``): the file's path and the row's index
+inside the file.  Copying a table or writing its parts in parallel does not change it, as
+file times would.  It is captured at the scan, before any shuffle, so it survives every
 later repartitioning and is recomputed identically after a lost task.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,51 +52,61 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
+def _position(*inside: Column) -> Column:
+    return F.struct(F.col("_metadata.file_path").alias("file"), *inside).alias(POSITION)
+
+
+def _named(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give columns delivered under another name their declared one."""
+    for name, other in spec.other_names:
+        if name not in df.columns and other in df.columns:
+            df = df.withColumnRenamed(other, name)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str, with_position: bool = False,
                spec: TableSpec | None = None) -> DataFrame:
     """Read one raw Parquet table ``<root>/<name>.parquet`` with its declared schema."""
     spec = spec or RAW_TABLES[name]
     path = table_path(root, name)
-    stored = spark.read.parquet(path)
+    stored = _named(spark.read.parquet(path), spec)
     _check_columns(spec, stored.columns, path)
-    extra = []
-    if with_position:
-        extra.append(F.struct(F.col("_metadata.file_modification_time").alias("mtime"),
-                              F.col("_metadata.file_path").alias("file"),
-                              F.col("_metadata.row_index").alias("row")).alias(POSITION))
-    return _conform(stored, spec, extra)
+    return _conform(stored, spec, [_position(F.col("_metadata.row_index").alias("row"))] if with_position else [])
+
 
+# Stands for a quoted empty text while a CSV file is read, to tell it from a missing one.
+_EMPTY = "\ue000"
 
-def read_csv_table(spark: SparkSession, path: str, spec: TableSpec, null_tokens: tuple[str, ...] = ("",),
-                   with_position: bool = False) -> DataFrame:
+
+def read_csv_table(spark: SparkSession, path: str, spec: TableSpec, null_tokens: tuple[str, ...] = (),
+                   with_position: bool = False, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV file or folder; columns bind by header name, not position.
 
     Every field is read as text and converted with ``try_cast``, so a malformed value
-    becomes null instead of failing the job.  ``null_tokens`` lists the texts that
-    mean "missing" (for example ``("", "NA", "null")``).
+    becomes null instead of failing the job.  A field with nothing in it is null, a quoted
+    empty one is empty text; ``null_tokens`` lists other texts that mean "missing".  A quoted
+    field may hold line breaks; where none does, ``multi_line=False`` lets Spark split large
+    files.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("escape", '"').option("multiLine", False).csv(path))
+    raw = _named(spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+                 .option("emptyValue", _EMPTY).option("multiLine", multi_line).csv(path), spec)
     _check_columns(spec, raw.columns, path)
-    tokens = list(null_tokens)
-    normalised = raw.select(*[
-        F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
-        for c in raw.columns
-    ], *([F.struct(F.col("_metadata.file_modification_time").alias("mtime"),
-                   F.col("_metadata.file_path").alias("file"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("row")).alias(POSITION)]
-         if with_position else []))
-    extra = [F.col(POSITION)] if with_position else []
-    return _conform(normalised, spec, extra)
-
-
-def read_json_table(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:
-    """Read JSON with a declared schema: one document holding an array of records
-    (``multi_line=True``) or JSON Lines for large inputs (``multi_line=False``)."""
-    raw = spark.read.option("multiLine", multi_line).json(path)
+    fields = [F.when(~F.col(f"`{c}`").isin([*null_tokens, _EMPTY]), F.col(f"`{c}`"))
+              .when(F.col(f"`{c}`") == _EMPTY, "").alias(c) for c in raw.columns]
+    extra = [_position(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))]
+    return _conform(raw.select(*fields, *(extra if with_position else [])), spec, [F.col(POSITION)] if with_position else [])
+
+
+def read_json_table(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True,
+                    with_position: bool = False) -> DataFrame:
+    """Read JSON: one document holding an array of records (``multi_line=True``) or JSON Lines
+    for large inputs (``multi_line=False``).  Numbers are read as they are written and then
+    converted to the declared types."""
+    reader = spark.read.option("multiLine", multi_line).option("primitivesAsString", True)
+    raw = _named(reader.json(path), spec)
     _check_columns(spec, raw.columns, path)
-    return _conform(raw, spec)
+    extra = [_position(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))]
+    return _conform(raw, spec, extra if with_position else [])
 
 
 def stored_files(spark: SparkSession, path: str) -> DataFrame:
@@ -120,7 +132,17 @@ def input_signature(spark: SparkSession, root: str, formats: dict[str, str] | No
 FIRST_IN_FILE_ORDER = ("users", "sessions", "shop_orders", "coupons", "products")
 
 
-def read_raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def read_raw_tables(spark: SparkSession, root: str, formats: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """All nine raw tables, keyed by name; the file position is attached only to the
-    tables whose cleaning needs it."""
-    return {name: read_table(spark, root, name, with_position=name in FIRST_IN_FILE_ORDER) for name in RAW_TABLES}
+    tables whose cleaning needs it.  ``formats`` names the tables that are stored as ``csv``,
+    ``json`` (one document) or ``jsonl`` (a record per line), as ``<root>/<table>.<format>``,
+    instead of Parquet."""
+    readers = {"csv": read_csv_table, "json": read_json_table, "jsonl": partial(read_json_table, multi_line=False)}
+    tables = {}
+    for name, spec in RAW_TABLES.items():
+        fmt, positioned = (formats or {}).get(name, "parquet"), name in FIRST_IN_FILE_ORDER
+        if fmt == "parquet":
+            tables[name] = read_table(spark, root, name, with_position=positioned)
+        else:
+            tables[name] = readers[fmt](spark, table_path(root, name, fmt), spec, with_position=positioned)
+    return tables

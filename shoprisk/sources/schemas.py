@@ -21,6 +21,8 @@ class TableSpec:
     schema: T.StructType
     optional: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    # Other names that a delivery may use for a column, taken where the column itself is absent.
+    other_names: tuple[tuple[str, str], ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -49,7 +51,7 @@ SHOP_ORDERS = TableSpec("shop_orders", _struct(
     ("order_id", T.LongType()), ("user_id", T.LongType()), ("session_id", T.LongType()),
     ("order_ts", TS), ("coupon_id", T.StringType()), ("gross_amount", MONEY),
     ("discount_amount", MONEY), ("net_amount", MONEY), ("shipping_pincode", T.StringType()),
-), optional=("discount_amount", "net_amount"), key=("order_id",))
+), optional=("discount_amount", "net_amount"), key=("order_id",), other_names=(("gross_amount", "order_amount"),))
 
 ORDER_ITEMS = TableSpec("order_items", _struct(
     ("order_id", T.LongType()), ("line_no", T.IntegerType()), ("product_id", T.LongType()),

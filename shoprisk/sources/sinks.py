@@ -10,14 +10,29 @@ Older versions are kept; removing them is left to the storage's retention policy
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 COMMITS = "_commits"
 
 
+def job_output_root(spark: SparkSession, job: str, inputs: str) -> str:
+    """Where a job publishes what it makes of given inputs, under the cluster's shared folder."""
+    return f"{shared_dir(spark)}/{job}/{hashlib.sha1(inputs.encode()).hexdigest()[:12]}"
+
+
+def publish_one(spark: SparkSession, name: str, root: str, table: DataFrame) -> DataFrame:
+    """Publish the table that a query over the folder ``root`` gives, and read it back."""
+    out_root = job_output_root(spark, name, root.rstrip("/"))
+    publish_tables(spark, {name: table}, out_root)
+    return read_published(spark, out_root, name)
+
+
 def new_run_id() -> str:
     """Sortable by time, unique across concurrent runs."""
     return dt.datetime.now(dt.UTC).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
