@@ -208,3 +208,57 @@ def experiment_readout(spark: SparkSession, root: str) -> DataFrame:
         one = experiment_readout_of(ws.fact, assignment, touched_orders(ws, control), control, min_red, max_drop)
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def observed_readout_of(fact: DataFrame, sessions: DataFrame, payments: DataFrame, arms: DataFrame) -> DataFrame:
+    """What trials of the five controls showed, one row per control, from outcomes as they happened.
+
+    ``arms`` maps each account (``user_id``) to ``treatment`` or ``control``.  ``reduction`` is how much
+    lower the control's own metric is among treated accounts, ``guardrail_drop`` how much their
+    conversion or revenue fell.  Without a figure for either there is no verdict.
+    """
+    arms = arms.select("user_id", "arm").distinct()
+    accounts = arms.groupBy("arm").agg(F.count("*").alias("accounts"))
+    failed = failure_run_orders(payments).withColumn("in_run", F.lit(True))
+    orders = with_outcomes(fact).join(arms, "user_id").join(failed, "order_id", "left")
+    cod = (F.col("cod_flag") == 1) & (F.col("net_amount") > F.lit(COD_OTP_MIN_AMOUNT))
+
+    def total(column: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.col(column)).otherwise(0)).cast("double")
+
+    sums = orders.groupBy("arm").agg(
+        total("order_loss", F.col("risk_band") == "High").alias("held_loss"),
+        safe_ratio(F.count_if(cod & (F.col("rto_flag") == 1)), F.count_if(cod)).alias("cod_returns"),
+        total("refund_amount", F.col("coupon_id") != "NO_COUPON").alias("coupon_refunds"),
+        F.count_if(F.col("in_run")).cast("double").alias("failure_runs"),
+        total("order_loss", F.col("device_reuse_flag") == 1).alias("device_loss"),
+        total("gross_amount", F.lit(True)).alias("revenue"))
+    bought = fact.where(F.col("session_id").isNotNull()).select("session_id", F.lit(True).alias("bought")).distinct()
+    visits = (sessions.select("session_id", "user_id").join(arms, "user_id").join(bought, "session_id", "left")
+              .groupBy("arm").agg(safe_ratio(F.count("bought"), F.count("*")).alias("conversion")))
+    found = accounts.join(sums, "arm", "left").join(visits, "arm", "left")
+    per_account = {c: F.coalesce(c, F.lit(0.0)) / F.col("accounts")
+                   for c in ("held_loss", "coupon_refunds", "failure_runs", "device_loss", "revenue")}
+    measures = found.withColumns(per_account)
+    metrics = {"manual_hold": ("held_loss", "conversion"), "cod_otp": ("cod_returns", "revenue"),
+               "coupon_cap": ("coupon_refunds", "revenue"), "failure_block": ("failure_runs", "conversion"),
+               "device_verification": ("device_loss", "conversion")}
+    rows = [F.struct(F.lit(name).alias("control_name"), F.col(metric).alias("metric"), F.col(guard).alias("guardrail"),
+                     F.lit(EXPERIMENT_THRESHOLDS[name][0]).alias("least"),
+                     F.lit(EXPERIMENT_THRESHOLDS[name][1]).cast("double").alias("most"))
+            for name, (metric, guard) in metrics.items()]
+    sides = measures.select("arm", "accounts", F.explode(F.array(*rows)).alias("c")).select("arm", "accounts", "c.*")
+
+    def side(arm: str, column: str) -> Column:
+        return F.max(F.when(F.col("arm") == arm, F.col(column)))
+
+    both = sides.groupBy("control_name", "least", "most").agg(
+        *[F.coalesce(side(arm, "accounts"), F.lit(0)).alias(f"{arm}_accounts") for arm in ("treatment", "control")],
+        *[side(arm, c).alias(f"{arm}_{c}") for c in ("metric", "guardrail") for arm in ("treatment", "control")])
+    drop = {out: 1 - safe_ratio(F.col(f"treatment_{c}"), F.col(f"control_{c}"))
+            for out, c in (("reduction", "metric"), ("guardrail_drop", "guardrail"))}
+    holds = (F.col("reduction") >= F.col("least")) & (F.col("most").isNull() | (F.col("guardrail_drop") <= F.col("most")))
+    verdict = F.when(F.col("reduction").isNull() | F.col("guardrail_drop").isNull(), "no data").when(holds, "pass").otherwise("fail")
+    return both.withColumns(drop).select(
+        "control_name", "treatment_accounts", "control_accounts", "treatment_metric", "control_metric", "reduction",
+        "treatment_guardrail", "control_guardrail", "guardrail_drop", verdict.alias("verdict"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.readers import read_table
 from ..sources.schemas import RAW_TABLES
+from ..sources.sinks import job_output_root, publish_tables, read_published
 
 
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -149,17 +150,18 @@ def split_orders(orders: DataFrame, users: DataFrame, coupons: DataFrame) -> tup
     return passed, q
 
 
-def validate_orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Orders set aside because a stored row breaks a basic rule."""
-    return orders_quarantine_of(_raw(spark, root, "shop_orders"), _raw(spark, root, "users"),
-                                _raw(spark, root, "coupons"))
-
-
 def run_order_validation(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Check raw orders and publish, together, the rows that pass (unchanged) and the
     quarantine report; returns the commit records (output_table, n_rows)."""
-    from ..sources.sinks import publish_tables
     orders = _raw(spark, root, "shop_orders")
     passed, quarantine = split_orders(orders, _raw(spark, root, "users"), _raw(spark, root, "coupons"))
     commit = publish_tables(spark, {"orders_passed": passed, "orders_quarantine": quarantine}, out_root)
     return commit.select("output_table", "n_rows")
+
+
+def validate_orders_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Orders set aside because a stored row breaks a basic rule.  They and the orders that
+    pass are published as two tables; this is the first one."""
+    out_root = job_output_root(spark, "order_validation", root.rstrip("/"))
+    run_order_validation(spark, root, out_root)
+    return read_published(spark, out_root, "orders_quarantine")

@@ -7,13 +7,19 @@ tables builds each stage once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.cleaning import unparsed_shipment_times
 from ..operators.scoring import SIGNALS
 from ..sources.schemas import SHOP_ORDERS
+from ..sources.sinks import publish_one
 from .workspace import FACT_COLUMNS, workspace_for
 
+log = logging.getLogger(__name__)
+
 
 def clean_orders(spark: SparkSession, root: str) -> DataFrame:
     """One row per order: first stored row, coupon/discount defaults, net recomputed."""
@@ -42,7 +48,9 @@ def clean_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_shipments(spark: SparkSession, root: str) -> DataFrame:
     """Shipments without exact copies; status and city lower-cased, carrier time parsed."""
-    return workspace_for(spark, root).shipments
+    ws = workspace_for(spark, root)
+    log.info("clean_shipments times %s", unparsed_shipment_times(ws.raw["shipments"]).first().asDict())
+    return ws.shipments
 
 
 def clean_refunds(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +132,9 @@ def investigation_queue_of(fact: DataFrame) -> DataFrame:
 
 
 def investigation_queue(spark: SparkSession, root: str) -> DataFrame:
-    """Ranked review queue: score, band, reasons, action and evidence per order."""
-    return investigation_queue_of(workspace_for(spark, root).fact)
+    """Ranked review queue, published as a table: score, band, reasons, action and evidence per order."""
+    stored = publish_one(spark, "investigation_queue", root, investigation_queue_of(workspace_for(spark, root).fact))
+    return stored.orderBy(F.desc("risk_score"), F.asc("order_id"))
 
 
 def fact_orders_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -153,8 +162,8 @@ def user_risk_weekly_of(fact: DataFrame) -> DataFrame:
 
 
 def fact_user_risk_weekly(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly per-account risk summary on the first model."""
-    return user_risk_weekly_of(workspace_for(spark, root).fact)
+    """Weekly per-account risk summary on the first model, published as a table."""
+    return publish_one(spark, "fact_user_risk_weekly", root, user_risk_weekly_of(workspace_for(spark, root).fact))
 
 
 def order_grain_check(spark: SparkSession, root: str) -> DataFrame:
