@@ -1,9 +1,9 @@
 """Sketch-based versions of counts and cut-offs for very large inputs.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1% relative
-  standard deviation; where an exact answer is required for small counts (the reuse
-  flag fires above three accounts), groups whose estimate is small are recounted
-  exactly, which only touches small groups;
+* distinct counts per group use HyperLogLog sketches that list their values while these are
+  few: small groups (the reuse flag fires above three accounts) are counted exactly and take
+  a few bytes, large ones have a relative standard deviation of 1.6%;
+* distinct counts over few groups use ``approx_count_distinct`` with one of 1%;
 * percentiles use the Greenwald-Khanna sketch (``percentile_approx``) with a rank
   error of at most 1/accuracy.
 """
@@ -18,21 +18,15 @@ from ..operators.scoring import MODEL_V2
 from .workspace import QTY_OUTLIER_PERCENTILE, workspace_for
 
 HLL_RSD = 0.01
-EXACT_BELOW = 12  # estimates at or below this are replaced by the exact count
+SKETCH_SIZE = 12  # log2 of the number of registers of a full sketch
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str,
-                              exact_below: int = EXACT_BELOW, rsd: float = HLL_RSD) -> DataFrame:
-    """Estimated distinct non-null ``value`` per non-null ``group``; groups whose estimate
-    is at most ``exact_below`` get their exact count instead."""
-    rows = df.where(F.col(group).isNotNull())
-    est = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") <= exact_below).select(group)
-    exact = (rows.join(small, group, "left_semi").groupBy(group)
-             .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, group, "left")
-            .select(group, F.coalesce("_exact", "_est").cast("long").alias(out)))
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, out: str, size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct non-null ``value`` per non-null ``group``, in one aggregation."""
+    sketch = F.hll_sketch_agg(value, F.lit(size))
+    estimate = F.round(F.hll_sketch_estimate(sketch)).cast("long")
+    return df.where(F.col(group).isNotNull()).groupBy(group).agg(F.coalesce(estimate, F.lit(0)).alias(out))
 
 
 def approx_device_reuse(spark: SparkSession, root: str) -> DataFrame:

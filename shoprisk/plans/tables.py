@@ -120,7 +120,7 @@ def order_risk_v1(spark: SparkSession, root: str) -> DataFrame:
 
 def order_risk_v2(spark: SparkSession, root: str) -> DataFrame:
     """Second model: score, percentile band and top drivers per order."""
-    return workspace_for(spark, root).fact.select("order_id", "risk_score", "risk_band", "top_3_drivers")
+    return workspace_for(spark, root).risk_v2.select("order_id", "risk_score", "risk_band", "top_3_drivers")
 
 
 def investigation_queue_of(fact: DataFrame) -> DataFrame:

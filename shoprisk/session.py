@@ -45,8 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  When
-    neither is set the session's warehouse folder is used, which on a cluster points at
-    shared storage as well.
+    neither is set a local session uses its warehouse folder; on a cluster that would be a
+    folder of one machine unless the warehouse is shared storage, so a local path is refused.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -57,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
         path = path or sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir") + "/_shoprisk_checkpoints"
+        if sc is not None and not sc.master.startswith("local") and path.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")

@@ -147,9 +147,8 @@ def run_stream_payment_failure_alerts(spark: SparkSession, root: str, work: str,
     """
     def failed_attempts() -> DataFrame:
         p = table_stream(spark, root, "payments", max_files_per_trigger, source=source)
-        return (p.dropDuplicates(["payment_id", "order_id", "attempt_ts", "payment_method", "payment_status",
-                                  "amount"])
-                .where(F.lower("payment_status") == "failed"))
+        return (p.where(F.lower("payment_status") == "failed")
+                .dropDuplicates(["payment_id", "order_id", "attempt_ts", "payment_method", "payment_status", "amount"]))
 
     counts = failed_attempts().groupBy("order_id").agg(F.count("*").alias("failed_attempts"))
     run_available(counts, "update", f"{work}/count_checkpoint",
@@ -242,13 +241,15 @@ def run_stream_order_risk_scoring(spark: SparkSession, root: str, work: str, sou
     o = table_stream(spark, root, "shop_orders", max_files_per_trigger, with_arrival=True, source=source)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        signals = ws.signals_of(ws.enrich(cleaned_first_rows(batch), few_orders=True))
+        orders = cleaned_first_rows(batch).persist()  # each lookup is narrowed by it
+        signals = ws.signals_of(ws.enrich(orders, few_orders=True))
         scored = band_by_quantile(signals.withColumn("risk_score", MODEL_V2.score()), "risk_score", "risk_band",
                                   cutoffs=cutoffs)
         out = scored.select("order_id", "order_ts", MODEL_V1.score().alias("risk_score_v1"), "risk_score",
                             "risk_band", MODEL_V1.reasons().alias("top_3_risk_reasons"),
                             MODEL_V2.reasons().alias("top_3_drivers"))
         changelog_writer(f"{work}/changes")(out, batch_id)
+        orders.unpersist()
 
     run_available(first_order_rows(o), "update", f"{work}/checkpoint", score)
     return current_rows(spark, work, "changes", ["order_id"], SCORED_SCHEMA)
@@ -259,68 +260,11 @@ def stream_order_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
     return run_stream_order_risk_scoring(spark, root, work_dir_for(spark, "order_scoring", root))
 
 
-# ------------------------------------------------------- incremental weekly orders
-WEEKLY_DELTA_SCHEMA = "week_start date, d_orders bigint, d_net decimal(28,2)"
-_FIRST_STATE_SCHEMA = ("mtime long, file string, row long, week_start date, net decimal(18,2)")
-_DELTA_ROW_SCHEMA = "order_id bigint, week_start date, sign int, net decimal(18,2)"
-
-
+# ------------------------------------------------------------------- weekly orders
 def run_stream_weekly_orders(spark: SparkSession, root: str, work: str, source: str | None = None,
-                                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Weekly orders and net revenue maintained incrementally: each micro-batch adds
-    the signed contributions of orders whose first row it brought, so its cost follows
-    its own size, not the history."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    # Defined here so that it is shipped to the executors by value.
-    def _first_row_deltas(key, batches, state):
-        """Per order: keep the earliest-arriving row in state and emit signed weekly
-        contributions: +1 for a new order, and -1/+1 when an earlier row arrives late.
-        The order's rows arrive as an iterator of Arrow batches, so memory stays bounded."""
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(["mtime", "file", "row"], kind="mergesort")
-            top = pdf.iloc[0]
-            cand = (int(top["mtime"]), str(top["file"]), int(top["row"]))
-            if best is None or cand < best[0]:
-                best = (cand, top["week_start"], top["net"])
-        if best is None:
-            return
-        out = []
-        if state.exists:
-            mtime, file, row, week, net = state.get
-            if best[0] >= (mtime, file, row):
-                return
-            if week is not None:
-                out.append((key[0], week, -1, net))
-        state.update((best[0][0], best[0][1], best[0][2], best[1], best[2]))
-        if best[1] is not None and not pd.isna(best[1]):
-            out.append((key[0], best[1], 1, best[2]))
-        if out:
-            yield pd.DataFrame(out, columns=["order_id", "week_start", "sign", "net"])
-
-    o = table_stream(spark, root, "shop_orders", max_files_per_trigger, with_arrival=True, source=source)
-    discount = F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(18,2)"))
-    rows = o.select(
-        "order_id",
-        F.unix_micros(F.col(f"{ARRIVAL}.mtime")).alias("mtime"), F.col(f"{ARRIVAL}.file").alias("file"),
-        F.col(f"{ARRIVAL}.row").alias("row"), week_start("order_ts").alias("week_start"),
-        (F.col("gross_amount") - discount).cast("decimal(18,2)").alias("net"))
-    deltas = rows.groupBy("order_id").applyInPandasWithState(
-        _first_row_deltas, _DELTA_ROW_SCHEMA, _FIRST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        weekly = batch.groupBy("week_start").agg(
-            F.sum("sign").cast("long").alias("d_orders"),
-            F.sum(F.col("net") * F.col("sign")).cast("decimal(28,2)").alias("d_net"))
-        changelog_writer(f"{work}/weekly_deltas")(weekly, batch_id)
-
-    run_available(deltas, "append", f"{work}/checkpoint", write)
-    d = _read_or_empty(spark, f"{work}/weekly_deltas", WEEKLY_DELTA_SCHEMA)
-    return (d.groupBy("week_start").agg(F.sum("d_orders").cast("long").alias("orders"),
-                                        F.sum("d_net").cast("decimal(28,2)").alias("net_revenue"))
-            .where(F.col("orders") > 0))
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Weekly orders and net revenue: the stream keeps each order's first row, and the weeks
+    are summed from the current first rows when the result is read."""
+    orders = run_incremental_order_upsert(spark, root, work, source, max_files_per_trigger)
+    return (orders.where(F.col("order_ts").isNotNull()).groupBy(week_start("order_ts").alias("week_start"))
+            .agg(F.count("*").alias("orders"), F.sum("net_amount").cast("decimal(28,2)").alias("net_revenue")))
