@@ -78,7 +78,8 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, ...]:
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lower.astype(np.uint64) * up[:len(data)])))
     hashes = _mixed((total[ends] - total[starts]) * down[starts])
     stop = np.concatenate(([0], np.cumsum(np.isin(data, np.frombuffer(b".!?:\n", np.uint8)))))
-    capital = (data[starts] >= 65) & (data[starts] <= 90) | accented[np.minimum(starts + 1, len(data) - 1)]
+    # Only the first letter: text in capitals has no more names than other text.
+    capital = (data[starts] >= 65) & (data[starts] <= 90) & (after[starts] >= 97) | accented[np.minimum(starts + 1, len(data) - 1)]
     opening = stop[starts] > stop[np.insert(ends[:-1], 0, 0)]
     return starts, hashes, kind[starts] == 1, capital, opening
 

@@ -21,6 +21,7 @@ def test_values_do_not_change_a_template():
     assert hashes(QUESTION) != hashes(QUESTION.replace("farmer", "baker"))
     assert hashes("One two three four five") == hashes("one  two, three\nFour five!")
     assert hashes("École élan été âme île") == hashes("école Élan été âme île".lower())
+    assert hashes("ONE TWO THREE I FOUR FIVE") == hashes("one two three i four five")
     assert hashes("1 2 3 4 5 6 7") == hashes(None) == hashes("") == hashes("one two three four") == []
 
 
