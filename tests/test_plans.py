@@ -38,15 +38,15 @@ def test_fact_build_has_no_python_and_no_global_window_over_orders(spark, data_d
     try:
         enriched_plan = _executed(ws.signals_of(ws.enriched))
         assert "Python" not in enriched_plan
-        ranked = band_by_rank(ws.risk_v2.withColumn("risk_score_v1", MODEL_V1.score()), "risk_score_v1",
-                              stable_input=True)
+        ranked = band_by_rank(ws.risk_v2.withColumn("risk_score_v1", MODEL_V1.score()), "risk_score_v1")
         plan = _executed(ranked)
         assert "Python" not in plan
         windows = _single_partition_windows(plan)
         assert windows, "the rank offsets use one small unpartitioned window"
         # ... and it only ever sees one row per range partition.
         assert all("_part" in w and "sum(_n" in w for w in windows)
-        assert "rangepartitioning(risk_score_v1" in plan
+        # The numbered rows are read from their checkpoint, never sampled and numbered again.
+        assert re.search(r"Scan ExistingRDD\[order_id.*_part", plan) and "rangepartitioning" not in plan
     finally:
         ws.release()
 
