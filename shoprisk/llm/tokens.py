@@ -25,7 +25,7 @@ from .batches import limit_batches
 from .packing import PackedReader, PackedWriter
 from .storage import new_file, new_folder, open_file
 
-_WHITE = " \t\n\r\x0b\x0c\x85\xa0  -     　"
+_WHITE = r" \t\n\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # as the tokenizer sees white space
 _UNEVEN = re.compile(f" (?:[{_WHITE}]|\\Z)")
 _PIECES = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")

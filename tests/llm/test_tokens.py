@@ -25,6 +25,7 @@ def plain():
 @given(st.one_of(st.text(max_size=30), st.text("ab'st1!. \n\t\x1c\x85\xa0 é", max_size=30)))
 @example("  a  b \n c\n\n d   ")
 @example("x <|endoftext|> y's  ")
+@example("a\u2003 \u2003b\u3000 c \u2003 d\u2009\u2009e \u1680")
 def test_pieces_give_the_same_ids(plain, text):
     global encoder
     encoder = globals().get("encoder") or Encoder(BYTES)
