@@ -5,8 +5,9 @@ vectors meet in at least one cell.  A cell, or a block of a crowded one, is smal
 build a pruned neighbour graph in one task.  The edges that a vector has in different cells
 are united, and each cell is then searched from its medoid for all vectors in range of each
 of its own.  A pair found in several cells counts in the first one only.  Every link is
-verified with the full vectors; what can be missed is measured on a sample against all
-vectors, and the cells overlap more if it is too much.
+verified with the full vectors.  What can be missed is measured twice, and the cells overlap
+more if it is too much: before the search on made neighbours of sampled vectors, as a table
+may have few links to tell by, and after it on a sample against all vectors.
 
 A task gives back a number per vector and the group that the vector belongs to in the task,
 never its pairs.  Exact copies are one vector with a weight.
@@ -32,9 +33,9 @@ LEAST_COSINE = 0.9
 CELL_VECTORS = 600  # on average, before they overlap
 MOST_CENTRES = 4096  # a fixed number bounds what every task holds; beyond it cells are split into blocks
 BLOCK_VECTORS = 2048
-OVERLAPS = (2, 4, 8)  # cells for each vector: the next number if too many links are missed
+OVERLAPS = (2, 4, 8, 16)  # cells for each vector: the next number if too many links are missed
 LEAST_RECALL = 0.97
-SAMPLE = 500  # vectors compared with all others to measure what is missed
+SAMPLE = 2000  # vectors compared with all others to measure what is missed
 
 _LOG = logging.getLogger(__name__)
 
@@ -57,22 +58,56 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _centres(distinct: DataFrame) -> dict[int, np.ndarray]:
-    """Centres of the cells, by length of vector: sampled vectors, at least one of each length."""
+    """Centres of the cells, by length of vector: sampled vectors, at least one of each length.
+
+    Of sampled vectors that are near copies one is a centre, or else a large family would be
+    scattered over many cells.
+    """
     count = min(MOST_CENTRES, distinct.count() // CELL_VECTORS)
     some = distinct.orderBy(F.xxhash64("id"), "id").limit(count).select("embedding")
     one = distinct.groupBy(F.size("embedding")).agg(F.min_by("embedding", "id").alias("embedding")).select("embedding")
     rows = some.union(one).toPandas()["embedding"]
-    return {n: _matrix(own) for n, own in rows.groupby(rows.map(len))}
+    centres = {}
+    for n, own in rows.groupby(rows.map(len)):
+        vectors = _matrix(own)
+        alike, kept = vectors @ vectors.T >= LEAST_COSINE, np.ones(len(vectors), bool)
+        for i in range(len(vectors)):
+            kept[i + 1:] &= ~(kept[i] & alike[i, i + 1:])
+        centres[n] = vectors[kept]
+    return centres
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :count]
+
+
+def _sample(distinct: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and unit vectors of a sample, by length of vector."""
+    rows = distinct.orderBy(F.xxhash64("id", F.lit("sample")), "id").limit(SAMPLE).select("id", "embedding").toPandas()
+    return {n: (own["id"].to_numpy(), _matrix(own["embedding"])) for n, own in rows.groupby(rows["embedding"].map(len))}
+
 
+def shared_cells(vectors: np.ndarray, centres: np.ndarray, least: float, overlap: int) -> float:
+    """Share of ``vectors`` that have a cell in common with a neighbour just ``least`` alike.
 
-def _in_cells(distinct: DataFrame, overlap: int) -> DataFrame:
+    The neighbours are made by turning each vector towards another one, so that they differ
+    in the directions in which the vectors do.
+    """
+    other = np.roll(vectors, 1, axis=0)
+    aside = other - (vectors * other).sum(axis=1, keepdims=True) * vectors
+    size = np.linalg.norm(aside, axis=1, keepdims=True)
+    turned = least * vectors + np.sqrt(1 - min(least, 1.0) ** 2) * aside / np.maximum(size, 1e-12)
+    own, near = _nearest(vectors, centres, overlap), _nearest(turned, centres, overlap)
+    return float(np.mean([np.isin(a, b).any() for a, b in zip(own, near)]))
+
+
+def _in_cells(distinct: DataFrame, centres: dict[int, np.ndarray], overlap: int) -> DataFrame:
     """A row for each of a vector's cells, with all of them in ``cells``, and the cell's blocks."""
-    centres = _centres(distinct)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for n, own in rows.groupby(rows["embedding"].map(len)):
-                near = np.argsort(-(_matrix(own["embedding"]) @ centres[n].T), axis=1, kind="stable")[:, :overlap]
+                near = _nearest(_matrix(own["embedding"]), centres[n], overlap)
                 yield own.assign(cells=list(np.sort(near, axis=1)), length=n)
 
     dealt = distinct.mapInPandas(deal, "embedding array<double>, id long, copies long, cells array<int>, length int")
@@ -124,10 +159,11 @@ def _search(least: float):
         a, b = np.nonzero(found)
         first = np.zeros(len(a), bool)
         asked = np.stack(asking["cells"].to_list())
-        for at in range(0, len(a), 1 << 18):
-            x, y = asked[a[at:at + (1 << 18)]], cells[b[at:at + (1 << 18)]]
+        step = (1 << 24) // cells.shape[1] ** 2
+        for at in range(0, len(a), step):
+            x, y = asked[a[at:at + step]], cells[b[at:at + step]]
             shared = (x[:, :, None] == y[:, None, :]).any(axis=2)
-            first[at:at + (1 << 18)] = np.where(shared, x, np.iinfo(np.int32).max).min(axis=1) == cell
+            first[at:at + step] = np.where(shared, x, np.iinfo(np.int32).max).min(axis=1) == cell
         links = np.bincount(a[first], held["copies"].to_numpy()[b[first]], len(own)).astype("int64")
         known, root = _groups(found, own, ids)
         return pd.concat([pd.DataFrame({"id": own, "links": links, "root": own}),
@@ -135,9 +171,9 @@ def _search(least: float):
     return links
 
 
-def _find_links(distinct: DataFrame, least: float, overlap: int) -> DataFrame:
+def _find_links(distinct: DataFrame, centres: dict[int, np.ndarray], least: float, overlap: int) -> DataFrame:
     """(id, links, root) rows: parts of each vector's number of links, and vectors it is linked with."""
-    members = _in_cells(distinct, overlap).checkpoint()
+    members = _in_cells(distinct, centres, overlap).checkpoint()
     edges = (members.groupBy("length", "cell", "block").applyInPandas(_edges, "id long, near array<long>")
              .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
     others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
@@ -151,24 +187,30 @@ def _find_links(distinct: DataFrame, least: float, overlap: int) -> DataFrame:
             .applyInPandas(_search(least), "id long, links long, root long").checkpoint())
 
 
-def measured_recall(distinct: DataFrame, found: DataFrame, least: float) -> float:
-    """Share of a sample's links, counted against all vectors, that ``found`` has."""
-    sample = distinct.orderBy(F.xxhash64("id", F.lit("sample")), "id").limit(SAMPLE).toPandas()
-    if sample.empty:
-        return 1.0
-    asked = {n: (own["id"].to_numpy(), _matrix(own["embedding"])) for n, own in sample.groupby(sample["embedding"].map(len))}
+def measured_recall(distinct: DataFrame, found: DataFrame, sample: dict[int, tuple[np.ndarray, np.ndarray]],
+                    least: float) -> dict[int, float]:
+    """Share of its links, counted against all vectors, that ``found`` has of a sampled vector.
+
+    It is averaged over the vectors with 1 to 7 links, with 8 to 63 and so on (keys 1, 8, ...), so
+    that a large family does not hide what is missed of small ones.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for n, own in rows.groupby(rows["embedding"].map(len)):
-                if n in asked:
-                    linked = (asked[n][1] @ _matrix(own["embedding"]).T >= least) & (asked[n][0][:, None] != own["id"].to_numpy())
-                    yield pd.DataFrame({"id": asked[n][0], "links": linked @ own["copies"].to_numpy()})
+            for _, part in rows.groupby(np.arange(len(rows)) // BLOCK_VECTORS):
+                for n, own in part.groupby(part["embedding"].map(len)):
+                    if n in sample:
+                        ids, vectors = sample[n]
+                        linked = (vectors @ _matrix(own["embedding"]).T >= least) & (ids[:, None] != own["id"].to_numpy())
+                        links = linked @ own["copies"].to_numpy()
+                        yield pd.DataFrame({"id": ids[links > 0], "links": links[links > 0]})
 
     wanted = distinct.mapInPandas(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("wanted"))
     got = found.groupBy("id").agg(F.sum("links").alias("got"))
-    total = wanted.join(got, "id").agg(F.sum("wanted"), F.sum(F.least("wanted", "got"))).first()
-    return total[1] / total[0] if total[0] else 1.0
+    size = F.length(F.conv(F.col("wanted").cast("string"), 10, 8)) - 1
+    shares = (wanted.join(got, "id", "left").groupBy(size.alias("size"))
+              .agg(F.avg(F.least("wanted", F.coalesce("got", F.lit(0))) / F.col("wanted")).alias("share")).collect())
+    return {8 ** r["size"]: r["share"] for r in sorted(shares)}
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -184,11 +226,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     limit_batches(vectors.sparkSession)
     vectors = vectors.where(F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>"))
     distinct = distinct_vectors(vectors).checkpoint()
+    centres, sample = _centres(distinct), _sample(distinct)
     for overlap in OVERLAPS:
-        found = _find_links(distinct, least, overlap)
-        recall = measured_recall(distinct, found, least)
-        _LOG.info("%d cells for each vector find %.3f of the links", overlap, recall)
-        if recall >= LEAST_RECALL:
+        met = min((shared_cells(own, centres[n], least, overlap) for n, (_, own) in sample.items()), default=1.0)
+        if met < LEAST_RECALL and overlap < OVERLAPS[-1]:
+            continue
+        found = _find_links(distinct, centres, least, overlap)
+        recall = measured_recall(distinct, found, sample, least)
+        _LOG.info("%d cells for each vector find these shares of the links, by their number: %s", overlap, recall)
+        if min(recall.values(), default=1.0) >= LEAST_RECALL:
             break
     groups = link_components(found, "id", "root").withColumnRenamed("node", "id")
     known = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(groups, "id", "left")

@@ -54,3 +54,19 @@ def test_families_in_split_cells_and_odd_vectors(spark, monkeypatch):
     assert sum(got[i].n_links for i, _, _ in want) >= 0.97 * sum(n for _, n, _ in want)
     assert all(got[i].n_links <= n and got[i].component_id == c and got[i].kept == (i == c) for i, n, c in want)
     assert near_duplicate_vectors(df.limit(0)).count() == 0
+
+
+def test_a_large_family_does_not_hide_missed_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 20)
+    rng = np.random.default_rng(8)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    family = np.repeat(unit(rng.normal(size=(1, 64)) + rng.normal(size=(20, 64)) * 0.1), 100, axis=0)
+    ones, aside = unit(rng.normal(size=(400, 64))), rng.normal(size=(400, 64))
+    aside = unit(aside - (aside * ones).sum(axis=1, keepdims=True) * ones)
+    twins = 0.91 * ones + np.sqrt(1 - 0.91 ** 2) * aside
+    rows = [(i, v.tolist()) for i, v in enumerate([*family, *ones, *twins])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert got.where("vec_id >= 2000 and n_links = 1").count() >= 0.97 * 800
