@@ -3,10 +3,10 @@
 Vectors are dealt to the cells of their nearest centres, each to several, so that close
 vectors meet in at least one cell.  A cell, or a block of a crowded one, is small enough to
 build a pruned neighbour graph in one task.  The edges that a vector has in different cells
-are united, and each cell is then searched from its medoid for all vectors in range of each
-of its own.  A pair found in several cells counts in the first one only.  Every link is
+are united, and each cell is then searched for all vectors in range of each of its own, from
+vectors that together reach the whole cell.  A pair found in several cells counts in the first one only.  Every link is
 verified with the full vectors.  What can be missed is measured twice, and the cells overlap
-more if it is too much: before the search on made neighbours of sampled vectors, as a table
+more if it is too much, until in the end all vectors are compared: before the search on made neighbours of sampled vectors, as a table
 may have few links to tell by, and after it on a sample against all vectors.
 
 A task gives back a number per vector and the group that the vector belongs to in the task,
@@ -27,7 +27,7 @@ from ..operators.graph import link_components
 from ..session import shared_dir
 from ..sources.readers import table_path
 from .batches import limit_batches
-from .flatgraph import build, medoid, within_range
+from .flatgraph import build, entries, within_range
 
 LEAST_COSINE = 0.9
 CELL_VECTORS = 600  # on average, before they overlap
@@ -138,7 +138,7 @@ def _groups(found: np.ndarray, ids: np.ndarray, others: np.ndarray) -> tuple[np.
     return known, known[root]
 
 
-def _search(least: float):
+def _search(least: float, exact: bool):
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         """Count the links from the asking vectors of a block to the held ones."""
         rows = rows.sort_values("id", kind="stable")
@@ -147,11 +147,14 @@ def _search(least: float):
             return pd.DataFrame({"id": [], "links": [], "root": []}).astype("int64")
         vectors, queries = _matrix(held["embedding"]), _matrix(asking["embedding"])
         ids, own = held["id"].to_numpy(), asking["id"].to_numpy()
-        near = [np.searchsorted(ids, x[np.isin(x, ids)]) for x in held["near"]]
-        graph = np.full((len(ids), max(1, *map(len, near))), -1)
-        for i, x in enumerate(near):
-            graph[i, :len(x)] = x
-        found = within_range(vectors, graph, queries, np.full((len(own), 1), medoid(vectors)), least)
+        if exact:
+            found = queries @ vectors.T >= least
+        else:
+            near = [np.searchsorted(ids, x[np.isin(x, ids)]) for x in held["near"]]
+            graph = np.full((len(ids), max(1, *map(len, near))), -1)
+            for i, x in enumerate(near):
+                graph[i, :len(x)] = x
+            found = within_range(vectors, graph, queries, np.tile(entries(vectors, graph), (len(own), 1)), least)
         found &= own[:, None] != ids
         if np.array_equal(own, ids):
             found |= found.T
@@ -171,20 +174,25 @@ def _search(least: float):
     return links
 
 
-def _find_links(distinct: DataFrame, centres: dict[int, np.ndarray], least: float, overlap: int) -> DataFrame:
-    """(id, links, root) rows: parts of each vector's number of links, and vectors it is linked with."""
+def _find_links(distinct: DataFrame, centres: dict[int, np.ndarray], least: float, overlap: int,
+                exact: bool = False) -> DataFrame:
+    """(id, links, root) rows: parts of each vector's number of links, and vectors it is linked with.
+
+    ``exact`` compares all vectors of a cell instead of searching its graph.
+    """
     members = _in_cells(distinct, centres, overlap).checkpoint()
-    edges = (members.groupBy("length", "cell", "block").applyInPandas(_edges, "id long, near array<long>")
+    none = F.array().cast("array<long>")
+    edges = (members.select("id", none.alias("near")).distinct() if exact else members.groupBy("length", "cell", "block").applyInPandas(_edges, "id long, near array<long>")
              .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
     others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     # Every block of a cell is searched for the vectors of every block of it.
     held = members.join(edges, "id").select("*", F.explode(others).alias("for")).select(
         "*", F.lit(True).alias("held"), (F.col("for") == F.col("block")).alias("asks"))
-    asking = (members.withColumn("near", F.array().cast("array<long>")).withColumnRenamed("block", "for")
+    asking = (members.withColumn("near", none).withColumnRenamed("block", "for")
               .select("*", F.explode(others).alias("block"), F.lit(False).alias("held"), F.lit(True).alias("asks"))
               .where(F.col("for") != F.col("block")))
     return (held.unionByName(asking).groupBy("length", "cell", "block", "for")
-            .applyInPandas(_search(least), "id long, links long, root long").checkpoint())
+            .applyInPandas(_search(least, exact), "id long, links long, root long").checkpoint())
 
 
 def measured_recall(distinct: DataFrame, found: DataFrame, sample: dict[int, tuple[np.ndarray, np.ndarray]],
@@ -229,13 +237,16 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     centres, sample = _centres(distinct), _sample(distinct)
     for overlap in OVERLAPS:
         met = min((shared_cells(own, centres[n], least, overlap) for n, (_, own) in sample.items()), default=1.0)
-        if met < LEAST_RECALL and overlap < OVERLAPS[-1]:
+        if met < LEAST_RECALL:
             continue
         found = _find_links(distinct, centres, least, overlap)
         recall = measured_recall(distinct, found, sample, least)
         _LOG.info("%d cells for each vector find these shares of the links, by their number: %s", overlap, recall)
         if min(recall.values(), default=1.0) >= LEAST_RECALL:
             break
+    else:
+        _LOG.info("comparing all vectors")
+        found = _find_links(distinct, {n: own[:1] for n, own in centres.items()}, least, 1, exact=True)
     groups = link_components(found, "id", "root").withColumnRenamed("node", "id")
     known = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(groups, "id", "left")
              .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

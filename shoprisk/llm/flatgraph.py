@@ -50,6 +50,21 @@ def medoid(vectors: np.ndarray) -> int:
     return int(np.argmax(vectors @ vectors.mean(axis=0)))
 
 
+def entries(vectors: np.ndarray, graph: np.ndarray) -> np.ndarray:
+    """Vectors from which all others can be reached: the medoid, then that of what is still left."""
+    starts, reached = [], np.zeros(len(vectors) + 1, bool)
+    reached[-1] = True  # for -1, no vector
+    while not reached.all():
+        left = np.flatnonzero(~reached)
+        fresh = left[[medoid(vectors[left])]]
+        starts.append(fresh[0])
+        while len(fresh):
+            reached[fresh] = True
+            fresh = np.unique(graph[fresh])
+            fresh = fresh[~reached[fresh]]
+    return np.array(starts)
+
+
 def within_range(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray, least: float) -> np.ndarray:
     """For each query and vector, whether the search found them at least ``least`` alike.
 
@@ -59,7 +74,7 @@ def within_range(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, st
     """
     found, open_, beam = np.zeros((len(queries), len(vectors)), bool), np.arange(len(queries)), BEAM
     while len(open_):
-        step = max(1, (1 << 20) // (max(beam, 64) * graph.shape[1]))
+        step = max(1, (1 << 20) // max(max(beam, 64) * graph.shape[1], starts.shape[1]))
         for rows in np.split(open_, range(step, len(open_), step)):
             found[rows] |= _walk(vectors, graph, queries[rows], starts[rows], least, beam)
         open_ = open_[(found[open_].sum(axis=1) >= beam / 2) & (beam < len(vectors))]

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shoprisk.llm import embeddings
+from shoprisk.llm import embeddings, flatgraph
 from shoprisk.llm.embeddings import embedding_groups, near_duplicate_vectors
 
 
@@ -70,3 +70,23 @@ def test_a_large_family_does_not_hide_missed_pairs(spark, monkeypatch):
     rows = [(i, v.tolist()) for i, v in enumerate([*family, *ones, *twins])]
     got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     assert got.where("vec_id >= 2000 and n_links = 1").count() >= 0.97 * 800
+
+
+def test_walks_reach_families_without_edges_between_them():
+    rng = np.random.default_rng(2)
+    vectors = np.repeat(rng.normal(size=(12, 64)), 100, axis=0) + rng.normal(size=(1200, 64)) * 0.05
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = flatgraph.build(vectors)
+    starts = np.tile(flatgraph.entries(vectors, graph), (len(vectors), 1))
+    want = vectors @ vectors.T >= 0.9
+    assert flatgraph.within_range(vectors, graph, vectors, starts, 0.9)[want].mean() >= 0.99
+
+
+def test_all_vectors_are_compared_if_cells_miss_too_much(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "measured_recall", lambda *_: {1: 0.5})
+    monkeypatch.setattr(embeddings, "OVERLAPS", (1,))
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 60)
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(150, 3)))]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got.collect()) == plain(rows)
