@@ -152,21 +152,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = M
     match nothing.  Repeated rows on either side give one row; rows without id are ignored.
     """
     limit_batches(docs.sparkSession)
-    items = (_windows(benchmark.where(F.col("item_id").isNotNull()), "item_id").drop("copy")
-             .groupBy("item_id", "window").agg(F.min_by("slots", "at").alias("item_slots"), F.min("at").alias("item_at")))
+    items = (_windows(benchmark.where(F.col("item_id").isNotNull()), "item_id").drop("copy").distinct()
+             .withColumnsRenamed({"slots": "item_slots", "at": "item_at"}))
     places = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("place")).distinct()
     bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     found = places.toPandas()["place"].to_numpy(np.int64)  # at most 2**FILTER_BITS values
     np.bitwise_or.at(bitmap, found >> 3, (1 << (found & 7)).astype(np.uint8))
 
     hits = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", bitmap).distinct().join(items, "window")
+    # An item may have a window several times: the place counts at which most windows are as far from the document's.
+    aligned = Window.partitionBy("doc_id", "copy", "item_id", F.col("at") - F.col("item_at"))
+    hits = (hits.withColumn("beside", F.count("*").over(aligned)).groupBy("doc_id", "copy", "item_id", "at")
+            .agg(F.max_by(F.struct("item_at", "item_slots", "slots"), F.struct("beside", -F.col("item_at"))).alias("best"))
+            .select("doc_id", "copy", "item_id", "at", "best.*"))
     passage = Window.partitionBy("doc_id", "copy", "item_id").orderBy("at")
     restart = F.coalesce(F.col("item_at") <= F.lag("item_at").over(passage), F.lit(False))
     values = F.filter(F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new")), lambda p: p["old"] != 0)
     passages = (hits.withColumn("restart", restart.cast("int"))
                 .withColumn("passage", F.sum("restart").over(passage))
                 .groupBy("doc_id", "copy", "item_id", "passage")
-                .agg(F.count_distinct("window").alias("n"),
+                .agg(F.count_distinct("item_at").alias("n"),
                      F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
     sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
     old = F.size(F.array_distinct(F.transform("values", lambda p: p["old"])))

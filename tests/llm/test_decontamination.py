@@ -62,3 +62,11 @@ def test_leaks_of_the_stored_benchmark_equal_plain_search(spark, data_dir):
     items = [(r.item_id, plain(r.text)) for r in spark.read.parquet(f"{root}/benchmark.parquet").collect()]
     want = {(d, i) for d, text in docs for i, item in items if item and item in text}
     assert want and got == want
+
+
+def test_copies_of_questions_that_repeat_a_phrase(spark):
+    item = ("Tom buys 3 red apples at the market on the hill. Later that week Tom buys 5 red apples at the market "
+            "in town. How many apples does he have now?")
+    docs = spark.createDataFrame([(1, f"Before it. {item} After it."), (2, item.replace("5", "8"))], "doc_id long, text string")
+    rows = benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.similarity, r.changed_values) for r in rows) == [(1, 1.0, 0), (2, 1.0, 1)]
