@@ -90,22 +90,35 @@ _UNIT_HASHES = np.concatenate([_words(np.frombuffer(u.encode(), np.uint8))[1] fo
 def template_windows(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     """All template windows of some texts: the text's number, the window's position in it,
     its hash, and what stands in the window's placeholders (0 where it has a word)."""
+    return _both_templates(texts)[0]
+
+
+def _both_templates(texts: list[str | None]) -> list[tuple[np.ndarray, ...]]:
+    """The template windows of some texts, then those with the first word of a sentence never a name.
+
+    The second do not depend on what else a text says, so a copied passage always has them.
+    """
     encoded = [b"\n" + (t or "").encode("utf-8", "surrogatepass") for t in texts]
     if not encoded:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64), np.zeros((0, WINDOW), np.uint64)
+        return [_templates(*[np.zeros(0, t) for t in (int, np.uint64, bool, bool, bool, bool)])] * 2
     starts, hashes, number, capital, opening = _words(np.frombuffer(b"".join(encoded), np.uint8))
     text = np.searchsorted(np.cumsum([len(e) for e in encoded]), starts, side="right")
     unit = np.insert(number[:-1], 0, False)[:len(number)] & np.isin(hashes, _UNIT_HASHES) & ~opening
     # A word with a capital inside a sentence is a name, there and wherever else the text has it so.
     own = _mixed(hashes + text.astype(np.uint64))
+    inside = capital & ~opening & ~unit
     name = capital & np.isin(own, own[capital & ~opening]) & ~unit
+    return [_templates(text, hashes, number, unit, n, opening) for n in (name, inside)]
+
+
+def _templates(text, hashes, number, unit, name, opening) -> tuple[np.ndarray, ...]:
     kept = ~(name & np.insert(name[:-1], 0, False)[:len(name)] & ~opening)  # a name of several words is one
     slot = (number | unit | name)[kept]
     raw, text = hashes[kept], text[kept]
     words = np.select([number[kept], unit[kept], name[kept]], [_NUMBER, _UNIT, _NAME], raw)
     n = max(0, len(words) - WINDOW + 1)
     if not n:
-        return template_windows([])
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64), np.zeros((0, WINDOW), np.uint64)
     window, literal = np.zeros(n, np.uint64), np.zeros(n, int)
     for k in range(WINDOW):
         window = _mixed(window * _STEP + words[k:k + n])
@@ -125,21 +138,23 @@ def _windows(table: DataFrame, key: str, bitmap: np.ndarray | None = None) -> Da
             groups = np.cumsum([4 * len(t or "") // 3 for t in texts]) // _GROUP_BYTES
             for group in np.unique(groups):
                 part = np.flatnonzero(groups == group)
-                text, at, window, slots = template_windows([texts[i] for i in part])
+                both = _both_templates([texts[i] for i in part])
+                form = np.repeat([0, 1], [len(b[0]) for b in both])
+                text, at, window, slots = map(np.concatenate, zip(*both))
                 if bitmap is not None:
                     place = window >> np.uint64(64 - FILTER_BITS)
                     hit = (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    text, at, window, slots = text[hit], at[hit], window[hit], slots[hit]
+                    form, text, at, window, slots = form[hit], text[hit], at[hit], window[hit], slots[hit]
                 copy = {i: crc32((texts[part[i]] or "").encode("utf-8", "surrogatepass")) for i in np.unique(text)}
                 lists = pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * WINDOW,
                                                  slots.view(np.int64).reshape(-1))
                 yield pa.RecordBatch.from_pydict({
                     key: rows[key].take(pa.array(part[text])), "copy": pa.array([copy[i] for i in text], pa.int64()),
-                    "at": at, "window": window.view(np.int64), "slots": lists})
+                    "form": form, "at": at, "window": window.view(np.int64), "slots": lists})
 
     kind = table.schema[key].dataType.simpleString()
     return table.select(key, "text").mapInArrow(
-        read, f"{key} {kind}, copy long, at long, window long, slots array<long>")
+        read, f"{key} {kind}, copy long, form long, at long, window long, slots array<long>")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -159,24 +174,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = M
     found = places.toPandas()["place"].to_numpy(np.int64)  # at most 2**FILTER_BITS values
     np.bitwise_or.at(bitmap, found >> 3, (1 << (found & 7)).astype(np.uint8))
 
-    hits = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", bitmap).distinct().join(items, "window")
+    hits = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", bitmap).distinct().join(items, ["form", "window"])
     # An item may have a window several times: the place counts at which most windows are as far from the document's.
-    aligned = Window.partitionBy("doc_id", "copy", "item_id", F.col("at") - F.col("item_at"))
-    hits = (hits.withColumn("beside", F.count("*").over(aligned)).groupBy("doc_id", "copy", "item_id", "at")
+    aligned = Window.partitionBy("doc_id", "copy", "item_id", "form", F.col("at") - F.col("item_at"))
+    hits = (hits.withColumn("beside", F.count("*").over(aligned)).groupBy("doc_id", "copy", "item_id", "form", "at")
             .agg(F.max_by(F.struct("item_at", "item_slots", "slots"), F.struct("beside", -F.col("item_at"))).alias("best"))
-            .select("doc_id", "copy", "item_id", "at", "best.*"))
-    passage = Window.partitionBy("doc_id", "copy", "item_id").orderBy("at")
+            .select("doc_id", "copy", "item_id", "form", "at", "best.*"))
+    passage = Window.partitionBy("doc_id", "copy", "item_id", "form").orderBy("at")
     restart = F.coalesce(F.col("item_at") <= F.lag("item_at").over(passage), F.lit(False))
     values = F.filter(F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new")), lambda p: p["old"] != 0)
     passages = (hits.withColumn("restart", restart.cast("int"))
                 .withColumn("passage", F.sum("restart").over(passage))
-                .groupBy("doc_id", "copy", "item_id", "passage")
+                .groupBy("doc_id", "copy", "item_id", "form", "passage")
                 .agg(F.count_distinct("item_at").alias("n"),
                      F.array_distinct(F.flatten(F.collect_set(values))).alias("values")))
-    sizes = items.groupBy("item_id").agg(F.count("*").alias("windows"))
+    sizes = items.groupBy("item_id", "form").agg(F.count("*").alias("windows"))
     old = F.size(F.array_distinct(F.transform("values", lambda p: p["old"])))
     changed = F.size(F.array_distinct(F.transform(F.filter("values", lambda p: p["old"] != p["new"]), lambda p: p["old"])))
-    return (passages.join(sizes, "item_id")
+    return (passages.join(sizes, ["item_id", "form"])
             .withColumn("similarity", F.col("n") / F.col("windows"))
             # One new value for each old one, but for a few slips.
             .where((F.col("similarity") >= similarity) & (old >= F.size("values") * similarity))

@@ -70,3 +70,10 @@ def test_copies_of_questions_that_repeat_a_phrase(spark):
     docs = spark.createDataFrame([(1, f"Before it. {item} After it."), (2, item.replace("5", "8"))], "doc_id long, text string")
     rows = benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.similarity, r.changed_values) for r in rows) == [(1, 1.0, 0), (2, 1.0, 1)]
+
+
+def test_capitals_elsewhere_in_a_text_do_not_hide_a_copy(spark):
+    item = "The baker sold ten loaves. The price was low. How much did the baker earn? How much was left over in the end?"
+    docs = spark.createDataFrame([(1, f'He read "The Old House" and asked, "How are you?". {item}')], "doc_id long, text string")
+    rows = benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.similarity, r.changed_values) for r in rows] == [(1, 1.0, 0)]
