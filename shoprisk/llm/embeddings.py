@@ -235,7 +235,10 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     vectors = vectors.where(F.col("vec_id").isNotNull()).select("vec_id", F.col("embedding").cast("array<double>"))
     distinct = distinct_vectors(vectors).checkpoint()
     centres, sample = _centres(distinct), _sample(distinct)
+    cells = max(map(len, centres.values()), default=1)
     for overlap in OVERLAPS:
+        if overlap > OVERLAPS[0] and overlap ** 2 > cells:
+            continue  # comparing all vectors takes no more pairs of blocks
         met = min((shared_cells(own, centres[n], least, overlap) for n, (_, own) in sample.items()), default=1.0)
         if met < LEAST_RECALL:
             continue
