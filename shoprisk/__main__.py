@@ -18,7 +18,8 @@ import sys
 QUERY_MODULES = (
     "shoprisk.plans.tables", "shoprisk.plans.reports", "shoprisk.plans.kpis", "shoprisk.plans.controls",
     "shoprisk.plans.quality", "shoprisk.plans.coupons", "shoprisk.plans.rings", "shoprisk.plans.approx",
-    "shoprisk.plans.learned", "shoprisk.plans.monitoring", "shoprisk.plans.jobs", "shoprisk.streaming.jobs",
+    "shoprisk.plans.learned", "shoprisk.plans.history", "shoprisk.plans.monitoring",
+    "shoprisk.plans.jobs", "shoprisk.streaming.jobs",
 )
 
 

@@ -45,6 +45,22 @@ def _rank_partitions(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), default_parallelism(spark))
 
 
+def _numbered(df: DataFrame, order_by: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """The rows in balanced ranges of the order: ``_part`` numbers the range, ``_local`` the row inside it.
+
+    They are checkpointed, because range bounds come from sampling and could differ next time.
+    """
+    n = num_partitions or _rank_partitions(df)
+    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright("_mid", _PART_BITS).alias("_part"),
+        (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _PART_BITS), _PART_BITS)).alias("_local"),
+    ).drop("_mid")
+    shared_dir(df.sparkSession)
+    return tagged.checkpoint(eager=True)
+
+
 def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
                 num_partitions: int | None = None, total_col: str | None = None) -> DataFrame:
     """Add ``out`` = position 1..n of each row when the whole table is sorted by
@@ -61,15 +77,7 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], out: str = "rank",
     ``total_col`` adds the total row count, taken from the same per-partition table
     (no extra pass over the data).
     """
-    n = num_partitions or _rank_partitions(df)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright("_mid", _PART_BITS).alias("_part"),
-        (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _PART_BITS), _PART_BITS)).alias("_local"),
-    ).drop("_mid")
-    shared_dir(df.sparkSession)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = _numbered(df, order_by, num_partitions)
     sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, so the broadcast and the unpartitioned
@@ -105,3 +113,29 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[
     return (ranked.join(firsts, cond, "inner")
             .withColumn(out, (F.col("_g") - F.col("_g0") + 1).cast("long"))
             .drop("_g", "_g0", *renamed.values()))
+
+
+def running_within_groups(df: DataFrame, groups: Sequence[str], order_by: Sequence[Column], sums: Sequence[str] = (),
+                          highest: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """Replace each column of ``sums`` by its running sum, and each of ``highest`` by the highest
+    value so far, over the rows of the group up to and including this one.
+
+    Equivalent to windows over ``groups``, but a group with a large share of the rows is spread
+    over many tasks: the rows are cut into balanced ranges, each range runs by itself, and what
+    a group had in earlier ranges is carried in.  Only a range's first group can have begun
+    earlier, so there are few such groups.  Group columns must not be null; rows that are equal in
+    ``order_by`` come in any order.
+    """
+    keys = list(groups)
+    rows = _numbered(df, [*[F.col(k).asc() for k in keys], *order_by], num_partitions)
+    values = {**{c: F.sum for c in sums}, **{c: F.max for c in highest}}
+    own = Window.partitionBy("_part", *keys).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    here = rows.withColumns({c: f(c).over(own) for c, f in values.items()})
+
+    split = rows.groupBy("_part").agg(F.min_by(F.struct(*keys), "_local").alias("_k")).select("_k.*").distinct()
+    ends = rows.join(F.broadcast(split), keys, "left_semi").groupBy("_part", *keys).agg(*[f(c).alias(c) for c, f in values.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_part", *keys, *[f(c).over(earlier).alias(f"_before_{c}") for c, f in values.items()])
+    whole = {c: F.coalesce(F.col(c) + F.col(f"_before_{c}"), c, f"_before_{c}") for c in sums}
+    whole |= {c: F.greatest(c, f"_before_{c}") for c in highest}
+    return here.join(F.broadcast(carried), ["_part", *keys], "left").withColumns(whole).select(*df.columns)

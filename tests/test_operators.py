@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoprisk.operators.dedup import distinct_rows, first_per_key
 from shoprisk.operators.rollups import order_item_rollup, payment_rollup
-from shoprisk.operators.stats import global_rank, rank_within_groups
+from shoprisk.operators.stats import global_rank, rank_within_groups, running_within_groups
 from shoprisk.plans.controls import failure_run_orders
 from shoprisk.plans.workspace import RiskWorkspace
 
@@ -131,3 +131,14 @@ def test_failure_runs_against_brute_force(spark):
             if run >= 3:
                 want.add(order)
     assert got == want and 999 in got
+
+
+@pytest.mark.parametrize("parts", [1, 4, 23])
+def test_running_totals_match_windows(spark, parts):
+    rows = [(i, g, s, s if i % 3 else None, (s * 7 + i) % 11) for i, g, s in _skewed_rows() if g is not None]
+    df = spark.createDataFrame(rows, "id bigint, g bigint, s int, part int, top int").repartition(5)
+    order = [F.col("s").asc(), F.col("id").asc()]
+    so_far = Window.partitionBy("g").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumns({"part": F.sum("part").over(so_far), "top": F.max("top").over(so_far)})
+    got = running_within_groups(df, ["g"], order, sums=["part"], highest=["top"], num_partitions=parts)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

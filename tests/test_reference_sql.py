@@ -9,7 +9,7 @@ from compare import assert_same_rows, duck_connection
 from shoprisk.plans.reference_sql import available, reference_sql
 
 MODULES = ["shoprisk.plans.tables", "shoprisk.plans.reports", "shoprisk.plans.kpis", "shoprisk.plans.controls",
-           "shoprisk.plans.quality", "shoprisk.plans.rings", "shoprisk.plans.coupons", "shoprisk.plans.approx", "shoprisk.plans.learned",
+           "shoprisk.plans.quality", "shoprisk.plans.history", "shoprisk.plans.rings", "shoprisk.plans.coupons", "shoprisk.plans.approx", "shoprisk.plans.learned",
            "shoprisk.streaming.jobs"]
 
 
