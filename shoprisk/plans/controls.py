@@ -24,7 +24,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import money_sum, safe_ratio
+from ..functions.columns import flag, money_sum, safe_ratio
 from ..operators.stats import global_rank, rank_within_groups
 from .kpis import with_outcomes
 from .workspace import workspace_for
@@ -117,6 +117,43 @@ def control_failure_block(spark: SparkSession, root: str) -> DataFrame:
     return control_impact(ws.fact.join(hit, "order_id", "left"), F.col("_touched"))
 
 
+def control_combinations_of(fact: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every set of the five controls: orders and good orders it touches, and the loss it covers.
+
+    Each order gets a bit per control that touches it.  Orders are summed per combination of bits,
+    of which there are at most 32, and each set then adds up the combinations that share a bit with
+    it, so the orders are read once.
+    """
+    capped = coupon_cap_touched(fact).withColumn("coupon_cap", F.lit(True))
+    blocked = failure_run_orders(payments).withColumn("failure_block", F.lit(True))
+    touched = {"manual_hold": F.col("risk_band") == "High",
+               "cod_otp": (F.col("cod_flag") == 1) & (F.col("net_amount") > F.lit(COD_OTP_MIN_AMOUNT)),
+               "coupon_cap": F.col("coupon_cap"), "failure_block": F.col("failure_block"),
+               "device_verification": F.col("device_reuse_flag") == 1}
+    bits = sum((flag(c) * (1 << i) for i, c in enumerate(touched.values())), F.lit(0))
+    orders = with_outcomes(fact).join(capped, "order_id", "left").join(blocked, "order_id", "left")
+    sums = orders.groupBy(bits.alias("bits")).agg(F.count("*").alias("orders"), F.count_if(F.col("is_bad") == 0).alias("good"),
+                                                  F.sum("order_loss").alias("loss"))
+    none = fact.sparkSession.range(1).select(F.lit(0), F.lit(0), F.lit(0), F.lit(0))  # all sets are listed without orders too
+    chosen = F.explode(F.sequence(F.lit(1), F.lit((1 << len(touched)) - 1))).alias("chosen")
+    hit = F.col("chosen").bitwiseAND(F.col("bits")) != 0
+    sets = sums.union(none).select("*", chosen).groupBy("chosen").agg(
+        *[F.sum(F.when(hit, F.col(c)).otherwise(0)).alias(c) for c in ("orders", "good", "loss")],
+        F.sum("good").alias("all_good"), F.sum("loss").alias("all_loss"))
+    names = [F.when(F.col("chosen").bitwiseAND(F.lit(1 << i)) != 0, name) for i, name in enumerate(touched)]
+    return sets.select(
+        F.concat_ws("+", *names).alias("controls"), F.col("orders").cast("long").alias("touched_orders"),
+        F.col("good").cast("long").alias("good_orders"), safe_ratio(F.col("good"), F.col("all_good")).alias("good_share"),
+        F.col("loss").cast("decimal(28,2)").alias("touched_loss"),
+        safe_ratio(F.col("loss"), F.col("all_loss")).alias("loss_share"))
+
+
+def control_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Which set of the five controls covers most loss while touching the fewest good orders."""
+    ws = workspace_for(spark, root)
+    return control_combinations_of(ws.fact, ws.payments)
+
+
 # Experiment thresholds per control: (minimum relative loss reduction, maximum relative
 # drop of the conversion guardrail, None when the control has no numeric guardrail).
 EXPERIMENT_THRESHOLDS = {

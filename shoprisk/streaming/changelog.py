@@ -23,9 +23,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from ..sources.readers import stored_files
 from ..sources.schemas import RAW_TABLES
 
 ARRIVAL = "_arrival"
@@ -34,6 +35,32 @@ ARRIVAL = "_arrival"
 MAX_FILE_AGE = "36500d"
 
 
+def table_glob(root: str, name: str) -> str:
+    """The files of a raw table: one file or a folder of that name."""
+    return f"{root.rstrip('/')}/{name}.parquet*"
+
+
+def state_folder(spark: SparkSession, base: str, root: str, tables: Sequence[str]) -> str:
+    """The folder below ``base`` that holds a job's state for the present files of its ``tables``.
+
+    New files are streamed into the state that is there.  A stream never reads a file again, though,
+    so state that was built from a file which has since been rewritten is left behind, and the
+    job starts over in a new folder.  ``base`` lists the files that each folder was used with.
+    """
+    now = None
+    for name in tables:
+        files = stored_files(spark, table_glob(root, name))
+        now = files if now is None else now.union(files)
+    listed = read_or_empty(spark, f"{base}/inputs", "path string, length long, modificationTime timestamp, run long")
+    run = listed.agg(F.max("run")).first()[0] or 0
+    then = listed.where(F.col("run") == run).select("path", F.struct("length", "modificationTime").alias("then"))
+    if now.join(then, "path").where(F.struct("length", "modificationTime") != F.col("then")).take(1):
+        run += 1
+    (now.withColumn("run", F.lit(run).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{base}/inputs"))
+    return f"{base}/{run}"
+
+
 def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
                  with_arrival: bool = False, source: str | None = None) -> DataFrame:
     """Stream the raw table ``name`` from ``source`` (default: the files named
@@ -42,7 +69,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(spec.schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(source or f"{root.rstrip('/')}/{name}.parquet*")
+    df = reader.parquet(source or table_glob(root, name))
     if with_arrival:
         df = df.withColumn(ARRIVAL, F.struct(
             F.col("_metadata.file_modification_time").alias("mtime"),
@@ -53,13 +80,16 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 def changelog_writer(out_dir: str, after: Callable[[DataFrame, int], None] | None = None
                      ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch as partition ``batch_id``."""
+    """A ``foreachBatch`` function appending each micro-batch as partition ``batch_id``.
+
+    ``after`` gets the rows as they were written, so the stateful plan behind them runs once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(out_dir))
         if after is not None:
-            after(batch, batch_id)
+            written = read_or_empty(batch.sparkSession, f"{out_dir}/batch_id={batch_id}", batch.schema)
+            after(written, batch_id)
     return write
 
 
@@ -81,7 +111,7 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Column | None
     return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet folder at ``path`` with ``schema``, or no rows if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)

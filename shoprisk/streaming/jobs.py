@@ -17,27 +17,28 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import NO_COUPON, week_start
+from ..functions.columns import NO_COUPON, flag, week_start
 from ..operators.scoring import MODEL_V1, MODEL_V2, band_by_quantile
 from ..operators.stats import rank_within_groups
 from ..plans.workspace import workspace_for
 from ..session import shared_dir
-from .changelog import (ARRIVAL, changelog_writer, current_rows, read_or_empty, run_available,
+from .changelog import (ARRIVAL, changelog_writer, current_rows, read_or_empty, run_available, state_folder,
                         table_stream)
 
 PAYMENT_ALERT_FAILURES = 3
 RING_ALERT_USERS = 4
 # Bumped whenever the layout of a job's state or changelog changes, so that state
 # written by another layout is never resumed.
-STATE_LAYOUT = "4"
+STATE_LAYOUT = "5"
 
 
-def work_dir_for(spark: SparkSession, job: str, root: str) -> str:
+def work_dir_for(spark: SparkSession, job: str, root: str, *tables: str) -> str:
+    """Where a job over ``tables`` of a folder keeps its state, until one of their files is rewritten."""
     tag = hashlib.sha1(f"{root.rstrip('/')}|{STATE_LAYOUT}".encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/streams/{job}/{tag}"
+    return state_folder(spark, f"{shared_dir(spark)}/streams/{job}/{tag}", root, tables)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -61,7 +62,7 @@ def run_stream_device_reuse(spark: SparkSession, root: str, work: str, source: s
 
 def stream_device_reuse(spark: SparkSession, root: str) -> DataFrame:
     """Device reuse counts kept current as visits stream in."""
-    return run_stream_device_reuse(spark, root, work_dir_for(spark, "device_reuse", root))
+    return run_stream_device_reuse(spark, root, work_dir_for(spark, "device_reuse", root, "sessions"))
 
 
 # ----------------------------------------------------- first row per order
@@ -78,15 +79,15 @@ def first_order_rows(orders_stream: DataFrame) -> DataFrame:
         F.min_by(F.struct(*ORDER_FIELDS), F.col(ARRIVAL)).alias("first"))
 
 
-def cleaned_first_rows(current: DataFrame) -> DataFrame:
-    """The current first rows, cleaned as in the batch order cleaning."""
+def cleaned_first_rows(current: DataFrame, *others: str | Column) -> DataFrame:
+    """The current first rows, cleaned as in the batch order cleaning, with ``others`` of their columns."""
     discount = F.coalesce(F.col("first.discount_amount"), F.lit(0).cast("decimal(18,2)"))
     return current.select(
         "order_id", "first.user_id", "first.session_id", "first.order_ts",
         F.coalesce(F.col("first.coupon_id"), F.lit(NO_COUPON)).alias("coupon_id"),
         "first.gross_amount", discount.alias("discount_amount"),
         (F.col("first.gross_amount") - discount).cast("decimal(18,2)").alias("net_amount"),
-        "first.shipping_pincode")
+        "first.shipping_pincode", *others)
 
 
 def run_incremental_order_upsert(spark: SparkSession, root: str, work: str, source: str | None = None,
@@ -100,12 +101,12 @@ def run_incremental_order_upsert(spark: SparkSession, root: str, work: str, sour
 
 def incremental_order_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned order table, kept current as raw order rows arrive."""
-    return run_incremental_order_upsert(spark, root, work_dir_for(spark, "order_upsert", root))
+    return run_incremental_order_upsert(spark, root, work_dir_for(spark, "order_upsert", root, "shop_orders"))
 
 
 def stream_weekly_orders(spark: SparkSession, root: str) -> DataFrame:
     """Weekly order counts and net revenue kept current as raw orders stream in."""
-    return run_stream_weekly_orders(spark, root, work_dir_for(spark, "weekly_orders", root))
+    return run_stream_weekly_orders(spark, root, work_dir_for(spark, "weekly_orders", root, "shop_orders"))
 
 
 # ---------------------------------------------------------------- alerts
@@ -170,7 +171,7 @@ def run_stream_payment_failure_alerts(spark: SparkSession, root: str, work: str,
 
 def stream_payment_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Orders alerted for three failed payment attempts, as attempts stream in."""
-    return run_stream_payment_failure_alerts(spark, root, work_dir_for(spark, "payment_alerts", root))
+    return run_stream_payment_failure_alerts(spark, root, work_dir_for(spark, "payment_alerts", root, "payments"))
 
 
 FIRST_VISIT_SCHEMA = "device_id string, user_id bigint, first struct<session_ts:timestamp_ntz, session_id:bigint>"
@@ -216,7 +217,7 @@ def run_stream_device_ring_alerts(spark: SparkSession, root: str, work: str, sou
 
 def stream_device_ring_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Devices alerted when a fourth distinct account appears, as visits stream in."""
-    return run_stream_device_ring_alerts(spark, root, work_dir_for(spark, "ring_alerts", root))
+    return run_stream_device_ring_alerts(spark, root, work_dir_for(spark, "ring_alerts", root, "sessions"))
 
 
 # --------------------------------------------------------------- scoring
@@ -257,7 +258,7 @@ def run_stream_order_risk_scoring(spark: SparkSession, root: str, work: str, sou
 
 def stream_order_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Both models' scores for every order, assigned as orders stream in."""
-    return run_stream_order_risk_scoring(spark, root, work_dir_for(spark, "order_scoring", root))
+    return run_stream_order_risk_scoring(spark, root, work_dir_for(spark, "order_scoring", root, "shop_orders"))
 
 
 # ------------------------------------------------------------------- weekly orders
@@ -268,3 +269,53 @@ def run_stream_weekly_orders(spark: SparkSession, root: str, work: str, source:
     orders = run_incremental_order_upsert(spark, root, work, source, max_files_per_trigger)
     return (orders.where(F.col("order_ts").isNotNull()).groupBy(week_start("order_ts").alias("week_start"))
             .agg(F.count("*").alias("orders"), F.sum("net_amount").cast("decimal(28,2)").alias("net_revenue")))
+
+
+# ------------------------------------------------------------------ order outcomes
+OUTCOME_SCHEMA = FIRST_ORDER_SCHEMA + ", refund_count bigint, refund_amount decimal(28,2), rto_flag int"
+
+
+def run_stream_order_outcomes(spark: SparkSession, root: str, work: str, sources: dict[str, str] | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Outcome and loss per order, from orders, shipments and refunds that arrive at any pace.
+
+    One state per order id takes rows of all three streams in any order: the first order row by
+    its place in the files, the refunds' count and amount, and whether a shipment was returned.
+    It stays open, as refunds may come months later.  Exact copies of a refund are dropped by
+    a state of their own; copies of the others change nothing.  Refunds and shipments without an
+    order wait in the state and give no row.
+    """
+    def stream(name: str, **options) -> DataFrame:
+        return table_stream(spark, root, name, max_files_per_trigger, source=(sources or {}).get(name), **options)
+
+    orders = stream("shop_orders", with_arrival=True)
+    refunds = stream("refunds")
+    refunds = refunds.dropDuplicates(refunds.columns)
+    row, none = F.struct(*ORDER_FIELDS), F.lit(None)
+    order_type, arrival_type = orders.select(row.alias("r")).schema["r"].dataType, orders.schema[ARRIVAL].dataType
+
+    def event(rows: DataFrame, first=none, arrival=none, refunded=none, returned=none) -> DataFrame:
+        return rows.select("order_id", first.cast(order_type).alias("first"), arrival.cast(arrival_type).alias(ARRIVAL),
+                           refunded.cast("decimal(18,2)").alias("refunded"), returned.cast("int").alias("returned"))
+
+    events = (event(orders, first=row, arrival=F.col(ARRIVAL)).union(event(refunds, refunded=F.col("refund_amount")))
+              .union(event(stream("shipments"), returned=flag(F.lower("shipment_status") == "rto"))))
+    outcomes = events.groupBy("order_id").agg(
+        F.min_by("first", ARRIVAL).alias("first"), F.count("refunded").alias("refund_count"),
+        F.sum("refunded").cast("decimal(28,2)").alias("refund_amount"), F.max("returned").alias("rto_flag"))
+    run_available(outcomes, "update", f"{work}/checkpoint", changelog_writer(f"{work}/changes"))
+
+    current = current_rows(spark, work, "changes", ["order_id"], OUTCOME_SCHEMA).where(F.col("first").isNotNull())
+    known = cleaned_first_rows(
+        current, flag(F.col("refund_count") > 0).alias("refund_flag"),
+        F.coalesce("refund_amount", F.lit(0)).cast("decimal(28,2)").alias("refund_amount"),
+        F.coalesce("rto_flag", F.lit(0)).alias("rto_flag"))
+    lost = F.when((F.col("rto_flag") == 1) & (F.col("refund_flag") == 0), F.col("net_amount")).otherwise(0)
+    return known.select("order_id", "order_ts", "net_amount", "refund_flag", "refund_amount", "rto_flag",
+                        (F.col("refund_amount") + lost).cast("decimal(28,2)").alias("loss"))
+
+
+def stream_order_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome and loss of every order, kept current as orders, shipments and refunds stream in."""
+    work = work_dir_for(spark, "order_outcomes", root, "shop_orders", "shipments", "refunds")
+    return run_stream_order_outcomes(spark, root, work)

@@ -10,6 +10,7 @@ import pytest
 from compare import duck_connection
 from shoprisk.plans import approx, learned, rings
 from shoprisk.plans.reference_sql import reference_sql
+from shoprisk.plans.workspace import workspace_for
 
 PLACEHOLDER = "00000000-0000-0000-0000-000000000000"
 FLAGS = ["high_discount_flag", "new_user_flag", "cod_flag", "late_night_order_flag", "qty_outlier_flag",
@@ -144,3 +145,43 @@ def test_approx_weekly_active_users(spark, data_dir):
     for w, (orders, users) in exact.items():
         assert got[w][0] == orders
         assert got[w][1] <= orders and math.isclose(got[w][1], users, rel_tol=0.05, abs_tol=0.5)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_backtest_equals_a_plain_loop(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    rows = workspace_for(spark, root).fact.where("order_ts is not null").selectExpr(
+        "date(trunc(order_ts, 'month')) as month", *FLAGS, "risk_score_v1", "risk_score",
+        "int(refund_flag = 1 or rto_flag = 1) as bad").toPandas()
+
+    def auc(score, bad):
+        good, bad = score[bad == 0], score[bad == 1]
+        if not len(good) or not len(bad):
+            return None
+        return float(np.mean((bad[:, None] > good[None]) + 0.5 * (bad[:, None] == good[None])))
+
+    want = {}
+    for month in sorted(rows.month.unique())[1:]:
+        past, now = rows[rows.month < month], rows[rows.month == month]
+        x, y = np.column_stack((np.ones(len(past)), past[FLAGS].to_numpy(float))), past.bad.to_numpy(float)
+        w, learned_auc, loss = np.zeros(11), None, None
+        if 0 < y.sum() < len(y):
+            for _ in range(50):  # Newton's method on the mean log loss with the penalty
+                p = 1 / (1 + np.exp(-x @ w))
+                pull = np.r_[0, np.full(10, 0.01)]
+                w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(y) + np.diag(pull), x.T @ (p - y) / len(y) + pull * w)
+            p, bad = 1 / (1 + np.exp(-(w[0] + now[FLAGS].to_numpy(float) @ w[1:]))), now.bad.to_numpy()
+            learned_auc, loss = auc(p.round(9), bad), float(-np.mean(np.log(np.where(bad == 1, p, 1 - p))))
+        want[month] = (len(now), int(now.bad.sum()), auc(now.risk_score_v1.to_numpy(), now.bad.to_numpy()),
+                       auc(now.risk_score.to_numpy(), now.bad.to_numpy()), learned_auc, loss)
+    got = {r.month_start: tuple(r)[1:] for r in learned.monthly_model_backtest(spark, root).collect()}
+    assert got.keys() == want.keys() and len(got) > 3
+    for month, figures in got.items():
+        assert figures[:2] == want[month][:2]
+        assert figures[2:] == pytest.approx(want[month][2:], abs=1e-4)
+
+
+def test_backtest_without_orders_has_no_months(spark, data_dir):
+    fact = workspace_for(spark, f"{data_dir}/sf0.001").fact
+    assert learned.monthly_model_backtest_of(fact.limit(0)).count() == 0
+    assert learned.monthly_model_backtest_of(fact.limit(1)).count() == 0

@@ -159,7 +159,7 @@ def test_reports_job_reuses_a_build_of_the_same_inputs(spark, data_dir):
 
 def test_jobs_see_a_table_rewritten_in_place(spark, data_dir, scratch):
     import shutil
-    root = shutil.copytree(f"{data_dir}/sf0.001", f"{scratch}/raw")
+    root = shutil.copytree(f"{data_dir}/sf0.001", f"{scratch}/raw", copy_function=shutil.copyfile)
     path = f"{root}/shop_orders.parquet"
 
     def pincodes():

@@ -4,6 +4,7 @@ files arriving one per micro-batch, plus stop/restart and replay of a micro-batc
 import os
 import time
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -134,3 +135,37 @@ def test_a_backfilled_old_file_is_not_skipped(spark, data_dir, scratch, name, ta
     os.utime(f"{src}/part-00000.parquet", (old, old))
     got = run(spark, root, f"{scratch}/work", source=src)
     assert_same_rows(got, duck_connection(root), reference_sql(name))
+
+
+@pytest.mark.parametrize("first", ["shop_orders", "refunds", "shipments"])
+def test_outcomes_do_not_depend_on_how_the_streams_interleave(spark, data_dir, scratch, first):
+    root, tables = f"{data_dir}/odd", ("shop_orders", "refunds", "shipments")
+    sources = {t: f"{scratch}/{t}" for t in tables}
+    for t in tables:  # one table is complete before the others have more than a quarter of their files
+        split_table(root, t, sources[t], parts=4, stop=None if t == first else 1)
+    for stop in (3, None):
+        got = S.run_stream_order_outcomes(spark, root, f"{scratch}/work", sources, max_files_per_trigger=2)
+        for t in set(tables) - {first}:
+            split_table(root, t, sources[t], parts=4, start=1, stop=stop)
+    # Forget that the last micro-batch was committed: a restart re-reads it.
+    commits = sorted(int(f) for f in os.listdir(f"{scratch}/work/checkpoint/commits") if f.isdigit())
+    for leftover in (f"{commits[-1]}", f".{commits[-1]}.crc"):
+        os.remove(f"{scratch}/work/checkpoint/commits/{leftover}")
+    got = S.run_stream_order_outcomes(spark, root, f"{scratch}/work", sources, max_files_per_trigger=1)
+    assert_same_rows(got, duck_connection(root), reference_sql("stream_order_outcomes"))
+
+
+def test_a_rewritten_file_starts_over_and_a_new_one_does_not(spark, data_dir, scratch):
+    src = split_table(f"{data_dir}/sf0.001", "shop_orders", f"{scratch}/shop_orders.parquet", parts=3, stop=2)
+    orders = S.incremental_order_upsert(spark, scratch)
+    work = S.work_dir_for(spark, "order_upsert", scratch, "shop_orders")
+    split_table(f"{data_dir}/sf0.001", "shop_orders", src, parts=3, start=2)
+    assert S.work_dir_for(spark, "order_upsert", scratch, "shop_orders") == work
+    assert S.incremental_order_upsert(spark, scratch).count() > orders.count()
+    before = S.incremental_order_upsert(spark, scratch).selectExpr("sum(gross_amount)").first()[0]
+    for name in os.listdir(src):
+        table = pq.read_table(f"{src}/{name}")
+        place = table.column_names.index("gross_amount")
+        doubled = pc.cast(pc.add(table["gross_amount"], table["gross_amount"]), table["gross_amount"].type)
+        pq.write_table(table.set_column(place, "gross_amount", doubled), f"{src}/{name}")
+    assert S.incremental_order_upsert(spark, scratch).selectExpr("sum(gross_amount)").first()[0] == 2 * before
