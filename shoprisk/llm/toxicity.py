@@ -30,9 +30,12 @@ TERMS = 1 << 18
 FACTORS = 4
 MAX_TRAINING_DOCS = 8_000
 # A term gets a weight if this many documents of the sample hold it, and if the number of
-# toxic ones among them is this many standard deviations off what chance would give.
+# toxic ones among them is this many standard deviations off what chance would give.  It gets a
+# vector also if that is so only among the documents that hold some term with a weight, if
+# there are ``MIN_DOCS_BESIDE`` with both.
 MIN_DOCS = 5
 MIN_SURPLUS = 4.0
+MIN_DOCS_BESIDE = 10
 STEM = 4  # bytes of a word's beginning that make a term of their own
 THRESHOLD = 0.5
 
@@ -80,6 +83,30 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(total[ends], axis=0, prepend=total[:1])
 
 
+def _stands_out(texts: list[np.ndarray], labels: np.ndarray, min_docs: int) -> np.ndarray:
+    """For every term in ``min_docs`` texts, whether those are toxic more or less often than the others."""
+    terms, share = np.concatenate(texts), labels.mean()
+    seen = np.bincount(terms, minlength=TERMS)
+    toxic = np.bincount(terms, np.repeat(labels, [len(t) for t in texts]), TERMS)
+    return (seen >= min_docs) & (np.abs(toxic - share * seen) > MIN_SURPLUS * np.sqrt(share * (1 - share) * seen))
+
+
+def _stands_out_beside(texts: list[np.ndarray], labels: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """For every term, whether it stands out among the texts that hold one of the ``telling`` terms.
+
+    A group's name is as common in clean texts as in toxic ones, but not beside an insult.
+    """
+    holders = {}
+    for i, terms in enumerate(texts):
+        for term in terms[telling[terms]].tolist():
+            holders.setdefault(term, []).append(i)
+    found = np.zeros(TERMS, bool)
+    for rows in holders.values():
+        if 0 < labels[rows].sum() < len(rows):
+            found |= _stands_out([texts[i] for i in rows], labels[rows], MIN_DOCS_BESIDE)
+    return found
+
+
 def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 240, batch: int = 1024, rate: float = 0.02,
         sparsity: float = 1e-2, decay: float = 1e-3, seed: int = 7) -> FactorizationMachine:
     """Fit on texts given as their terms, by Adam steps on the logistic loss.
@@ -94,12 +121,10 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 240, batch: in
     weights, factors = np.zeros(TERMS, np.float32), np.zeros((TERMS, FACTORS), np.float32)
     if not len(labels) or labels.min() == labels.max():
         return FactorizationMachine(bias, weights, factors)
-    seen = np.bincount(np.concatenate(texts), minlength=TERMS)
-    toxic = np.bincount(np.concatenate(texts), np.repeat(labels, [len(t) for t in texts]), TERMS)
-    surplus = np.abs(toxic - share * seen) / np.sqrt(share * (1 - share) * np.maximum(seen, 1))
-    known = np.flatnonzero((seen >= MIN_DOCS) & (surplus >= MIN_SURPLUS))
-    if not len(known):
+    telling = _stands_out(texts, labels, MIN_DOCS)
+    if not telling.any():
         return FactorizationMachine(bias, weights, factors)
+    known = np.flatnonzero(telling | _stands_out_beside(texts, labels, telling))
     place = np.full(TERMS, -1)
     place[known] = np.arange(len(known))
     texts = [p[p >= 0] for p in (place[t] for t in texts)]
@@ -124,7 +149,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 240, batch: in
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient ** 2 - second)
         state -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-4)
-        state[:, 0] = np.sign(state[:, 0]) * np.maximum(np.abs(state[:, 0]) - rate * sparsity, 0)
+        state[:, 0] = np.sign(state[:, 0]) * np.maximum(np.abs(state[:, 0]) - rate * sparsity, 0) * telling[known]
     weights[known], factors[known] = state[:, 0], state[:, 1:]
     return FactorizationMachine(bias, weights, factors)
 

@@ -32,6 +32,20 @@ def test_a_pair_of_words_is_learned_that_single_words_do_not_show():
     assert fool < 0.5 and them < 0.5 and both > 0.5
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_a_pair_is_learned_whose_second_word_is_common_in_clean_texts(seed):
+    rng = random.Random(seed)
+    texts, labels = [], []
+    for _ in range(8000):  # made-up texts: "fool" is abuse only beside the group, most abuse is another word's
+        insult, group, slur = rng.random() < 0.015, rng.random() < 0.25, rng.random() < 0.045
+        words = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(30)] + ["fool"] * insult + ["group"] * group
+        texts.append(terms_of(" ".join(words + ["slur"] * slur)))
+        labels.append(insult and group or slur)
+    model = fit(texts, np.array(labels))
+    fool, group, both = model.scores([terms_of("fool"), terms_of("group"), terms_of("fool group")])
+    assert fool < 0.5 and group < 0.5 and both > 0.5
+
+
 def test_terms_ignore_case_digits_and_punctuation():
     assert np.array_equal(terms_of("A fool, 12 FOOLS!"), terms_of("a fools\nfool"))
     assert len(terms_of(None)) == len(terms_of("")) == len(terms_of("12 --")) == 0
