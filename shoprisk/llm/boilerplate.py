@@ -20,7 +20,7 @@ from ..sources.readers import table_path
 from .selection import BROADCAST_BYTES
 
 MOST_SHARE = 0.3
-MIN_PAGES = 3  # that have the line: what two pages share need not be the site's
+MIN_PAGES = 2  # that have the line: a site's only page repeats nothing
 
 # Parts of a page without text, and tags that end a line; other tags stand inside one.
 _HIDDEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"

@@ -10,7 +10,7 @@ from shoprisk.llm import boilerplate
 from shoprisk.llm.boilerplate import drop_boilerplate, page_host, page_lines, page_texts
 
 
-def plain(pages, share=0.3, least=3):
+def plain(pages, share=0.3, least=2):
     totals, counts = Counter(h for _, h, _ in pages), Counter((h, x) for _, h, lines in pages for x in set(lines or ()))
     known = {(h, x) for (h, x), n in counts.items() if h and n >= least and n > share * totals[h]}
     return sorted((i or -1, "\n".join(x for x in lines or () if (h, x) not in known), len(lines or ())) for i, h, lines in pages)
@@ -30,6 +30,12 @@ def test_lines_go_by_their_share_of_the_host(spark, monkeypatch, broadcast):
     assert any(r.n_dropped for r in got)
 
 
+def test_a_line_on_two_of_four_pages_goes(spark):
+    pages = [(i, "a", ["menu"] * (i < 2) + [f"text {i}"]) for i in range(4)] + [(9, "b", ["menu"])]
+    got = drop_boilerplate(spark.createDataFrame(pages, "page_id long, host string, lines array<string>")).collect()
+    assert {r.page_id: r.text for r in got} == {0: "text 0", 1: "text 1", 2: "text 2", 3: "text 3", 9: "menu"}
+
+
 def test_markup_becomes_lines(spark):
     html = ("<!-- no --><title>T &amp; t</title><script>var x='<p>';</script><ul><li><a href='/'>Home</a></li></ul>"
             "<P class=x>One <b>two</b>\nthree<br/>1 < 2 <style>p{}")
