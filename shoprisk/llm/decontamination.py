@@ -4,7 +4,7 @@ Texts are reduced to templates: words in lower case, with numbers, units after a
 and names replaced by typed placeholders.  Windows of five template words are hashed and
 joined between documents and benchmark items.  What stands in the placeholders is compared
 afterwards: in a question that was only given new values, the same old value always turns
-into the same new one.
+into the same new one.  Questions too short for a window are looked for word by word.
 
 The scan over the documents drops windows that no benchmark item can have, by a bitmap
 whose size is fixed however large the benchmark is.  What is left is a small table, joined
@@ -29,6 +29,7 @@ from .selection import without_documents
 WINDOW = 5
 MIN_WORDS = 3  # words in a window that are not placeholders; a row of numbers is no template
 MIN_SIMILARITY = 0.8
+SHORTEST = 3  # words; shorter items are phrases of everyday text
 FILTER_BITS = 24
 
 # Words that are a unit where they follow a number.
@@ -45,7 +46,7 @@ _BASE, _STEP, _MIX = 0x100000001B3, np.uint64(0x9FB21C651E98DF25), np.uint64(0xD
 _GROUP_BYTES = 1 << 20  # texts worked on at a time
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's base and of its inverse, modulo 2**64."""
     ones = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
@@ -90,17 +91,19 @@ _UNIT_HASHES = np.concatenate([_words(np.frombuffer(u.encode(), np.uint8))[1] fo
 def template_windows(texts: list[str | None]) -> tuple[np.ndarray, ...]:
     """All template windows of some texts: the text's number, the window's position in it,
     its hash, and what stands in the window's placeholders (0 where it has a word)."""
-    return _both_templates(texts)[0]
+    return _forms(texts, [])[0]
 
 
-def _both_templates(texts: list[str | None]) -> list[tuple[np.ndarray, ...]]:
-    """The template windows of some texts, then those with the first word of a sentence never a name.
+def _forms(texts: list[str | None], lengths: list[int] | None) -> dict[int, tuple[np.ndarray, ...]]:
+    """What can be matched of some texts: form 0 has their template windows, form 1 those with the first
+    word of a sentence never a name, and a form n of 3 or more sequences of n words as they are.
 
-    The second do not depend on what else a text says, so a copied passage always has them.
+    Form 1 does not depend on what else a text says, so a copied passage always has it.  Sequences
+    are all those of ``lengths``; without these, each text that has no window in form 1 is one.
     """
     encoded = [b"\n" + (t or "").encode("utf-8", "surrogatepass") for t in texts]
     if not encoded:
-        return [_templates(*[np.zeros(0, t) for t in (int, np.uint64, bool, bool, bool, bool)])] * 2
+        return dict.fromkeys((0, 1), _templates(*[np.zeros(0, t) for t in (int, np.uint64, bool, bool, bool, bool)]))
     starts, hashes, number, capital, opening = _words(np.frombuffer(b"".join(encoded), np.uint8))
     text = np.searchsorted(np.cumsum([len(e) for e in encoded]), starts, side="right")
     unit = np.insert(number[:-1], 0, False)[:len(number)] & np.isin(hashes, _UNIT_HASHES) & ~opening
@@ -108,7 +111,24 @@ def _both_templates(texts: list[str | None]) -> list[tuple[np.ndarray, ...]]:
     own = _mixed(hashes + text.astype(np.uint64))
     inside = capital & ~opening & ~unit
     name = capital & np.isin(own, own[capital & ~opening]) & ~unit
-    return [_templates(text, hashes, number, unit, n, opening) for n in (name, inside)]
+    forms = {i: _templates(text, hashes, number, unit, n, opening) for i, n in enumerate((name, inside))}
+    if lengths is not None:
+        return forms | {n: _sequences(text, hashes, n) for n in lengths}
+    size = np.bincount(text, minlength=len(texts))
+    size[forms[1][0]] = 0
+    for n in np.unique(size[size >= SHORTEST]).tolist():
+        found = _sequences(text, hashes, n)
+        forms[n] = tuple(part[size[found[0]] == n] for part in found)
+    return forms
+
+
+def _sequences(text: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """All runs of ``length`` words within a text, in the shape of windows without placeholders."""
+    up, down = _powers(1 << max(16, len(hashes).bit_length()))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:len(hashes)])))
+    at = np.flatnonzero(text[:max(0, len(text) - length + 1)] == text[length - 1:])
+    window = _mixed((total[at + length] - total[at]) * down[at])
+    return text[at], at - np.searchsorted(text, text[at]), window, np.zeros((len(at), WINDOW), np.uint64)
 
 
 def _templates(text, hashes, number, unit, name, opening) -> tuple[np.ndarray, ...]:
@@ -129,8 +149,8 @@ def _templates(text, hashes, number, unit, name, opening) -> tuple[np.ndarray, .
     return text[at], at - first, window[at], np.stack([slots[at + k] for k in range(WINDOW)], axis=1)
 
 
-def _windows(table: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """Template windows of a table (columns ``key`` and ``text``), those set in ``bitmap`` if given."""
+def _windows(table: DataFrame, key: str, bitmap: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
+    """What can be matched of a table (columns ``key`` and ``text``), only what is set in ``bitmap`` if given."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -138,9 +158,9 @@ def _windows(table: DataFrame, key: str, bitmap: np.ndarray | None = None) -> Da
             groups = np.cumsum([4 * len(t or "") // 3 for t in texts]) // _GROUP_BYTES
             for group in np.unique(groups):
                 part = np.flatnonzero(groups == group)
-                both = _both_templates([texts[i] for i in part])
-                form = np.repeat([0, 1], [len(b[0]) for b in both])
-                text, at, window, slots = map(np.concatenate, zip(*both))
+                forms = _forms([texts[i] for i in part], lengths)
+                form = np.repeat(list(forms), [len(f[0]) for f in forms.values()])
+                text, at, window, slots = map(np.concatenate, zip(*forms.values()))
                 if bitmap is not None:
                     place = window >> np.uint64(64 - FILTER_BITS)
                     hit = (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -163,18 +183,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = M
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other columns
     are not read.  ``similarity`` is the share of the item's windows that one passage of the
     document has in the item's order; ``changed_values`` counts the item's numbers, units and
-    names that the passage replaces.  Items of fewer than five words, null texts included,
-    match nothing.  Repeated rows on either side give one row; rows without id are ignored.
+    names that the passage replaces.  Items without a window, such as "What is 17 * 24?", match where
+    all their words follow each other unchanged; those of fewer than three words, null texts
+    included, match nothing.  Repeated rows on either side give one row; rows without id are ignored.
     """
     limit_batches(docs.sparkSession)
     items = (_windows(benchmark.where(F.col("item_id").isNotNull()), "item_id").drop("copy").distinct()
              .withColumnsRenamed({"slots": "item_slots", "at": "item_at"}))
+    lengths = [r.form for r in items.where("form > 1").select("form").distinct().collect()]
     places = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("place")).distinct()
     bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     found = places.toPandas()["place"].to_numpy(np.int64)  # at most 2**FILTER_BITS values
     np.bitwise_or.at(bitmap, found >> 3, (1 << (found & 7)).astype(np.uint8))
 
-    hits = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", bitmap).distinct().join(items, ["form", "window"])
+    hits = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", bitmap, lengths).distinct().join(items, ["form", "window"])
     # An item may have a window several times: the place counts at which most windows are as far from the document's.
     aligned = Window.partitionBy("doc_id", "copy", "item_id", "form", F.col("at") - F.col("item_at"))
     hits = (hits.withColumn("beside", F.count("*").over(aligned)).groupBy("doc_id", "copy", "item_id", "form", "at")

@@ -77,3 +77,12 @@ def test_capitals_elsewhere_in_a_text_do_not_hide_a_copy(spark):
     docs = spark.createDataFrame([(1, f'He read "The Old House" and asked, "How are you?". {item}')], "doc_id long, text string")
     rows = benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert [(r.doc_id, r.similarity, r.changed_values) for r in rows] == [(1, 1.0, 0)]
+
+
+def test_questions_without_a_window_are_found_word_by_word(spark):
+    items = ["What is 17 * 24?", "Who wrote Hamlet?", "1 2 3 4 5 6 7 8", "the end", "", "Name it"]
+    docs = ["Quiz: what is 17 * 24? Or more?", "What is 18 * 24?", "who wrote\nhamlet", "Who wrote the end of Hamlet?",
+            "0 1 2 3 4 5 6 7 8 9", "1 2 3 4 5 6 7", "Name it. WHO WROTE HAMLET? 408.", "what is", None]
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 1.0, 0), (2, 1, 1.0, 0), (4, 2, 1.0, 0), (6, 1, 1.0, 0)]
