@@ -35,11 +35,12 @@ def order_item_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def payment_rollup(payments: DataFrame) -> DataFrame:
     """Per order with attempts: failed attempts in any position and the method of the final
-    attempt (latest ``attempt_ts``, ties to the larger ``payment_id``).  Expects clean
+    attempt (latest ``attempt_ts``, ties to the larger ``payment_id``, then by the other columns, so that
+    conflicting copies of an attempt give the same method every time).  Expects clean
     payments (status and method lower-cased, null method 'unknown')."""
     return payments.groupBy("order_id").agg(
         F.count_if(F.col("payment_status") == "failed").cast("long").alias("payment_fail_count_before_success"),
-        F.max_by("payment_method", F.struct("attempt_ts", "payment_id")).alias("payment_method"),
+        F.max_by("payment_method", F.struct("attempt_ts", "payment_id", "payment_status", "payment_method")).alias("payment_method"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import money_sum, month_start, normalised_text, safe_ratio, week_start
 from ..operators.scoring import SIGNALS
+from ..operators.stats import join_small
 from .reports import pattern, pattern_report
 from .workspace import workspace_for
 
@@ -144,7 +145,7 @@ def coupon_risk(spark: SparkSession, root: str) -> DataFrame:
            .agg(F.count("*").alias("orders"),
                 F.count_if(F.col("refund_flag") == 1).alias("refunded_orders"),
                 F.count_if(F.col("risk_band") == "High").alias("flagged_orders")))
-    return (per.join(F.broadcast(listed), "coupon_id", "left")
+    return (join_small(per, listed, "coupon_id")
             .select("coupon_id", "orders", "refunded_orders",
                     safe_ratio(F.col("refunded_orders"), F.col("orders")).alias("refund_rate"),
                     "flagged_orders",

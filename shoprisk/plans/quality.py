@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.stats import join_small
 from ..sources.readers import read_table
 from ..sources.schemas import RAW_TABLES
 from ..sources.sinks import job_output_root, publish_tables, read_published
@@ -115,9 +116,7 @@ def order_rule_flags(orders: DataFrame, users: DataFrame, coupons: DataFrame) ->
     known_coupons = coupons.select("coupon_id").where(F.col("coupon_id").isNotNull()).distinct() \
         .withColumn("_known_coupon", F.lit(True))
     versions = (orders.drop("_pos").distinct().groupBy("order_id").agg(F.count("*").alias("_versions")))
-    j = (orders.join(known_users, "user_id", "left")
-         .join(F.broadcast(known_coupons), "coupon_id", "left")
-         .join(versions, "order_id", "left"))
+    j = join_small(orders.join(known_users, "user_id", "left").join(versions, "order_id", "left"), known_coupons, "coupon_id")
     discount = F.coalesce(F.col("discount_amount"), F.lit(0))
     rules: dict[str, Column] = {
         "missing_order_ts": F.col("order_ts").isNull(),

@@ -8,10 +8,9 @@ every report) are persisted once, so each is computed a single time per workspac
 
 Join plan for the fact table.  The clean order table comes out of a ``groupBy`` on
 ``order_id``, so the four rollups keyed by ``order_id`` join without re-shuffling the
-orders; the two ``user_id`` lookups and the session lookup follow; the coupon list is
-a fixed, small table and is always broadcast; the per-category statistics (one row
-per category, each category holding a large share of orders) are broadcast after
-counting them.  The remaining lookups (devices, pincodes) are left to adaptive
+orders; the two ``user_id`` lookups and the session lookup follow; the coupon list
+and the per-category statistics (few rows, of which some match a large share of all orders)
+are broadcast after counting them.  The remaining lookups (devices, pincodes) are left to adaptive
 execution: it broadcasts a side whose measured size is under the threshold and
 otherwise keeps a sort-merge join, splitting skewed partitions (the placeholder
 device, forwarding pincodes).
@@ -21,6 +20,7 @@ from __future__ import annotations
 
 import threading
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -65,15 +65,13 @@ class RiskWorkspace:
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise a stage once and cut its lineage.
 
-        The stage is written as a reliable checkpoint in the session's shared
-        checkpoint folder (so a lost executor re-reads it instead of recomputing every
-        join) and then cached; later plans start from that small leaf rather than
-        re-analysing the whole build.
+        The stage is written as Parquet to a folder of its own in the session's shared folder, so a
+        lost executor re-reads it instead of recomputing every join, and each later plan
+        starts from that leaf and reads only the columns it needs.
         """
-        shared_dir(self.spark)
-        cut = df.checkpoint(eager=True).persist(self.storage_level)
-        self._persisted.append(cut)
-        return cut
+        path = f"{shared_dir(self.spark)}/stages/{uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _reuse(self, df: DataFrame) -> DataFrame:
         """Cache a stage that several branches of the build read (computed on first use)."""
@@ -205,9 +203,8 @@ class RiskWorkspace:
                   .join(lookup(self.coupon_variety, "user_id"), "user_id", "left")
                   .join(sessions, "session_id", "left")
                   .join(lookup(self.device_reuse, "device_id", sessions), "device_id", "left")
-                  .join(lookup(self.pincode_reuse, "shipping_pincode"), "shipping_pincode", "left")
-                  .join(F.broadcast(coupons), "coupon_id", "left"))
-        return self.with_category_zscore(joined)
+                  .join(lookup(self.pincode_reuse, "shipping_pincode"), "shipping_pincode", "left"))
+        return self.with_category_zscore(join_small(joined, coupons, "coupon_id"))
 
     def with_category_zscore(self, orders: DataFrame) -> DataFrame:
         """Add ``order_value_zscore_by_category``: net amount standardised by its top

@@ -142,3 +142,13 @@ def test_running_totals_match_windows(spark, parts):
     want = df.withColumns({"part": F.sum("part").over(so_far), "top": F.max("top").over(so_far)})
     got = running_within_groups(df, ["g"], order, sums=["part"], highest=["top"], num_partitions=parts)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_conflicting_copies_of_an_attempt_give_one_method(spark):
+    import datetime as dt
+    t = dt.datetime(2025, 9, 1)
+    rows = [(1, 7, t, method, status) for method in ("upi", "card", "cod") for status in ("failed", "success")]
+    schema = "payment_id bigint, order_id bigint, attempt_ts timestamp_ntz, payment_method string, payment_status string"
+    for parts in (rows, rows[::-1], rows[3:] + rows[:3]):
+        found = payment_rollup(spark.createDataFrame(parts, schema).repartition(3)).first()
+        assert found.payment_method == "upi"
