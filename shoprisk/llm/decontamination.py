@@ -43,10 +43,10 @@ cent cents dollar dollars euro euros rupee rupees percent degrees
 
 _NUMBER, _UNIT, _NAME = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 _BASE, _STEP, _MIX = 0x100000001B3, np.uint64(0x9FB21C651E98DF25), np.uint64(0xD6E8FEB86659FD93)
-_GROUP_BYTES = 1 << 20  # texts worked on at a time
+_GROUP_BYTES = 1 << 19  # texts worked on at a time
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's base and of its inverse, modulo 2**64."""
     ones = np.full(size, _BASE, np.uint64), np.full(size, pow(_BASE, -1, 1 << 64), np.uint64)
