@@ -55,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     etl.add_argument("--output", required=True, help="folder for the published tables")
     etl.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     etl.add_argument("--input-format", action="append", default=[], metavar="TABLE=FORMAT",
-                     help="a raw table stored as <table>.csv, .json or .jsonl, such as products=json; repeatable")
+                     help="a raw table stored as <table>.csv (csv_lines if no field has line breaks), .json or .jsonl, "
+                          "such as products=json; repeatable")
     q = sub.add_parser("query", help="run one query and write its result")
     q.add_argument("name")
     q.add_argument("--input", required=True)

@@ -42,7 +42,7 @@ def run_order_risk_etl(spark: SparkSession, root: str, out_root: str | None = No
                        fmt: str = "parquet", formats: dict[str, str] | None = None) -> DataFrame:
     """Build and publish the three output tables (Parquet, or headed CSV for desktop
     dashboards); returns (output_table, n_rows).  ``formats`` names the inputs that are
-    delivered as ``csv``, ``json`` or ``jsonl``."""
+    delivered as ``csv``, ``csv_lines``, ``json`` or ``jsonl``."""
     out_root = out_root or default_output_root(spark, root)
     signature = input_signature(spark, root, formats)  # before reading: a change meanwhile makes the run outdated
     ws = workspace_for(spark, root, formats)

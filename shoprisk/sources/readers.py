@@ -49,7 +49,8 @@ def _conform(df: DataFrame, spec: TableSpec, extra: list[Column] | None = None)
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
-    return f"{root.rstrip('/')}/{name}.{fmt}"
+    """Where a table is stored; ``csv_lines`` is a way to read ``.csv`` files."""
+    return f"{root.rstrip('/')}/{name}.{fmt.removesuffix('_lines')}"
 
 
 def _position(*inside: Column) -> Column:
@@ -136,8 +137,9 @@ def read_raw_tables(spark: SparkSession, root: str, formats: dict[str, str] | No
     """All nine raw tables, keyed by name; the file position is attached only to the
     tables whose cleaning needs it.  ``formats`` names the tables that are stored as ``csv``,
     ``json`` (one document) or ``jsonl`` (a record per line), as ``<root>/<table>.<format>``,
-    instead of Parquet."""
-    readers = {"csv": read_csv_table, "json": read_json_table, "jsonl": partial(read_json_table, multi_line=False)}
+    instead of Parquet.  ``csv_lines`` is CSV without line breaks in its fields, of which many
+    tasks can read one large file."""
+    readers = {"csv": read_csv_table, "csv_lines": partial(read_csv_table, multi_line=False), "json": read_json_table, "jsonl": partial(read_json_table, multi_line=False)}
     tables = {}
     for name, spec in RAW_TABLES.items():
         fmt, positioned = (formats or {}).get(name, "parquet"), name in FIRST_IN_FILE_ORDER

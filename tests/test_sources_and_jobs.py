@@ -191,3 +191,28 @@ def test_csv_first_row_in_file_order(spark, scratch):
     users = clean_users(read_csv_table(spark, path, USERS, with_position=True))
     rows = {r.user_id: (r.home_pincode, r.device_id) for r in users.collect()}
     assert rows == {1: ("110001", "dev-b"), 2: ("400001", "dev-a")}
+
+
+def test_a_large_csv_file_is_read_by_many_tasks_and_keeps_its_first_rows(spark, data_dir, scratch):
+    import os
+    import shutil
+
+    from pyarrow import csv
+
+    from shoprisk.operators.cleaning import clean_orders
+    from shoprisk.sources.readers import read_raw_tables
+    from shoprisk.sources.schemas import RAW_TABLES
+    root = f"{scratch}/raw"
+    os.mkdir(root)
+    for name in RAW_TABLES:
+        shutil.copyfile(f"{data_dir}/odd/{name}.parquet", f"{root}/{name}.parquet")
+    csv.write_csv(pq.read_table(f"{root}/shop_orders.parquet"), f"{root}/shop_orders.csv")
+    want = sorted(map(str, clean_orders(read_raw_tables(spark, root)["shop_orders"]).collect()))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        orders = read_raw_tables(spark, root, {"shop_orders": "csv_lines"})["shop_orders"]
+        assert orders.rdd.getNumPartitions() > 4
+        assert sorted(map(str, clean_orders(orders).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
