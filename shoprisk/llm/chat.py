@@ -15,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .running import bind, with_running
+
 _AND, _END = "<|and|>", "<|end|>\n"
 LEARNED_ROLE = "assistant"
+BLOCK_CHARS = 1024  # a place in a text is found by counting from its block's start, not from the text's
 
 
 def escape(text: Column) -> Column:
@@ -28,14 +31,16 @@ def unescape(text: Column) -> Column:
 
 
 def _messages(turns: Column) -> Column:
-    """Join the texts of neighbouring turns that have the same role."""
-    def add(done: Column, turn: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(turn["role"].alias("role"), F.array_append(last["texts"], turn["text"]).alias("texts"))
-        return F.when(last["role"] == turn["role"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))) \
-            .otherwise(F.concat(done, F.array(F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts")))))
-
-    return F.aggregate(turns, F.lit([]).cast("array<struct<role:string,texts:array<string>>>"), add)
+    """Join the texts of neighbouring turns that have the same role: cut where the role changes."""
+    role = F.transform(turns, lambda turn: turn["role"])
+    earlier = F.slice(F.concat(F.array(F.lit(None).cast("string")), role), F.lit(1), F.size(turns))
+    changes = F.transform(F.arrays_zip(role.alias("role"), earlier.alias("earlier")),
+                          lambda turn, i: F.when(~turn["role"].eqNullSafe(turn["earlier"]), i))
+    starts = F.array_compact(changes)
+    ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(turns)))
+    return F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda own: F.struct(
+        F.get(turns, own["start"])["role"].alias("role"),
+        F.transform(F.slice(turns, own["start"] + 1, own["end"] - own["start"]), lambda turn: turn["text"]).alias("texts")))
 
 
 def _pieces(message: Column) -> Column:
@@ -66,16 +71,12 @@ def format_conversations(turns: DataFrame) -> DataFrame:
               .agg(F.array_sort(F.collect_list(turn)).alias("turns")))
     cut = (listed.select("conv_id", _messages(F.col("turns")).alias("messages"))
            .select("conv_id", F.flatten(F.transform("messages", _pieces)).alias("pieces")))
-    start = F.struct(F.lit(1).alias("at"), F.lit([]).cast("array<struct<at:int,length:int>>").alias("parts"))
-
-    def step(done: Column, piece: Column) -> Column:
-        length = F.length(piece["text"])
-        part = F.array(F.struct(done["at"].alias("at"), length.alias("length")))
-        return F.struct((done["at"] + length).alias("at"),
-                        F.when(piece["learned"], F.concat(done["parts"], part)).otherwise(done["parts"]).alias("parts"))
-
-    return cut.select("conv_id", F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("formatted"),
-                      F.aggregate("pieces", start, step, lambda done: done["parts"]).alias("learned"))
+    cut = with_running(cut.withColumn("lengths", F.transform("pieces", lambda piece: F.length(piece["text"]))),
+                       {"before": "lengths"}, 0, lambda a, b: a + b)
+    placed = F.arrays_zip(F.col("pieces.learned").alias("learned"), F.col("lengths").alias("length"), F.col("before").alias("before"))
+    return cut.select("conv_id", F.array_join("pieces.text", "").alias("formatted"),
+                      F.transform(F.filter(placed, lambda p: p["learned"]), lambda p: F.struct(
+                          (p["before"] + 1).alias("at"), p["length"].alias("length"))).alias("learned"))
 
 
 def _role(message: Column) -> Column:
@@ -85,13 +86,22 @@ def _role(message: Column) -> Column:
 def read_conversations(formatted: DataFrame) -> DataFrame:
     """Add to the table that ``format_conversations`` gives what is read back from it: ``turns``
     as role and text, and ``learned_text``, all text under the loss mask, unescaped."""
-    messages = F.slice(F.split("formatted", r"<\|end\|>\n"), 1, F.size(F.split("formatted", r"<\|end\|>\n")) - 1)
+    messages = F.transform(
+        F.slice(F.split("formatted", r"<\|end\|>\n"), 1, F.size(F.split("formatted", r"<\|end\|>\n")) - 1),
+        lambda m: F.struct(_role(m).alias("role"), F.split(F.regexp_replace(m, r"(?s)\A<\|.*?\|>", ""), r"<\|and\|>").alias("texts")))
     turns = F.flatten(F.transform(messages, lambda m: F.transform(
-        F.split(F.regexp_replace(m, r"(?s)\A<\|.*?\|>", ""), r"<\|and\|>"),
-        lambda text: F.struct(_role(m).alias("role"),
-                              unescape(text).alias("text")))))
-    learned = F.transform("learned", lambda part: unescape(F.substr("formatted", part["at"], part["length"])))
-    return formatted.select("*", turns.alias("turns"), F.array_join(learned, "").alias("learned_text"))
+        m["texts"], lambda text: F.struct(m["role"].alias("role"), unescape(text).alias("text")))))
+
+    def learned(blocks: Column) -> Column:
+        """The parts under the mask, each cut from the few blocks that it lies in."""
+        def cut(part: Column) -> Column:
+            first = F.floor((part["at"] - 1) / BLOCK_CHARS).cast("int")
+            last = F.floor((part["at"] + part["length"] - 1) / BLOCK_CHARS).cast("int")
+            return F.substr(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), part["at"] - first * BLOCK_CHARS, part["length"])
+        return F.transform("learned", lambda part: unescape(cut(part)))
+
+    blocks = F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    return formatted.select("*", turns.alias("turns"), F.array_join(bind(blocks, learned), "").alias("learned_text"))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import shared_dir
 from ..sources.readers import table_path
+from .running import with_running
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -84,38 +85,59 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _found(text: Column, kind: str, pattern: str, strict: bool) -> Column:
-    """Matches of a pattern as an array of spans; ``end`` is exclusive, in code points.
+def _parts(text: Column, kind: str, pattern: str) -> Column:
+    """Matches of a pattern, each with the gap of text before it."""
+    gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.filter(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), lambda p: p["match"].isNotNull())
+    return F.when(text.rlike(NEEDS[kind]), parts).otherwise(F.lit([]).cast("array<struct<gap:string,match:string>>"))
+
 
-    The text between matches tells where they are: a match begins after all gaps and matches
-    before it.
+def _spans(parts: str, before: str, kind: str, strict: bool) -> Column:
+    """The valid matches as spans; ``end`` is exclusive, in code points.
+
+    A match begins after all gaps and matches before it, whose length is in ``before``.
     """
-    spans = "array<struct<kind:string,start:int,end:int,value:string,strict:boolean,before:string>>"
-    gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.lit([]).cast(spans).alias("spans"))
+    def span(place: Column) -> Column:
+        gap, match = place["part"]["gap"], place["part"]["match"]
+        begin = place["before"] + F.length(gap)
+        return F.struct(F.lit(kind).alias("kind"), begin.alias("start"), (begin + F.length(match)).alias("end"), match.alias("value"),
+                        F.lit(strict).alias("strict"), F.substring(gap, -CONTEXT, CONTEXT).alias("before"))
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["gap"])
-        end = begin + F.length(part["match"])
-        left = F.greatest(begin - CONTEXT, F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), part["match"].alias("value"),
-                        F.lit(strict).alias("strict"), F.substr(text, left + 1, begin - left).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
+    placed = F.arrays_zip(F.col(parts).alias("part"), F.col(before).alias("before"))
+    return F.transform(F.filter(placed, lambda p: _valid(kind, p["part"]["match"])), span)
 
-    parts = F.filter(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), lambda p: p["match"].isNotNull())
-    found = F.filter(F.aggregate(parts, start, step)["spans"], lambda s: _valid(kind, s["value"]))
-    return F.when(text.rlike(NEEDS[kind]), found).otherwise(F.lit([]).cast(spans))
+
+def _drop_overlapping(found: DataFrame) -> DataFrame:
+    """Keep of ``loose`` the spans that overlap no strict one.
+
+    In the order of their starts, a span is free if all strict ones before it end before it
+    starts, and the next strict one starts after it ends.
+    """
+    last = (1 << 31) - 1
+    by_start = F.array_sort(F.transform(F.concat("strict", "loose"), lambda s: F.struct(s["start"].alias("start"), s.alias("span"))))
+    spans = found.withColumn("spans", F.when(F.size("loose") > 0, by_start).otherwise(F.slice(by_start, 1, 0))["span"])
+    spans = spans.withColumns({
+        "ends": F.transform("spans", lambda s: F.when(s["strict"], s["end"]).otherwise(0)),
+        "starts": F.transform(F.reverse("spans"), lambda s: F.when(s["strict"], s["start"]).otherwise(last))})
+    spans = with_running(spans, {"ended": "ends"}, 0, lambda a, b: F.greatest(a, b))
+    spans = with_running(spans, {"next": "starts"}, last, lambda a, b: F.least(a, b))
+    placed = F.arrays_zip(F.col("spans").alias("span"), F.col("ended").alias("ended"), F.reverse("next").alias("next"))
+    free = F.filter(placed, lambda p: ~p["span"]["strict"] & (p["ended"] <= p["span"]["start"]) & (p["next"] >= p["span"]["end"]))
+    return spans.select("doc_id", "strict", F.transform(free, lambda p: p["span"]).alias("loose"))
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """(doc_id, strict, loose): spans of the strict patterns, and those of the loose ones that
     overlap none of them."""
     text = F.coalesce("text", F.lit(""))
-    strict = F.concat(*[_found(text, kind, STRICT[kind], True) for kind in KINDS])
-    loose = F.concat(*[_found(text, kind, pattern, False) for kind, pattern in LOOSE.items()])
-    return docs.select("doc_id", strict.alias("strict"), loose.alias("loose")).select(
-        "doc_id", "strict", F.filter("loose", lambda c: ~F.exists(
-            "strict", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))).alias("loose"))
+    searches = [(f"strict {k}", k, STRICT[k], True) for k in KINDS] + [(f"loose {k}", k, p, False) for k, p in LOOSE.items()]
+    parts = docs.select("doc_id", *[_parts(text, kind, pattern).alias(name) for name, kind, pattern, _ in searches])
+    sized = parts.withColumns({f"{name} sizes": F.transform(name, lambda p: F.length(p["gap"]) + F.length(p["match"]))
+                               for name, *_ in searches})
+    placed = with_running(sized, {f"{name} before": f"{name} sizes" for name, *_ in searches}, 0, lambda a, b: a + b)
+    spans = {strict: F.concat(*[_spans(name, f"{name} before", kind, strict) for name, kind, _, own in searches if own == strict])
+             for strict in (True, False)}
+    return _drop_overlapping(placed.select("doc_id", spans[True].alias("strict"), spans[False].alias("loose")))
 
 
 def _by_kind(kind: Column, make: Callable[[str], Column]) -> Column:

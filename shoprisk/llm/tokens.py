@@ -72,13 +72,16 @@ class Encoder:
 
     A byte-level tokenizer never joins what stands before white space with what comes after,
     nor a word with its punctuation, so its texts are encoded in pieces cut there, and each
-    distinct piece only once.  Other tokenizers get whole texts.  Strings of special tokens
-    in a text are ordinary text.
+    distinct piece only once.  Other tokenizers get whole texts.
+
+    Text that spells a special token, such as ``<|endoftext|>``, becomes that token, as the
+    library does by default; with ``special_as_text`` it is ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (special_as_text and t.special)]
         before = self.tokenizer.pre_tokenizer
         self.in_pieces = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(before) \
             and "use_regex=True" in repr(before) and "Sequence" not in repr(before)
@@ -89,7 +92,7 @@ class Encoder:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if not self.in_pieces:
+        if not self.in_pieces or any(token in text for token in self.whole):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if _UNEVEN.search(text):
             return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
@@ -98,11 +101,12 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
+def _encoder(path: str, special_as_text: bool) -> Encoder:
+    return Encoder(path, special_as_text)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
+                      special_as_text: bool = False) -> DataFrame:
     """Encode every whole text and write the ids to files in ``folder``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read.  Each document ends with
@@ -110,7 +114,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     of ``doc_id``, repeated ones in the order of their texts.  Gives one row per file:
     ``path``, ``start`` (ids in the files before it), ``n_docs`` and ``n_ids``.  Rows without
     ``doc_id`` come first and are read back with the smallest 64-bit id.  No documents give
-    no files.  ``tokenizer`` is a file that every executor has.
+    no files.  ``tokenizer`` is a file that every executor has; ``special_as_text`` is as in
+    ``Encoder``.
     """
     limit_batches(docs.sparkSession)
 
@@ -120,7 +125,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             if writer is None:
                 system, path, address = new_file(folder, ".ids")
                 writer = PackedWriter(system.open_output_stream(path))
-            encode, end = _encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+            encode, end = _encoder(tokenizer, special_as_text).encode, np.array([end_id], "<u4").tobytes()
             texts = [encode(t) + end for t in rows["text"].fillna("")]
             for at in range(0, len(texts), 1024):
                 part = texts[at:at + 1024]
@@ -163,9 +168,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
             .mapInPandas(read, "doc_id long, start long, ids binary"))
 
 
-def token_index(docs: DataFrame, tokenizer: str) -> DataFrame:
+def token_index(docs: DataFrame, tokenizer: str, special_as_text: bool = False) -> DataFrame:
     """Write the token files of ``docs`` to a new folder and describe each document in them."""
-    files = write_token_files(docs, new_folder(docs.sparkSession, "tokens"), tokenizer)
+    files = write_token_files(docs, new_folder(docs.sparkSession, "tokens"), tokenizer, special_as_text=special_as_text)
     return read_token_files(files).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                                           F.crc32("ids").alias("ids_crc32"))
 

@@ -17,7 +17,6 @@ BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(BYTES)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
@@ -33,6 +32,15 @@ def test_pieces_give_the_same_ids(plain, text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text)
 
 
+def test_special_tokens_in_a_text(plain):
+    text = "a <|endoftext|> b  c"
+    as_text = np.frombuffer(Encoder(BYTES, special_as_text=True).encode(text), "<u4").tolist()
+    assert np.frombuffer(Encoder(BYTES).encode(text), "<u4").tolist() == plain(text) != as_text
+    tokenizer = Tokenizer.from_file(BYTES)
+    tokenizer.encode_special_tokens = True
+    assert as_text == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_other_tokenizers_get_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     text = "A few  words,\n and more"
@@ -41,7 +49,7 @@ def test_other_tokenizers_get_whole_texts():
 
 
 def test_token_files_equal_a_plain_loop(spark, plain):
-    texts = [None, "", "One two, three.", "x " * 30_000, " \n ", "é" * 5000, "same", "same"]
+    texts = [None, "", "One two, three.", "a <|endoftext|> b", "x " * 30_000, " \n ", "é" * 5000, "same", "same"]
     rows = [(7 * i % 31, t, "p", 0) for i, t in enumerate(texts * 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, path string, start int").repartition(5)
     want, start = [], 0
