@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import NO_COUPON, parse_carrier_ts
 from ..sources.readers import POSITION
 from ..sources.schemas import COUPONS, ORDER_ITEMS, PAYMENTS, PRODUCTS, REFUNDS, SESSIONS, SHIPMENTS, USERS
-from .dedup import distinct_rows, first_per_key
+from .dedup import distinct_rows, first_per_key, first_per_rarely_repeated_key
 
 
 def _position_or_fail(df: DataFrame, table: str) -> None:
@@ -39,7 +39,7 @@ def clean_users(users: DataFrame) -> DataFrame:
 
 def clean_sessions(sessions: DataFrame) -> DataFrame:
     _position_or_fail(sessions, "sessions")
-    return first_per_key(sessions, ["session_id"]).select(*SESSIONS.columns)
+    return first_per_rarely_repeated_key(sessions, ["session_id"]).select(*SESSIONS.columns)
 
 
 def clean_coupons(coupons: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Deduplication that stays correct and balanced when one key is very hot.
 
-Both helpers are plain aggregations, so Spark combines rows map-side before the
+The helpers are plain aggregations, so Spark combines rows map-side before the
 shuffle: however many copies a key has, each task sends at most one row per key.
 A window (``row_number() over (partition by key ...)``) would instead send every copy
 of a hot key to one task and sort them there.
@@ -9,12 +9,17 @@ of a hot key to one task and sort them there.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from ..sources.readers import POSITION
 
+# Largest number of repeated keys that is broadcast.
+BROADCAST_KEYS_MAX = 1_000_000
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (POSITION,),
                   keep_order_cols: bool = False) -> DataFrame:
@@ -31,6 +36,26 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] =
         *[c for c in df.columns if c in keys or c in carried])
 
 
+def first_per_rarely_repeated_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (POSITION,)) -> DataFrame:
+    """What ``first_per_key`` gives, for a large table in which most keys have one row.
+
+    ``first_per_key`` sorts every whole row before the shuffle, which spills once a task reads
+    more rows than its memory holds.  Here a count per key finds the keys that repeat, and only
+    their rows are sorted and shuffled; all others stay where they were read.  The repeated keys
+    are checkpointed, as two joins read them.
+    """
+    keys = list(keys)
+    shared_dir(df.sparkSession)
+    repeated = (df.groupBy(*[F.col(k).alias(f"_repeated_{k}") for k in keys]).agg(F.count("*").alias("_n"))
+                .where(F.col("_n") > 1).drop("_n").checkpoint())
+    if repeated.count() <= BROADCAST_KEYS_MAX:
+        repeated = F.broadcast(repeated)
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_repeated_{k}")) for k in keys])
+    once, more = df.join(repeated, same, "left_anti"), df.join(repeated, same, "left_semi")
+    first = first_per_key(more, keys, order_by)
+    return once.select(*first.columns).unionByName(first)
+
+
 def distinct_rows(df: DataFrame, ignore: Sequence[str] = (POSITION,)) -> DataFrame:
     """Drop exact copies, comparing every column except ``ignore`` (nulls equal)."""
     cols = [c for c in df.columns if c not in ignore]

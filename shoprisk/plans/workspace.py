@@ -91,7 +91,8 @@ class RiskWorkspace:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return self._reuse(cleaning.clean_sessions(self.raw["sessions"]))
+        """Clean visits, not cached: they are many, and reading only the needed columns again is cheap."""
+        return cleaning.clean_sessions(self.raw["sessions"])
 
     @cached_property
     def orders(self) -> DataFrame:

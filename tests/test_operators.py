@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoprisk.operators.dedup import distinct_rows, first_per_key
+from shoprisk.operators.dedup import distinct_rows, first_per_key, first_per_rarely_repeated_key
 from shoprisk.operators.rollups import order_item_rollup, payment_rollup
 from shoprisk.operators.stats import global_rank, rank_within_groups, running_within_groups
 from shoprisk.plans.controls import failure_run_orders
@@ -48,6 +48,16 @@ def test_first_per_key_keeps_smallest_position(spark):
     assert got == [(-1, "e"), (1, "b"), (2, "c")]
 
 
+def test_first_per_rarely_repeated_key_gives_the_same_rows(spark, monkeypatch):
+    rows = [(1, "a", 5), (1, "b", 2), (2, "c", 9), (2, "c", 9), (None, "d", 1), (None, "e", 0), (3, None, 4), (4, "f", 3)]
+    for keys, most in (([*rows], 10), ([*rows], 0), (rows[5:], 10)):
+        monkeypatch.setattr("shoprisk.operators.dedup.BROADCAST_KEYS_MAX", most)
+        df = spark.createDataFrame(keys, "k bigint, v string, _pos bigint").repartition(3)
+        got, want = first_per_rarely_repeated_key(df, ["k"]), first_per_key(df, ["k"])
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
 def test_distinct_rows_ignores_position_and_is_idempotent(spark):
     rows = [(1, "x", 0), (1, "x", 1), (1, "X", 2)]
     df = spark.createDataFrame(rows, "k bigint, v string, _pos bigint")

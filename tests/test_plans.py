@@ -73,6 +73,16 @@ def test_dedup_combines_before_the_shuffle(spark, data_dir):
     ws.release()
 
 
+def test_visits_are_not_sorted_to_find_copies(spark, data_dir):
+    ws = RiskWorkspace.from_path(spark, f"{data_dir}/sf0.01")
+    plan = ws.sessions._jdf.queryExecution().sparkPlan().toString().splitlines()
+    # Whole rows are aggregated only where their key repeats; the others go straight from the scan to the result.
+    assert any("LeftAnti" in line for line in plan)
+    sorts = [i for i, line in enumerate(plan) if "SortAggregate" in line and "partial_min_by" in line]
+    assert sorts and all(any("LeftSemi" in line for line in plan[i:i + 4]) for i in sorts)
+    ws.release()
+
+
 def test_raw_reads_only_needed_columns(spark, data_dir):
     ws = RiskWorkspace.from_path(spark, f"{data_dir}/sf0.01")
     plan = _executed(ws.device_reuse)
