@@ -38,9 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the mix, write its token files and list where each document is in them.
 
-    No text may end a document early, so special tokens that it spells out stay text.
+    No text may end a document early, so special tokens that it spells out stay text.  Few
+    pieces are remembered, as the Python workers still hold memory of the stages before.
     """
-    return tokens.token_index(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), special_as_text=True)
+    return tokens.token_index(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), special_as_text=True,
+                              most_pieces=150_000)
 
 
 STAGES = [

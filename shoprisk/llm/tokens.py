@@ -42,13 +42,13 @@ _BYTE_CHARS = {b: b for b in _PLAIN} | {b: 256 + i for i, b in enumerate(sorted(
 class _Pieces(dict):
     """Ids of pieces of text that stand behind ``prefix``, as bytes, encoded when first met."""
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str, plain: dict | None = None):
+    def __init__(self, tokenizer: Tokenizer, prefix: str, plain: dict | None = None, most: int = _MOST_PIECES):
         super().__init__()
         self.tokenizer, self.model, self.prefix = tokenizer, tokenizer.model, prefix
-        self.plain = self if plain is None else plain
+        self.plain, self.most = self if plain is None else plain, most
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _MOST_PIECES:
+        if len(self) >= self.most:
             self.clear()
         if found := _WORD.fullmatch(piece):
             word, marks = found.groups()
@@ -75,18 +75,19 @@ class Encoder:
     distinct piece only once.  Other tokenizers get whole texts.
 
     Text that spells a special token, such as ``<|endoftext|>``, becomes that token, as the
-    library does by default; with ``special_as_text`` it is ordinary text.
+    library does by default; with ``special_as_text`` it is ordinary text.  ``most_pieces``
+    bounds how many pieces of each kind are remembered: fewer take less memory and more time.
     """
 
-    def __init__(self, path: str, special_as_text: bool = False):
+    def __init__(self, path: str, special_as_text: bool = False, most_pieces: int = _MOST_PIECES):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
         self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (special_as_text and t.special)]
         before = self.tokenizer.pre_tokenizer
         self.in_pieces = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(before) \
             and "use_regex=True" in repr(before) and "Sequence" not in repr(before)
-        self.pieces = _Pieces(self.tokenizer, "")
-        self.words = _Pieces(self.tokenizer, " ", self.pieces)
+        self.pieces = _Pieces(self.tokenizer, "", most=most_pieces)
+        self.words = _Pieces(self.tokenizer, " ", self.pieces, most_pieces)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -101,12 +102,12 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str, special_as_text: bool) -> Encoder:
-    return Encoder(path, special_as_text)
+def _encoder(path: str, special_as_text: bool, most_pieces: int) -> Encoder:
+    return Encoder(path, special_as_text, most_pieces)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0,
-                      special_as_text: bool = False) -> DataFrame:
+                      special_as_text: bool = False, most_pieces: int = _MOST_PIECES) -> DataFrame:
     """Encode every whole text and write the ids to files in ``folder``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are not read.  Each document ends with
@@ -114,8 +115,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     of ``doc_id``, repeated ones in the order of their texts.  Gives one row per file:
     ``path``, ``start`` (ids in the files before it), ``n_docs`` and ``n_ids``.  Rows without
     ``doc_id`` come first and are read back with the smallest 64-bit id.  No documents give
-    no files.  ``tokenizer`` is a file that every executor has; ``special_as_text`` is as in
-    ``Encoder``.
+    no files.  ``tokenizer`` is a file that every executor has; ``special_as_text`` and
+    ``most_pieces`` are as in ``Encoder``.
     """
     limit_batches(docs.sparkSession)
 
@@ -125,7 +126,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             if writer is None:
                 system, path, address = new_file(folder, ".ids")
                 writer = PackedWriter(system.open_output_stream(path))
-            encode, end = _encoder(tokenizer, special_as_text).encode, np.array([end_id], "<u4").tobytes()
+            encode, end = _encoder(tokenizer, special_as_text, most_pieces).encode, np.array([end_id], "<u4").tobytes()
             texts = [encode(t) + end for t in rows["text"].fillna("")]
             for at in range(0, len(texts), 1024):
                 part = texts[at:at + 1024]
@@ -168,9 +169,10 @@ def read_token_files(files: DataFrame) -> DataFrame:
             .mapInPandas(read, "doc_id long, start long, ids binary"))
 
 
-def token_index(docs: DataFrame, tokenizer: str, special_as_text: bool = False) -> DataFrame:
+def token_index(docs: DataFrame, tokenizer: str, special_as_text: bool = False, most_pieces: int = _MOST_PIECES) -> DataFrame:
     """Write the token files of ``docs`` to a new folder and describe each document in them."""
-    files = write_token_files(docs, new_folder(docs.sparkSession, "tokens"), tokenizer, special_as_text=special_as_text)
+    files = write_token_files(docs, new_folder(docs.sparkSession, "tokens"), tokenizer,
+                              special_as_text=special_as_text, most_pieces=most_pieces)
     return read_token_files(files).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                                           F.crc32("ids").alias("ids_crc32"))
 

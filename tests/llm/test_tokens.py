@@ -41,6 +41,12 @@ def test_special_tokens_in_a_text(plain):
     assert as_text == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_few_remembered_pieces_give_the_same_ids(plain):
+    encoder, text = Encoder(BYTES, most_pieces=5), " ".join(f"word{i % 40}, x{i}!\n" for i in range(300))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain(text)
+    assert max(len(encoder.pieces), len(encoder.words)) <= 6
+
+
 def test_other_tokenizers_get_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     text = "A few  words,\n and more"
