@@ -60,7 +60,10 @@ class RiskWorkspace:
 
     @classmethod
     def from_path(cls, spark: SparkSession, root: str, formats: dict[str, str] | None = None) -> RiskWorkspace:
-        return cls(spark, read_raw_tables(spark, root, formats))
+        ws = cls(spark, read_raw_tables(spark, root, formats))
+        if (formats or {}).get("sessions", "parquet") != "parquet":  # the largest table: parse its text once
+            ws.raw["sessions"] = ws._keep(ws.raw["sessions"])
+        return ws
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialise a stage once and cut its lineage.
@@ -70,7 +73,7 @@ class RiskWorkspace:
         starts from that leaf and reads only the columns it needs.
         """
         path = f"{shared_dir(self.spark)}/stages/{uuid4().hex}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _reuse(self, df: DataFrame) -> DataFrame:

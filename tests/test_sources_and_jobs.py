@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_connection
+from shoprisk.sources.schemas import RAW_TABLES
+from shoprisk.plans.workspace import RiskWorkspace
 from shoprisk.plans import jobs, tables
 from shoprisk.plans.reference_sql import reference_sql
 from shoprisk.sources import MissingColumnError, read_csv_table, read_json_table, read_table
@@ -216,3 +218,16 @@ def test_a_large_csv_file_is_read_by_many_tasks_and_keeps_its_first_rows(spark,
         assert sorted(map(str, clean_orders(orders).collect())) == want
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_delivered_visits_are_parsed_once(spark, data_dir, scratch):
+    for name in RAW_TABLES:
+        table = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        if name == "sessions":
+            table.write.option("header", True).option("compression", "gzip").csv(f"{scratch}/{name}.csv")
+        else:
+            table.write.parquet(f"{scratch}/{name}.parquet")
+    ws = RiskWorkspace.from_path(spark, scratch, {"sessions": "csv"})
+    plan = ws.sessions._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "FileScan csv" not in plan
+    assert ws.sessions.count() == spark.read.parquet(f"{data_dir}/sf0.001/sessions.parquet").select("session_id").distinct().count()
