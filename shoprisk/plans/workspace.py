@@ -8,7 +8,8 @@ every report) are persisted once, so each is computed a single time per workspac
 
 Join plan for the fact table.  The clean order table comes out of a ``groupBy`` on
 ``order_id``, so the four rollups keyed by ``order_id`` join without re-shuffling the
-orders; the two ``user_id`` lookups and the session lookup follow; the coupon list
+orders; the two ``user_id`` lookups follow, then the visits, cut down to those with an order
+before they are sorted; the coupon list
 and the per-category statistics (few rows, of which some match a large share of all orders)
 are broadcast after counting them.  The remaining lookups (devices, pincodes) are left to adaptive
 execution: it broadcasts a side whose measured size is under the threshold and
@@ -196,7 +197,8 @@ class RiskWorkspace:
                     .join(lookup(rollups.refund_totals(self.refunds), "order_id"), "order_id", "left")
                     .join(lookup(rollups.shipment_totals(self.shipments), "order_id"), "order_id", "left"))
         users = self.users.select("user_id", "user_created_ts", "home_pincode", "signup_channel")
-        sessions = lookup(self.sessions, "session_id").select(
+        visits = lookup(self.sessions, "session_id") if few_orders else self.visits_with_orders(orders)
+        sessions = visits.select(
             "session_id", F.col("device_id"), F.col("device").alias("session_device"),
             F.col("channel").alias("session_channel"))
         coupons = self.coupons.select(
@@ -210,6 +212,18 @@ class RiskWorkspace:
                   .join(lookup(self.pincode_reuse, "shipping_pincode"), "shipping_pincode", "left"))
         return self.with_category_zscore(join_small(joined, coupons, "coupon_id"))
 
+    def visits_with_orders(self, orders: DataFrame) -> DataFrame:
+        """The clean visits that ``orders`` name, with their device and channel.
+
+        Few visits lead to an order, and a sort-merge join with the orders would sort all of them, which
+        spills once a task's visits outgrow its memory.  Here the orders' visit ids are hashed and the
+        visits only stream past.  What is left is stored, so that the join with the orders shuffles
+        it anew and adaptive execution can still split a visit id that many orders share.
+        """
+        named = orders.select("session_id").where(F.col("session_id").isNotNull()).distinct()
+        return self._keep(self.sessions.select("session_id", "device_id", "device", "channel")
+                          .join(named.hint("shuffle_hash"), "session_id", "left_semi"))
+
     def with_category_zscore(self, orders: DataFrame) -> DataFrame:
         """Add ``order_value_zscore_by_category``: net amount standardised by its top
         category's statistics over all clean orders; 0 without a category, for a
