@@ -8,13 +8,12 @@ every report) are persisted once, so each is computed a single time per workspac
 
 Join plan for the fact table.  The clean order table comes out of a ``groupBy`` on
 ``order_id``, so the four rollups keyed by ``order_id`` join without re-shuffling the
-orders; the two ``user_id`` lookups follow, then the visits, cut down to those with an order
-before they are sorted; the coupon list
-and the per-category statistics (few rows, of which some match a large share of all orders)
-are broadcast after counting them.  The remaining lookups (devices, pincodes) are left to adaptive
-execution: it broadcasts a side whose measured size is under the threshold and
-otherwise keeps a sort-merge join, splitting skewed partitions (the placeholder
-device, forwarding pincodes).
+orders; the two ``user_id`` lookups follow, then the visits, which were cut down to those
+with an order and given their device's count before; the coupon list and the per-category
+statistics (few rows, of which some match a large share of all orders) are broadcast after
+counting them.  The remaining lookups (devices, pincodes) are left to adaptive execution: it
+broadcasts a side whose measured size is under the threshold and otherwise keeps a
+sort-merge join, splitting skewed partitions (the placeholder device, forwarding pincodes).
 """
 
 from __future__ import annotations
@@ -198,9 +197,10 @@ class RiskWorkspace:
                     .join(lookup(rollups.shipment_totals(self.shipments), "order_id"), "order_id", "left"))
         users = self.users.select("user_id", "user_created_ts", "home_pincode", "signup_channel")
         visits = lookup(self.sessions, "session_id") if few_orders else self.visits_with_orders(orders)
-        sessions = visits.select(
-            "session_id", F.col("device_id"), F.col("device").alias("session_device"),
-            F.col("channel").alias("session_channel"))
+        sessions = visits.select("session_id", "device_id", F.col("device").alias("session_device"),
+                                 F.col("channel").alias("session_channel"))
+        # Joined to the visits, which are narrower than the orders by now.
+        sessions = sessions.join(lookup(self.device_reuse, "device_id", sessions), "device_id", "left")
         coupons = self.coupons.select(
             "coupon_id", "coupon_type", "discount_value", "max_discount", "min_cart_value",
             "new_user_only", "allowed_category", "start_date", "end_date")
@@ -208,7 +208,6 @@ class RiskWorkspace:
                   .join(lookup(users, "user_id"), "user_id", "left")
                   .join(lookup(self.coupon_variety, "user_id"), "user_id", "left")
                   .join(sessions, "session_id", "left")
-                  .join(lookup(self.device_reuse, "device_id", sessions), "device_id", "left")
                   .join(lookup(self.pincode_reuse, "shipping_pincode"), "shipping_pincode", "left"))
         return self.with_category_zscore(join_small(joined, coupons, "coupon_id"))
 

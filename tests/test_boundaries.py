@@ -2,6 +2,7 @@
 test): each case isolates one rule of the build."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
@@ -156,3 +157,26 @@ def test_empty_pattern_keeps_its_total_row(shop):
     assert {p: (r.orders, r.loss_proxy, r.main_segment) for p, r in table.items()} == {
         "High discount + new users": (0, D("0.00"), "No Data"),
         "Multiple payment failures": (0, D("0.00"), "No Data")}
+
+
+def test_visits_are_narrowed_to_the_orders_before_they_are_sorted(shop, monkeypatch):
+    ws, _ = shop
+    stored, store = [], ws._keep
+    monkeypatch.setattr(ws, "_keep", lambda df: stored.append(df) or store(df))
+    enriched = ws.enrich(ws.orders.where("order_id <= 3"))
+    visits, = stored
+    assert {(r.session_id, r.device_id) for r in visits.collect()} == {(o, "shared-dev") for o in (101, 102, 103)}
+    # All visits stream past the hashed visit ids of the orders.
+    assert re.search(r"ShuffledHashJoin .*LeftSemi, BuildRight", visits._jdf.queryExecution().sparkPlan().toString())
+    assert sorted((r.order_id, r.device_reuse_count) for r in enriched.collect()) == [(1, 4), (2, 4), (3, 4)]
+
+
+def test_device_counts_are_joined_to_visits_not_to_orders(shop):
+    ws, _ = shop
+    plan = ws.enrich(ws.orders)._jdf.queryExecution().analyzed()
+    joined = [line for line in plan.toString().splitlines() if re.search(r"Join .*device_id", line)]
+    assert len(joined) == 1
+    tree = plan.toString().splitlines()
+    at = tree.index(joined[0])
+    left = tree[at + 1]
+    assert "session_device" in left and "net_amount" not in left
