@@ -1,7 +1,8 @@
 """Deduplication that stays correct and balanced when one key is very hot.
 
 The helpers are plain aggregations, so Spark combines rows map-side before the
-shuffle: however many copies a key has, each task sends at most one row per key.
+shuffle: however many copies a key has, each task sends at most one row per key
+(only ``count_rarely_repeated_keys`` sends every key as it is).
 A window (``row_number() over (partition by key ...)``) would instead send every copy
 of a hot key to one task and sort them there.
 """
@@ -10,15 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import default_parallelism, shared_dir
 from ..sources.readers import POSITION
 
 # Largest number of repeated keys that is broadcast.
 BROADCAST_KEYS_MAX = 1_000_000
+# Rows whose keys one task counts: few enough for a task's memory.  With more than the largest
+# number of tasks, a shuffle would be cut into too many pieces; each then counts more keys and may spill.
+COUNTED_PER_TASK = 500_000
+COUNTING_TASKS_MAX = 10_000
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (POSITION,),
@@ -36,6 +42,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] =
         *[c for c in df.columns if c in keys or c in carried])
 
 
+def count_rarely_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per key (``_n``), for a large table in which most keys have one row.
+
+    Combining rows before the shuffle gains nothing here, and keys shrink so well in it that adaptive
+    execution would join them to partitions too large to count in memory.  So the keys alone are
+    dealt to as many tasks as their number needs.  The copies of a key meet in one task, which only
+    counts them.
+    """
+    needed = min(ceil(df.count() / COUNTED_PER_TASK), COUNTING_TASKS_MAX)
+    tasks = max(default_parallelism(df.sparkSession), needed)
+    return df.select(*keys).repartition(tasks, *keys).groupBy(*keys).agg(F.count("*").alias("_n"))
+
+
 def first_per_rarely_repeated_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (POSITION,)) -> DataFrame:
     """What ``first_per_key`` gives, for a large table in which most keys have one row.
 
@@ -46,8 +65,8 @@ def first_per_rarely_repeated_key(df: DataFrame, keys: Sequence[str], order_by:
     """
     keys = list(keys)
     shared_dir(df.sparkSession)
-    repeated = (df.groupBy(*[F.col(k).alias(f"_repeated_{k}") for k in keys]).agg(F.count("*").alias("_n"))
-                .where(F.col("_n") > 1).drop("_n").checkpoint())
+    repeated = (count_rarely_repeated_keys(df, keys).where(F.col("_n") > 1)
+                .select(*[F.col(k).alias(f"_repeated_{k}") for k in keys]).checkpoint())
     if repeated.count() <= BROADCAST_KEYS_MAX:
         repeated = F.broadcast(repeated)
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_repeated_{k}")) for k in keys])

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoprisk.operators.dedup import distinct_rows, first_per_key, first_per_rarely_repeated_key
+from shoprisk.operators.dedup import (count_rarely_repeated_keys, distinct_rows, first_per_key,
+                                       first_per_rarely_repeated_key)
 from shoprisk.operators.rollups import order_item_rollup, payment_rollup
 from shoprisk.operators.stats import global_rank, rank_within_groups, running_within_groups
 from shoprisk.plans.controls import failure_run_orders
@@ -58,6 +59,14 @@ def test_first_per_rarely_repeated_key_gives_the_same_rows(spark, monkeypatch):
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
+def test_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("shoprisk.operators.dedup.COUNTED_PER_TASK", 100)
+    df = spark.range(5000).select((F.col("id") % 4999).alias("k"))
+    counts = count_rarely_repeated_keys(df, ["k"]).withColumn("task", F.spark_partition_id())
+    assert counts.groupBy("task").count().agg(F.max("count")).first()[0] < 200
+    assert [(r.k, r["_n"]) for r in counts.where("_n > 1").collect()] == [(0, 2)]
+
+
 def test_distinct_rows_ignores_position_and_is_idempotent(spark):
     rows = [(1, "x", 0), (1, "x", 1), (1, "X", 2)]
     df = spark.createDataFrame(rows, "k bigint, v string, _pos bigint")
